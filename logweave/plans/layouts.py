@@ -179,3 +179,30 @@ def text_messages(messages: DataFrame, topic: str = "text-lines") -> DataFrame:
 def is_finite_number(text: Column) -> Column:
     """True for a plain decimal number (optional sign, digits, point, exponent)."""
     return text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+# DuckDB statements describing the same views, used by the tests as an
+# independent statement of each job's result.  DuckDB lists are 1-based.
+ACTION_SPLIT_SQL = "select seq, log_day, string_split(line, ',') as f from action_log"
+ACTION_VISITS_SQL = f"""
+select seq, log_day, f, f[65] as client_ip, f[60] as url, f[28] as host,
+       try_strptime(f[18] || ' ' || f[50], '%Y%m%d %H:%M:%S') as visit_ts
+from ({ACTION_SPLIT_SQL})
+where len(f) >= 65 and regexp_full_match(f[18], '[0-9]{{8}}')
+  and regexp_full_match(f[50], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+  and try_strptime(f[18] || ' ' || f[50], '%Y%m%d %H:%M:%S') is not null
+"""
+LOGINS_SQL = """
+select seq, log_day, f[1] as ip, f[3] as uid, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') as login_ts
+from (select seq, log_day, string_split(line, ',') as f from login_log)
+where len(f) >= 3 and f[1] <> '' and f[3] <> ''
+  and regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+  and try_strptime(f[2], '%Y-%m-%d %H:%M:%S') is not null
+"""
+STATION_EVENTS_SQL = """
+select seq, file_name, f[1] as mobile, f[2] as time, f[3] as station, f[4] as flag,
+       strptime(f[2], '%Y%m%d%H%M%S') as event_ts
+from (select seq, file_name, string_split(line, ',') as f from station_events)
+where len(f) >= 4 and regexp_full_match(f[2], '[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]')
+  and try_strptime(f[2], '%Y%m%d%H%M%S') is not null
+"""
