@@ -384,3 +384,19 @@ from ({L.LOGINS_SQL}) group by 1, 2 having count(distinct uid) >= 2
 LOGIN_LOG_TO_TABLE_SQL = f"""
 select seq, cast(log_day as date) as log_day, ip, uid, login_ts from ({L.LOGINS_SQL})
 """
+
+USER_TAGS_UPSERT_SQL = f"""
+with v as (select * from ({L.ACTION_VISITS_SQL}) where url <> '' and len({_TAGS_EXPR}) > 0),
+lg as ({L.LOGINS_SQL}),
+m as (
+  select v.seq, v.log_day, arg_min(lg.uid, lg.seq) as uid,
+         any_value({_TAGS_EXPR.replace('f[', 'v.f[')}) as tags
+  from v join lg on v.client_ip = lg.ip and v.log_day = lg.log_day
+       and cast(v.visit_ts as date) = cast(lg.login_ts as date)
+       and v.visit_ts - lg.login_ts <= interval 2 hour
+  group by v.seq, v.log_day
+)
+select uid as stuNum, list_sort(list_distinct(flatten(list(tags)))) as tags,
+       min(cast(log_day as date)) as first_day, max(cast(log_day as date)) as last_day
+from m group by uid
+"""

@@ -281,3 +281,92 @@ def visit_sessions_of(action_log: DataFrame, gap_seconds: int = SESSION_GAP_SECO
 
 def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_sessions_of(load_table(spark, tables_dir, "action_log"))
+
+
+# Reference statements (DuckDB) for the tests.
+TOP_HOSTS_SQL = f"""
+select host, n, cast(row_number() over (order by n desc, host) as integer) as rank
+from (select f[28] as host, count(*) as n from ({L.ACTION_SPLIT_SQL}) where f[28] <> '' group by 1)
+qualify rank <= 100
+"""
+
+_RAW_KEYWORDS_SQL = f"""
+select f, regexp_extract(f[60], 'wd=([^&]*)&', 1) as keyword from ({L.ACTION_SPLIT_SQL})
+where len(f) > 60 and contains(f[60], '{SEARCH_MARKER}')
+"""
+TOP_SEARCH_KEYWORD_SQL = f"""
+select keyword, n, cast(row_number() over (order by n desc, keyword) as integer) as rank
+from (select keyword, count(*) as n from ({_RAW_KEYWORDS_SQL}) where keyword <> '' group by 1)
+qualify rank <= 1
+"""
+_DECODED_KEYWORDS_SQL = f"""
+select f, url_decode(replace(regexp_extract(f[60], 'wd=([^&]*)', 1), '+', ' ')) as keyword
+from ({L.ACTION_SPLIT_SQL}) where len(f) > 60 and contains(f[60], '{SEARCH_MARKER}')
+"""
+TOP_KEYWORDS_DECODED_SQL = f"""
+select keyword, n, cast(row_number() over (order by n desc, keyword) as integer) as rank
+from (select keyword, count(*) as n from ({_DECODED_KEYWORDS_SQL}) where keyword <> '' group by 1)
+qualify rank <= 10
+"""
+KEYWORD_DAILY_COUNTS_SQL = f"""
+select try_strptime(f[18], '%Y%m%d')::date as visit_date, keyword, count(*) as n
+from ({_DECODED_KEYWORDS_SQL})
+where keyword <> '' and regexp_full_match(f[18], '[0-9]{{8}}') and try_strptime(f[18], '%Y%m%d') is not null
+group by 1, 2
+"""
+
+TOP_URLS_PER_HOST_SQL = f"""
+with u as (select regexp_extract(f[60], '^[^/?#]*?://([^/?#:]*)', 1) as host, f[60] as url
+           from ({L.ACTION_SPLIT_SQL}) where f[60] <> '')
+select host, url, count(*) as cnt,
+  cast(row_number() over (partition by host order by count(*) desc, url) as integer) as rank
+from u where host <> '' group by 1, 2 qualify rank <= 2
+"""
+
+HOST_HOURLY_TRAFFIC_SQL = f"""
+select host, date_trunc('hour', visit_ts) as hour_start, count(*) as visits,
+       count(distinct case when client_ip <> '' then client_ip end) as clients
+from ({L.ACTION_VISITS_SQL}) where host <> '' group by 1, 2
+"""
+
+GREP_LOGS_SQL = """
+select seq, line, case when contains(line, 'seekr.example/s?wd=') then 'search' else 'cart' end as label,
+       1 as n
+from action_log where contains(line, 'seekr.example/s?wd=') or contains(line, '/cart')
+"""
+
+RULE_EXPORT_SQL = f"""
+select seq, coalesce(f[18], '') || ',' || coalesce(f[28], '') || ',' || coalesce(f[60], '') as export
+from ({L.ACTION_SPLIT_SQL})
+where len(f) >= 60 and regexp_matches(f[28], '\\.example\\.com$') and contains(f[60], '/en/')
+  and not contains(f[60], 'ref=')
+"""
+
+ACTION_LOG_TO_TABLE_SQL = f"""
+select seq, cast(log_day as date) as log_day, visit_ts, cast(len(f) as integer) as n_fields,
+       f[2] as app, f[28] as host, f[29] as src_ip, f[55] as device, f[60] as url, f[65] as client_ip
+from ({L.ACTION_VISITS_SQL})
+"""
+
+ACTION_LOG_DEDUPE_SQL = "select min(seq) as seq, log_day, line from action_log group by log_day, line"
+
+LATE_ROWS_REPORT_SQL = f"""
+with d as (select log_day, case when regexp_full_match(f[18], '[0-9]{{8}}')
+                                then try_strptime(f[18], '%Y%m%d')::date end as d
+           from ({L.ACTION_SPLIT_SQL}))
+select log_day, count(*) as rows,
+  count(*) filter (where d = cast(log_day as date)) as on_time,
+  count(*) filter (where d < cast(log_day as date)) as late,
+  count(*) filter (where d > cast(log_day as date)) as early,
+  count(*) filter (where d is null) as bad_date
+from d group by log_day
+"""
+
+VISIT_SESSIONS_SQL = f"""
+with v as (select seq, client_ip, visit_ts from ({L.ACTION_VISITS_SQL}) where client_ip <> ''),
+g as (select *, lag(visit_ts) over (partition by client_ip order by visit_ts, seq) as prev from v),
+s as (select *, sum(case when prev is null or visit_ts - prev > interval 30 minute then 1 else 0 end)
+                  over (partition by client_ip order by visit_ts, seq) as sid from g)
+select client_ip, min(visit_ts) as session_start, max(visit_ts) as session_end, count(*) as visits
+from s group by client_ip, sid
+"""
