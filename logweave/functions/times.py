@@ -91,3 +91,16 @@ def truncate_hour(ts_ntz: Column) -> Column:
     """
     return F.make_timestamp_ntz(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz),
                                 F.hour(ts_ntz), F.lit(0), F.lit(0))
+
+
+def as_instant(ts_ntz: Column) -> Column:
+    """A zone-free timestamp as a ``timestamp`` instant with the same epoch
+    value (needed for watermarks), independent of the session zone."""
+    return F.timestamp_micros(epoch_micros(ts_ntz))
+
+
+def instant_to_local(ts: Column) -> Column:
+    """Inverse of :func:`as_instant`."""
+    micros = F.unix_micros(ts)
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros / F.lit(1_000_000)).cast("decimal(18,6)")))
