@@ -53,24 +53,25 @@ def range_lookup(df: DataFrame, key: str, ranges: DataFrame, lo: str = "lo", hi:
     return probe.join(binned, cond, how).drop("_probe_bin", "_bin")
 
 
-def overlapping_pairs(ranges: DataFrame, row_id: str, lo: str = "lo", hi: str = "hi",
+def overlapping_pairs(ranges: DataFrame, order_cols: list[str], lo: str = "lo", hi: str = "hi",
                       bin_bits: int = 16) -> DataFrame:
     """Every unordered pair of distinct rows whose ranges overlap.
 
-    Two ranges overlap when ``lo_a <= hi_b`` and ``lo_b <= hi_a``.  The
-    rows are joined on shared bins, and each pair is kept only at the first
-    bin both touch, so no pair repeats and no cross join is planned.
-    Columns come back suffixed ``_a`` and ``_b`` with ``a`` the smaller row
-    by ``(lo, hi, row_id)``.
+    Two ranges overlap when ``lo_a <= hi_b`` and ``lo_b <= hi_a``.  Rows
+    must be distinct on ``order_cols`` (which include ``lo`` and ``hi``);
+    ``a`` is the smaller row in that order.  The rows are joined on shared
+    bins and each pair is kept only at the first bin both touch, so no
+    pair repeats and no cross join is planned.  Columns come back suffixed
+    ``_a`` and ``_b``.
     """
     binned = range_bins(ranges, lo, hi, bin_bits)
-    cols = [c for c in ranges.columns]
+    cols = list(ranges.columns)
     a = binned.select(*[F.col(c).alias(c + "_a") for c in cols], F.col("_bin"))
     b = binned.select(*[F.col(c).alias(c + "_b") for c in cols], F.col("_bin"))
     first_common = F.greatest(F.shiftright(F.col(lo + "_a"), bin_bits),
                               F.shiftright(F.col(lo + "_b"), bin_bits))
-    order_a = F.struct(F.col(lo + "_a"), F.col(hi + "_a"), F.col(row_id + "_a"))
-    order_b = F.struct(F.col(lo + "_b"), F.col(hi + "_b"), F.col(row_id + "_b"))
+    order_a = F.struct(*[F.col(c + "_a") for c in order_cols])
+    order_b = F.struct(*[F.col(c + "_b") for c in order_cols])
     joined = a.join(b, "_bin").where(
         (order_a < order_b)
         & (F.col(lo + "_a") <= F.col(hi + "_b")) & (F.col(lo + "_b") <= F.col(hi + "_a"))

@@ -130,20 +130,11 @@ def stations(stations_table: DataFrame) -> DataFrame:
                                           field("f", 2).alias("lat"))
 
 
-def ip_ranges(ranges_table: DataFrame, with_row_id: bool = False) -> DataFrame:
-    """Ranges ``lo, hi, province`` from pipe-separated lines; non-integer bounds dropped.
-
-    With ``with_row_id`` each line also gets a stable ``range_id`` (file
-    and row position), so repeated lines stay distinct ranges.
-    """
-    cols = [F.col("line")]
-    if with_row_id:
-        cols.append(F.concat_ws("#", F.col("_metadata.file_path"),
-                                F.col("_metadata.row_index").cast("string")).alias("range_id"))
-    s = ranges_table.select(*cols).select(split_line("line", "|").alias("f"),
-                                          *(["range_id"] if with_row_id else []))
+def ip_ranges(ranges_table: DataFrame) -> DataFrame:
+    """Ranges ``lo, hi, province`` from pipe-separated lines; non-integer bounds dropped."""
+    s = ranges_table.select(split_line("line", "|").alias("f"))
     out = s.select(field("f", 2).try_cast("long").alias("lo"), field("f", 3).try_cast("long").alias("hi"),
-                   field("f", 6).alias("province"), *(["range_id"] if with_row_id else []))
+                   field("f", 6).alias("province"))
     return out.where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
 
 

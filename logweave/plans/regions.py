@@ -56,10 +56,24 @@ def region_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_overlaps(ranges_table: DataFrame) -> DataFrame:
-    """Every unordered pair of usable range lines that overlap."""
-    r = L.ip_ranges(ranges_table, with_row_id=True).where(F.col("lo") <= F.col("hi"))
-    pairs = overlapping_pairs(r, "range_id")
-    return pairs.select("lo_a", "hi_a", "province_a", "lo_b", "hi_b", "province_b")
+    """Every unordered pair of usable range lines that overlap.
+
+    Identical ranges are collapsed to one row with their line count
+    first; a pair of distinct ranges then stands for ``count_a * count_b``
+    line pairs and a range listed ``c`` times pairs with itself
+    ``c * (c - 1) / 2`` times.  Rows are repeated to those counts.
+    """
+    cols = ["lo", "hi", "province"]
+    r = L.ip_ranges(ranges_table).where(F.col("lo") <= F.col("hi"))
+    groups = r.groupBy(*cols).agg(F.count(F.lit(1)).alias("lines"))
+    pairs = overlapping_pairs(groups, cols).withColumn("_copies", F.col("lines_a") * F.col("lines_b"))
+    same = groups.where(F.col("lines") > 1).select(
+        *[F.col(c).alias(c + "_a") for c in cols], *[F.col(c).alias(c + "_b") for c in cols],
+        (F.col("lines") * (F.col("lines") - 1) / 2).cast("long").alias("_copies"))
+    out_cols = [c + s for s in ("_a", "_b") for c in cols]
+    both = pairs.select(*out_cols, "_copies").unionByName(same.select(*out_cols, "_copies"))
+    return both.select(*out_cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_n")) \
+        .drop("_n")
 
 
 def ip_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
