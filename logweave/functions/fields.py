@@ -31,6 +31,19 @@ def split_line(line: Column | str, sep: str = ",") -> Column:
     return F.split(col, separator_pattern(sep), -1)
 
 
+def with_fields(df, line: str, sep: str, keep: list[str] | tuple[str, ...] = (), name: str = "f"):
+    """``keep`` columns plus ``name``, the split ``line``, computed once per row.
+
+    Filters written on a projected column are pushed below the projection
+    by substituting its expression, so a plain ``select(split(...))``
+    followed by several field tests splits every line once per test.  The
+    array is therefore produced by a one-element ``explode``: predicates
+    and projections on it stay above the generator and read the array
+    that was built once.
+    """
+    return df.select(*keep, F.explode(F.array(split_line(line, sep))).alias(name))
+
+
 def field(parts: Column | str, index: int) -> Column:
     """0-based field of a split line; NULL when the line is too short."""
     col = F.col(parts) if isinstance(parts, str) else parts

@@ -5,17 +5,23 @@ task.  Log groups are very uneven (one NAT address can carry a large share
 of all rows), so the group is cut into fixed-width buckets of the order
 key:
 
-1. rows are hash-partitioned once by ``(group, bucket)`` and a window
-   computes the running aggregate inside each bucket;
-2. the same partitioned rows are reduced to one summary per bucket (no
-   further shuffle: the partitioning is reused), a small window over the
-   summaries of a group gives the aggregate of all earlier buckets;
+1. rows are hash-partitioned by ``(group, bucket)`` and a window computes
+   the running aggregate inside each bucket;
+2. the same rows are reduced to one summary per bucket (partial
+   aggregation before the shuffle), and a small window over the summaries
+   of a group gives the aggregate of all earlier buckets;
 3. the two parts are combined per row.
 
 Only per-bucket summaries are ever grouped by the whole group, so the
 largest task holds one bucket of one group.  The aggregate must be
 associative and commutative: max, min or sum (max/min of a struct compare
 field by field, which makes "latest by time, then seq" a max).
+
+Both the window and the bucket summaries read the same rows.  Left to the
+optimizer, each would prune the input differently and scan and parse it
+twice, so the narrow input rows are checkpointed once into the
+folder named by ``spark.checkpoint.dir``; that also cuts the lineage, so a
+lost executor does not send the job back to the raw logs.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.config import checkpoint_root
+
 _AGGS = {
     "max": (F.max, F.max, lambda a, b: F.greatest(a, b)),
     "min": (F.min, F.min, lambda a, b: F.least(a, b)),
@@ -47,9 +55,10 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_col: str, value
     inner, outer, combine = _AGGS[agg]
     val = F.col(value) if isinstance(value, str) else value
     keys = list(group_cols) + ["_bucket"]
+    checkpoint_root(df.sparkSession)
     data = (df.withColumn("_value", val)
               .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
-              .repartition(*keys))
+              .checkpoint(eager=True))
     order = [F.col(order_col)] + [F.col(c) if isinstance(c, str) else c for c in (tiebreak or [])]
     frame = (Window.partitionBy(*keys).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import times
-from logweave.functions.fields import field, split_line, width
+from logweave.functions.fields import field, split_line, width, with_fields
 from logweave.functions.network import ip_number
 
 # Action log: comma-separated, 65 fields (66 for web records).
@@ -30,7 +30,7 @@ COURSE_LOG_MIN_FIELDS = 14
 
 def split_actions(action_log: DataFrame, keep: tuple[str, ...] = ("seq", "log_day")) -> DataFrame:
     """``keep`` columns plus ``f``, the comma-split line."""
-    return action_log.select(*keep, split_line("line", ",").alias("f"))
+    return with_fields(action_log, "line", ",", keep)
 
 
 def action_visits(action_log: DataFrame, keep: tuple[str, ...] = ("seq", "log_day"),
@@ -70,7 +70,7 @@ def action_table_checked(action_log: DataFrame) -> DataFrame:
 
 def login_records_checked(login_log: DataFrame) -> DataFrame:
     """Login rows typed (``seq, log_day, ip, uid, login_ts``) with a ``reason``."""
-    s = login_log.select("seq", "log_day", split_line("line", ",").alias("f"))
+    s = with_fields(login_log, "line", ",", ("seq", "log_day"))
     ip, uid = field("f", 0), field("f", 2)
     ts = times.dashed_ts(field("f", 1))
     reason = (F.when(width("f") < LOGIN_MIN_FIELDS, F.lit("too few fields"))
@@ -87,7 +87,7 @@ def logins(login_log: DataFrame) -> DataFrame:
     At least three fields, non-empty ip and uid taken as written, and a
     valid ``yyyy-MM-dd HH:mm:ss`` time.
     """
-    s = login_log.select("seq", "log_day", split_line("line", ",").alias("f"))
+    s = with_fields(login_log, "line", ",", ("seq", "log_day"))
     ts = times.dashed_ts(field("f", 1))
     return (s.where((width("f") >= LOGIN_MIN_FIELDS) & (field("f", 0) != "") & (field("f", 2) != ""))
              .select("seq", "log_day", field("f", 0).alias("ip"), field("f", 2).alias("uid"),
@@ -98,7 +98,7 @@ def logins(login_log: DataFrame) -> DataFrame:
 
 def station_events_checked(events: DataFrame) -> DataFrame:
     """Station events typed with a ``reason`` (NULL when valid)."""
-    s = events.select("seq", "file_name", split_line("line", ",").alias("f"))
+    s = with_fields(events, "line", ",", ("seq", "file_name"))
     ts = times.packed_ts(field("f", 1))
     reason = (F.when(width("f") < STATION_EVENT_MIN_FIELDS, F.lit("too few fields"))
                .when(ts.isNull(), F.lit("invalid time")))
@@ -113,7 +113,7 @@ def station_events(events: DataFrame) -> DataFrame:
     Columns ``seq, file_name, mobile, time, event_ts, event_s, station,
     flag, is_enter``; text fields as written.
     """
-    s = events.select("seq", "file_name", split_line("line", ",").alias("f"))
+    s = with_fields(events, "line", ",", ("seq", "file_name"))
     out = (s.where(width("f") >= STATION_EVENT_MIN_FIELDS)
             .select("seq", "file_name", field("f", 0).alias("mobile"), field("f", 1).alias("time"),
                     times.packed_ts(field("f", 1)).alias("event_ts"),
@@ -125,14 +125,14 @@ def station_events(events: DataFrame) -> DataFrame:
 
 def stations(stations_table: DataFrame) -> DataFrame:
     """Station locations ``station, lon, lat`` as written, lines with 3+ fields."""
-    s = stations_table.select(split_line("line", ",").alias("f"))
+    s = with_fields(stations_table, "line", ",")
     return s.where(width("f") >= 3).select(field("f", 0).alias("station"), field("f", 1).alias("lon"),
                                           field("f", 2).alias("lat"))
 
 
 def ip_ranges(ranges_table: DataFrame) -> DataFrame:
     """Ranges ``lo, hi, province`` from pipe-separated lines; non-integer bounds dropped."""
-    s = ranges_table.select(split_line("line", "|").alias("f"))
+    s = with_fields(ranges_table, "line", "|")
     out = s.select(field("f", 2).try_cast("long").alias("lo"), field("f", 3).try_cast("long").alias("hi"),
                    field("f", 6).alias("province"))
     return out.where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
@@ -140,14 +140,14 @@ def ip_ranges(ranges_table: DataFrame) -> DataFrame:
 
 def accesses(access_log: DataFrame) -> DataFrame:
     """Access rows: ``seq``, ``ip`` (field 1 as written), ``ip_number`` (NULL if bad)."""
-    s = access_log.select("seq", split_line("line", "|").alias("f"))
+    s = with_fields(access_log, "line", "|", ("seq",))
     ip = field("f", 1)
     return s.select("seq", ip.alias("ip"), ip_number(ip).alias("ip_number"))
 
 
 def url_log_records(url_log: DataFrame) -> DataFrame:
     """URL-log rows with 13+ tab-separated fields: ``seq, raw_time, url, account, ip``."""
-    s = url_log.select("seq", split_line("line", "\t").alias("f"))
+    s = with_fields(url_log, "line", "\t", ("seq",))
     return (s.where(width("f") >= URL_LOG_MIN_FIELDS)
              .select("seq", field("f", 2).alias("raw_time"), field("f", 3).alias("url"),
                      field("f", 4).alias("account"), field("f", 9).alias("ip")))
@@ -155,7 +155,7 @@ def url_log_records(url_log: DataFrame) -> DataFrame:
 
 def course_log_records(course_log: DataFrame) -> DataFrame:
     """Course-log rows with 14+ fields: ``seq, ts, ip, url, agent, sno`` by position."""
-    s = course_log.select("seq", split_line("line", ",").alias("f"))
+    s = with_fields(course_log, "line", ",", ("seq",))
     return (s.where(width("f") >= COURSE_LOG_MIN_FIELDS)
              .select("seq", field("f", 2).alias("ts"), field("f", 3).alias("ip"),
                      field("f", 7).alias("url"), field("f", 12).alias("agent"),

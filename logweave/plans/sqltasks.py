@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.fields import field, join_fields, split_line
+from logweave.functions.fields import field, join_fields, split_line, with_fields
 from logweave.operators import ranking
 from logweave.sources import sinks
 from logweave.sources.tables import load_table
@@ -182,7 +182,7 @@ def sorted_students(roster: DataFrame) -> DataFrame:
 
     Order: score descending, age ascending, then sno and name.
     """
-    s = roster.select(split_line("line", ",").alias("f")).where(F.size("f") >= 5)
+    s = with_fields(roster, "line", ",").where(F.size("f") >= 5)
     digits = lambda c: c.rlike("^[0-9]+$")
     s = s.where(digits(field("f", 2)) & digits(field("f", 4))).select(
         field("f", 0).alias("sno"), field("f", 1).alias("name"),
