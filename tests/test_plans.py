@@ -22,8 +22,20 @@ def test_no_pairwise_join_or_python(spark, tables_dir, job):
 def test_filters_and_columns_reach_the_scan(spark, tables_dir):
     plan = plan_text(regions.ip_regions(spark, tables_dir))
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
-    p2 = plan_text(attribution.user_interest_tags(spark, tables_dir))
-    assert "GreaterThanOrEqual(log_day,2025-03-03)" in p2
+    from logweave.plans import layouts
+    from logweave.sources.tables import filter_day_range, load_table
+
+    days = filter_day_range(load_table(spark, tables_dir, "action_log"), "2025-03-03", "2025-03-05")
+    p2 = plan_text(layouts.action_visits(days))
+    assert "GreaterThanOrEqual(log_day,2025-03-03)" in p2 and "LessThanOrEqual(log_day,2025-03-05)" in p2
+
+
+def test_each_line_is_split_once(spark, tables_dir):
+    from logweave.plans import layouts
+    from logweave.sources.tables import load_table
+
+    plan = plan_text(layouts.action_visits(load_table(spark, tables_dir, "action_log")))
+    assert plan.count("split(") == 1
 
 
 def test_top_k_does_not_sort_everything(spark, tables_dir):
