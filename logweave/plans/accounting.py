@@ -48,7 +48,7 @@ def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return online_time(load_table(spark, tables_dir, "session_log"))
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 _LAST_SQL = "coalesce(regexp_extract_all(line, '{key}=([^,]*),', 1)[-1], {default})"
 SESSION_TABLE_SQL = f"""
 with s as (

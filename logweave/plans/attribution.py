@@ -6,7 +6,7 @@ attribution rules are offered:
 
 * ``first``: among logins from the same address on the same calendar day
   whose time is at least two hours before the visit or later, the first in
-  file order (smallest seq).  This is the historical rule; it has no lower
+  file order (smallest seq).  It has no lower
   bound and never crosses midnight.
 * ``latest``: the latest login from the same address within the two hours
   before the visit, across midnight (ties by larger seq).  This is the
@@ -303,7 +303,7 @@ def convert_login_log(login_log: DataFrame, table_path: str, quarantine_path: st
                             "log_day")
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 VISIT_ATTRIBUTION_FIRST_SQL = f"""
 with v as ({L.ACTION_VISITS_SQL}), lg as ({L.LOGINS_SQL})
 select v.seq, arg_min(lg.uid, lg.seq) as uid, min(lg.seq) as login_seq

@@ -1,5 +1,5 @@
 """Labeled-point parsing and least-squares linear regression without
-intercept: exact fit, the historical gradient-descent iterates, training
+intercept: exact fit, full-batch gradient-descent iterates, training
 error, predictions, and a saved model."""
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def run_regression_report(points: DataFrame, model_path: str, show: int = 50, di
     return model, rmse
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 LABELED_POINTS_TABLE_SQL = """
 with p as (select string_split(line, ',') as parts from points),
 q as (select parts[1] as l, string_split(parts[2], ' ') as fs from p where len(parts) = 2)

@@ -80,7 +80,7 @@ def ip_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return range_overlaps(load_table(spark, tables_dir, "ip_ranges"))
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 _ACCESS_SQL = """
 select seq, f[2] as ip,
   case when regexp_full_match(f[2], '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')

@@ -82,7 +82,7 @@ def course_access_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_counts(load_table(spark, tables_dir, "course_log"))
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 _URL_ROWS_SQL = """
 select f[3] as raw_time, f[4] as url, f[5] as account, f[10] as ip
 from (select string_split(line, chr(9)) as f from url_log) where len(f) >= 13

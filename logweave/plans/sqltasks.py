@@ -196,7 +196,7 @@ def roster_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sorted_students(load_table(spark, tables_dir, "roster"))
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 _ROSTER_SQL = """
 select f[1] as sno, f[2] as name, f[3] as age, f[4] as city, f[5] as score
 from (select string_split(line, ',') as f from roster)

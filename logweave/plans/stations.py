@@ -4,7 +4,7 @@ hourly occupancy, dwell medians and daily mobility.
 Events are ``mobile,yyyyMMddHHmmss,station,flag`` lines; flag ``1`` is an
 enter and any other flag a leave.  Dwell is the sum of leave times minus
 enter times per subscriber and station, either on the packed
-``yyyyMMddHHmmss`` integers (the historical unit, where 07:50 to 08:10 is
+``yyyyMMddHHmmss`` integers (the packed unit, where 07:50 to 08:10 is
 6000) or on true seconds.
 """
 
@@ -184,7 +184,7 @@ def convert_station_events(events: DataFrame, table_path: str, quarantine_path:
         .write.mode("overwrite").parquet(quarantine_path)
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 _DWELL_SQL = f"""
 select mobile, station,
   sum(case when flag = '1' then -cast(time as bigint) else cast(time as bigint) end) as dwell_packed,

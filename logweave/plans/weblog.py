@@ -283,7 +283,7 @@ def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_sessions_of(load_table(spark, tables_dir, "action_log"))
 
 
-# Reference statements (DuckDB) for the tests.
+# DuckDB statements of the expected result, used by the tests.
 TOP_HOSTS_SQL = f"""
 select host, n, cast(row_number() over (order by n desc, host) as integer) as rank
 from (select f[28] as host, count(*) as n from ({L.ACTION_SPLIT_SQL}) where f[28] <> '' group by 1)

@@ -104,7 +104,7 @@ def test_export_rules(spark):
 
 
 def test_dwell_units_and_ranking(spark):
-    # Two subscribers, three stations; stays as in the reference samples (ids made up).
+    # Two subscribers, three stations; ids and times are made up.
     stays = {
         "u1": {"A": [("082400", "170000")], "B": [("075100", "081300"), ("175000", "220000")],
                "C": [("081200", "081900"), ("171000", "171600")]},
