@@ -62,6 +62,6 @@ select *, case when login_ms <> 0 then
 from s
 """
 SESSION_DURATIONS_SQL = f"""
-select account, login_day, count(*) as sessions, sum(logout_ms - login_ms) as online_ms
+select account, login_day, count(*) as sessions, cast(sum(logout_ms - login_ms) as bigint) as online_ms
 from ({SESSION_TABLE_SQL}) where account <> '' and login_ms > 0 and logout_ms >= login_ms group by 1, 2
 """

@@ -187,9 +187,10 @@ def convert_station_events(events: DataFrame, table_path: str, quarantine_path:
 # DuckDB statements of the expected result, used by the tests.
 _DWELL_SQL = f"""
 select mobile, station,
-  sum(case when flag = '1' then -cast(time as bigint) else cast(time as bigint) end) as dwell_packed,
-  sum(case when flag = '1' then -(epoch_us(event_ts) // 1000000) else epoch_us(event_ts) // 1000000 end)
-    as dwell_seconds,
+  cast(sum(case when flag = '1' then -cast(time as bigint) else cast(time as bigint) end) as bigint)
+    as dwell_packed,
+  cast(sum(case when flag = '1' then -(epoch_us(event_ts) // 1000000) else epoch_us(event_ts) // 1000000 end)
+    as bigint) as dwell_seconds,
   count(*) filter (where flag = '1') as enters, count(*) filter (where flag <> '1') as leaves
 from ({L.STATION_EVENTS_SQL}) group by 1, 2
 """
