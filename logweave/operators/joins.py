@@ -81,7 +81,7 @@ def overlapping_pairs(ranges: DataFrame, order_cols: list[str], lo: str = "lo",
 
 def _merge_asof(visits: DataFrame, logins: DataFrame, group: list[tuple[Column, Column]],
                 visit_order: Column, login_order: Column, payload: Column, agg: str,
-                bucket: int) -> DataFrame:
+                bucket: int, checkpoint_input: bool = True) -> DataFrame:
     """Merge visits and logins into one ordered stream and run ``agg`` of the
     login payload up to each visit (logins first at equal order keys)."""
     vstruct = F.struct(*[F.col(c) for c in visits.columns])
@@ -96,13 +96,14 @@ def _merge_asof(visits: DataFrame, logins: DataFrame, group: list[tuple[Column,
                           F.lit(None).cast(vtype).alias("_visit"), payload.alias("_login"))
     merged = left.unionByName(right)
     ran = prefix_aggregate(merged, gnames, "_o", "_login", agg, "_best", bucket,
-                           tiebreak=["_kind"])
+                           tiebreak=["_kind"], checkpoint_input=checkpoint_input)
     return ran.where((F.col("_kind") == 1) & F.col("_best").isNotNull())
 
 
 def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login_key: str,
                      visit_ts: str, login_ts: str, login_seq: str, login_value: list[str],
-                     tolerance_seconds: int = 7200, bucket_seconds: int = 900) -> DataFrame:
+                     tolerance_seconds: int = 7200, bucket_seconds: int = 900,
+                     checkpoint_input: bool = True) -> DataFrame:
     """Backward as-of join: each visit gets the latest login with the same key
     and ``0 <= visit - login <= tolerance``, across midnight; equal login
     times go to the larger ``login_seq``.  A login at exactly the visit time
@@ -116,7 +117,8 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
     payload = F.struct(F.col(login_ts).alias("t"), F.col(login_seq).alias("s"),
                        *[F.col(c) for c in login_value])
     hit = _merge_asof(visits, logins, [(F.col(visit_key), F.col(login_key))],
-                      F.col(visit_ts), F.col(login_ts), payload, "max", bucket_seconds)
+                      F.col(visit_ts), F.col(login_ts), payload, "max", bucket_seconds,
+                      checkpoint_input)
     hit = hit.where(F.col("_o") - F.col("_best.t") <= tolerance_seconds)
     return hit.select("_visit.*", F.col("_best.s").alias(login_seq),
                       *[F.col("_best." + c).alias(c) for c in login_value])
@@ -124,7 +126,8 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
 
 def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_key: str,
                     visit_ts: str, login_ts: str, login_seq: str, login_value: list[str],
-                    tolerance_seconds: int = 7200, bucket_seconds: int = 900) -> DataFrame:
+                    tolerance_seconds: int = 7200, bucket_seconds: int = 900,
+                    checkpoint_input: bool = True) -> DataFrame:
     """Attribution by file order: among logins with the same key and the same
     calendar day as the visit whose time is at least ``visit - tolerance``
     (later logins qualify too), the one with the smallest ``login_seq``.
@@ -139,6 +142,6 @@ def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_
     hit = _merge_asof(visits, logins,
                       [(F.col(visit_key), F.col(login_key)), (day(visit_ts), day(login_ts))],
                       -(F.col(visit_ts) - tolerance_seconds), -F.col(login_ts),
-                      payload, "min", bucket_seconds)
+                      payload, "min", bucket_seconds, checkpoint_input)
     return hit.select("_visit.*", F.col("_best.s").alias(login_seq),
                       *[F.col("_best." + c).alias(c) for c in login_value])

@@ -41,24 +41,27 @@ _AGGS = {
 def prefix_aggregate(df: DataFrame, group_cols: list[str], order_col: str, value: Column | str,
                      agg: str, out_col: str, bucket_width: int,
                      tiebreak: list[Column | str] | None = None,
-                     include_current: bool = True) -> DataFrame:
+                     include_current: bool = True, checkpoint_input: bool = True) -> DataFrame:
     """Add ``out_col``: ``agg`` of ``value`` over the rows of the same group
     that come before the row (and the row itself when ``include_current``).
 
     Rows are ordered by the integral ``order_col`` then ``tiebreak``; rows
     whose value is NULL take part in the order but add nothing.
     ``bucket_width`` is in units of ``order_col``: smaller buckets mean
-    smaller tasks for hot groups and more bucket summaries.
+    smaller tasks for hot groups and more bucket summaries.  Pass
+    ``checkpoint_input=False`` when ``df`` is cheap to read twice (for
+    example a plain Parquet scan).
     """
     if agg not in _AGGS:
         raise ValueError(f"unsupported aggregate {agg!r}")
     inner, outer, combine = _AGGS[agg]
     val = F.col(value) if isinstance(value, str) else value
     keys = list(group_cols) + ["_bucket"]
-    checkpoint_root(df.sparkSession)
     data = (df.withColumn("_value", val)
-              .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
-              .checkpoint(eager=True))
+              .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")))
+    if checkpoint_input:
+        checkpoint_root(df.sparkSession)
+        data = data.checkpoint(eager=True)
     order = [F.col(order_col)] + [F.col(c) if isinstance(c, str) else c for c in (tiebreak or [])]
     frame = (Window.partitionBy(*keys).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))

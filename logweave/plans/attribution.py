@@ -39,7 +39,7 @@ def visit_rows(action_log: DataFrame, require_url: bool = False) -> DataFrame:
 
 
 def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
-              extra_keys: tuple[str, ...] = ()) -> DataFrame:
+              extra_keys: tuple[str, ...] = (), checkpoint_input: bool = True) -> DataFrame:
     """Visits with ``uid`` and ``login_seq`` of the attributed login; unmatched dropped.
 
     ``visits`` needs ``client_ip`` and ``visit_s``; ``logins`` is the output
@@ -53,10 +53,10 @@ def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
         vk = visits.withColumn("_akey", key)
         lk = lg.withColumn("_akey", F.concat_ws("\u0001", "ip", *extra_keys))
         out = fn(vk, lk, "_akey", "_akey", "visit_s", "login_s", "login_seq", ["uid"],
-                 TOLERANCE_SECONDS)
+                 TOLERANCE_SECONDS, checkpoint_input=checkpoint_input)
         return out.drop("_akey")
     return fn(visits, lg, "client_ip", "ip", "visit_s", "login_s", "login_seq", ["uid"],
-              TOLERANCE_SECONDS)
+              TOLERANCE_SECONDS, checkpoint_input=checkpoint_input)
 
 
 # ------------------------------------------------------------ attribution
