@@ -97,13 +97,13 @@ def _merge_asof(visits: DataFrame, logins: DataFrame, group: list[tuple[Column,
     merged = left.unionByName(right)
     ran = prefix_aggregate(merged, gnames, "_o", "_login", agg, "_best", bucket,
                            tiebreak=["_kind"], checkpoint_input=checkpoint_input)
-    return ran.where((F.col("_kind") == 1) & F.col("_best").isNotNull())
+    return ran.where(F.col("_kind") == 1)
 
 
 def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login_key: str,
                      visit_ts: str, login_ts: str, login_seq: str, login_value: list[str],
                      tolerance_seconds: int = 7200, bucket_seconds: int = 900,
-                     checkpoint_input: bool = True) -> DataFrame:
+                     checkpoint_input: bool = True, keep_unmatched: bool = False) -> DataFrame:
     """Backward as-of join: each visit gets the latest login with the same key
     and ``0 <= visit - login <= tolerance``, across midnight; equal login
     times go to the larger ``login_seq``.  A login at exactly the visit time
@@ -112,16 +112,18 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
     ``visit_ts`` and ``login_ts`` are epoch seconds (``long``).  The result
     has the visit columns plus ``login_seq`` and the ``login_value`` columns.
     The join is a running max over logins and visits merged in time order
-    (see :mod:`logweave.operators.ordered`), never a list of pairs.
+    (see :mod:`logweave.operators.ordered`), never a list of pairs.  With
+    ``keep_unmatched`` unmatched visits stay, with NULL login columns.
     """
     payload = F.struct(F.col(login_ts).alias("t"), F.col(login_seq).alias("s"),
                        *[F.col(c) for c in login_value])
-    hit = _merge_asof(visits, logins, [(F.col(visit_key), F.col(login_key))],
+    ran = _merge_asof(visits, logins, [(F.col(visit_key), F.col(login_key))],
                       F.col(visit_ts), F.col(login_ts), payload, "max", bucket_seconds,
                       checkpoint_input)
-    hit = hit.where(F.col("_o") - F.col("_best.t") <= tolerance_seconds)
-    return hit.select("_visit.*", F.col("_best.s").alias(login_seq),
-                      *[F.col("_best." + c).alias(c) for c in login_value])
+    ok = F.col("_best").isNotNull() & (F.col("_o") - F.col("_best.t") <= tolerance_seconds)
+    best = lambda c: F.when(ok, F.col("_best." + c))
+    out = ran.select("_visit.*", best("s").alias(login_seq), *[best(c).alias(c) for c in login_value])
+    return out if keep_unmatched else out.where(F.col(login_seq).isNotNull())
 
 
 def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_key: str,
@@ -143,5 +145,6 @@ def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_
                       [(F.col(visit_key), F.col(login_key)), (day(visit_ts), day(login_ts))],
                       -(F.col(visit_ts) - tolerance_seconds), -F.col(login_ts),
                       payload, "min", bucket_seconds, checkpoint_input)
+    hit = hit.where(F.col("_best").isNotNull())
     return hit.select("_visit.*", F.col("_best.s").alias(login_seq),
                       *[F.col("_best." + c).alias(c) for c in login_value])

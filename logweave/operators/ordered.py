@@ -67,7 +67,13 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_col: str, value
              .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     within = data.withColumn("_within", inner("_value").over(frame))
 
-    per_bucket = data.groupBy(*keys).agg(inner("_value").alias("_bucket_value"))
+    # Only rows with a value need the (possibly sort-based) aggregate; the
+    # others just mark that their bucket exists.
+    valued = data.where(F.col("_value").isNotNull()).groupBy(*keys) \
+        .agg(inner("_value").alias("_bucket_value"))
+    marks = data.where(F.col("_value").isNull()).select(*keys).distinct() \
+        .withColumn("_bucket_value", F.lit(None).cast(valued.schema["_bucket_value"].dataType))
+    per_bucket = valued.unionByName(marks).groupBy(*keys).agg(inner("_bucket_value").alias("_bucket_value"))
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rangeBetween(
         Window.unboundedPreceding, -1)
     before = per_bucket.select(*keys, outer("_bucket_value").over(earlier).alias("_before"))

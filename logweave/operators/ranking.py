@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.config import checkpoint_root
+
 
 def _cols(cols):
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,14 +44,15 @@ def sort_with_position(df: DataFrame, order: list[Column | str], pos_col: str =
     ``monotonically_increasing_id`` encodes the partition index (high bits)
     and the row's place inside its partition (low 33 bits).  Each
     partition's offset is the number of rows in the partitions before it:
-    one small count per partition, broadcast back.  The sort's shuffle is
-    shared by both uses, so the data is shuffled once.
+    one small count per partition, broadcast back.  The sorted rows and
+    their ids are checkpointed once, so the sort runs once and both uses
+    read the same ids.
     """
     order = _cols(order)
-    local = (df.orderBy(*order)
-               .withColumn("_id", F.monotonically_increasing_id())
-               .withColumn("_part", F.shiftright(F.col("_id"), 33))
-               .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    checkpoint_root(df.sparkSession)
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    local = (ids.withColumn("_part", F.shiftright(F.col("_id"), 33))
+                .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -39,15 +39,24 @@ def visit_rows(action_log: DataFrame, require_url: bool = False) -> DataFrame:
 
 
 def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
-              extra_keys: tuple[str, ...] = (), checkpoint_input: bool = True) -> DataFrame:
+              extra_keys: tuple[str, ...] = (), checkpoint_input: bool = True,
+              keep_unmatched: bool = False) -> DataFrame:
     """Visits with ``uid`` and ``login_seq`` of the attributed login; unmatched dropped.
 
     ``visits`` needs ``client_ip`` and ``visit_s``; ``logins`` is the output
     of :func:`layouts.logins`.  ``extra_keys`` must match too (for example
-    ``log_day`` to attribute each collection day on its own).
+    ``log_day`` to attribute each collection day on its own).  With
+    ``keep_unmatched`` (latest rule only) unmatched visits stay with NULL
+    ``uid``.
     """
     lg = logins.select("ip", "login_s", F.col("seq").alias("login_seq"), "uid", *extra_keys)
-    fn = attribute_latest if rule == "latest" else attribute_first
+    if rule == "latest":
+        def fn(*args, **kw):
+            return attribute_latest(*args, keep_unmatched=keep_unmatched, **kw)
+    elif keep_unmatched:
+        raise ValueError("keep_unmatched needs the latest rule")
+    else:
+        fn = attribute_first
     if extra_keys:
         key = F.concat_ws("\u0001", "client_ip", *extra_keys)
         vk = visits.withColumn("_akey", key)
@@ -168,13 +177,15 @@ def run_user_tags_task(spark: SparkSession, task_id: str, start_day: str, end_da
 # ------------------------------------------------------------ dashboards
 
 def coverage_by_date(action_log: DataFrame, login_log: DataFrame) -> DataFrame:
-    """Per visit date: visits with a URL, how many the latest-login rule attributes, and the rest."""
+    """Per visit date: visits with a URL, how many the latest-login rule attributes, and the rest.
+
+    One as-of pass keeps unmatched visits, so the log is read once.
+    """
     v = visit_rows(action_log, require_url=True).select(
         "seq", "client_ip", "visit_s", F.to_date("visit_ts").alias("visit_date"))
-    hits = attribute(v, L.logins(login_log), "latest")
-    total = v.groupBy("visit_date").agg(F.count(F.lit(1)).alias("visits"))
-    done = hits.groupBy("visit_date").agg(F.count(F.lit(1)).alias("attributed"))
-    out = total.join(done, "visit_date", "left").fillna(0, ["attributed"])
+    all_v = attribute(v, L.logins(login_log), "latest", keep_unmatched=True)
+    out = all_v.groupBy("visit_date").agg(F.count(F.lit(1)).alias("visits"),
+                                          F.count("uid").alias("attributed"))
     return out.withColumn("unattributed", F.col("visits") - F.col("attributed")) \
         .select("visit_date", "visits", "attributed", "unattributed")
 
@@ -237,13 +248,14 @@ def merge_profiles(day_results: DataFrame) -> DataFrame:
     """Profile per student from per-day results: tag union, first and last day.
 
     Union, min and max ignore order and repeats, so merging a day twice or
-    in any order gives the same profile.
+    in any order gives the same profile.  Days and tags are reduced in one
+    aggregation over distinct ``(student, day, tag)`` rows.
     """
-    d = day_results.withColumn("day", F.to_date("log_day"))
-    pairs = d.select("stuNum", F.explode("tags").alias("tag")).distinct()
-    tags = pairs.groupBy("stuNum").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    span = d.groupBy("stuNum").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    return tags.join(span, "stuNum").select("stuNum", "tags", "first_day", "last_day")
+    rows = day_results.select("stuNum", F.to_date("log_day").alias("day"),
+                              F.explode("tags").alias("tag")).distinct()
+    return rows.groupBy("stuNum").agg(
+        F.array_sort(F.collect_set("tag")).alias("tags"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
 def user_tags_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
