@@ -1,0 +1,73 @@
+"""DataFrame-level column adders for the log fields (each wraps one expression)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logweave.functions import text as T
+from logweave.functions import times
+from logweave.functions.fields import join_fields
+from logweave.functions.network import ip_number
+
+
+def explode_words(df: DataFrame, col: str, out: str = "word") -> DataFrame:
+    """One row per word of ``col`` split on single spaces (see :func:`text.words`)."""
+    return df.withColumn(out, F.explode(T.words(F.col(col))))
+
+
+def extract_keywords(df: DataFrame, url: str, marker: str, param: str = "wd=",
+                     allow_last: bool = False, decode: bool = False, out: str = "keyword") -> DataFrame:
+    """Search keywords of URLs containing ``marker``; rows without one are dropped."""
+    kw = T.keyword_after(F.col(url), param, allow_last)
+    if decode:
+        kw = T.decode_form(kw)
+    kw = F.when(F.col(url).contains(marker) & (kw != ""), kw)
+    return df.withColumn(out, kw).where(F.col(out).isNotNull())
+
+
+def with_url_host(df: DataFrame, url: str, out: str = "host") -> DataFrame:
+    """Host of an absolute URL (NULL when there is none)."""
+    return df.withColumn(out, T.url_host(F.col(url)))
+
+
+def with_bare_host(df: DataFrame, url: str, out: str = "host") -> DataFrame:
+    """Text before the first '/' of a scheme-less URL."""
+    return df.withColumn(out, T.bare_host(F.col(url)))
+
+
+def with_ip_number(df: DataFrame, ip: str, out: str = "ip_number") -> DataFrame:
+    """Dotted IPv4 address as a number (NULL when malformed)."""
+    return df.withColumn(out, ip_number(F.col(ip)))
+
+
+def with_visit_time(df: DataFrame, date: str, time: str) -> DataFrame:
+    """``ts`` (timestamp_ntz) and ``day`` from ``yyyyMMdd`` and ``HH:mm:ss`` fields."""
+    ts = times.date_time_ts(F.col(date), F.col(time))
+    return df.withColumn("ts", ts).withColumn("day", F.to_date("ts"))
+
+
+def with_clean_time(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """``date (n) time`` to ``date time``."""
+    return df.withColumn(out or col, T.drop_middle_token(F.col(col)))
+
+
+def with_day_number(df: DataFrame, millis: str, utc_offset_hours: int, out: str = "day") -> DataFrame:
+    """Integer ``yyyyMMdd`` of epoch milliseconds at a fixed UTC offset."""
+    return df.withColumn(out, times.day_number(F.col(millis), utc_offset_hours))
+
+
+def to_documents(df: DataFrame, cols: list[str], out: str = "document") -> DataFrame:
+    """One JSON object per row with the given keys."""
+    return df.withColumn(out, T.to_document(cols))
+
+
+def to_lines(df: DataFrame, cols: list[str], sep: str = ",", null_text: str = "null",
+             out: str = "line") -> DataFrame:
+    """Values joined into one unquoted line; NULL written as ``null_text``."""
+    return df.withColumn(out, join_fields(cols, sep, null_text))
+
+
+def collapse_tabs(df: DataFrame, col: str) -> DataFrame:
+    """Replace each run of tabs in ``col`` with one space."""
+    return df.withColumn(col, T.collapse_tabs(F.col(col)))

@@ -1,0 +1,61 @@
+"""Row filters and labels over DataFrames (positional fields or named columns)."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logweave.functions import rules as R
+from logweave.functions import text as T
+
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def filter_regex(df: DataFrame, col: Column | str, pattern: str) -> DataFrame:
+    """Rows where the Java regex ``pattern`` matches anywhere in ``col``."""
+    return df.where(_c(col).rlike(pattern))
+
+
+def filter_contains(df: DataFrame, col: Column | str, text: str) -> DataFrame:
+    """Rows whose ``col`` contains ``text`` (case-sensitive)."""
+    return df.where(_c(col).contains(text))
+
+
+def filter_not_contains(df: DataFrame, col: Column | str, text: str) -> DataFrame:
+    """Rows whose ``col`` is present and does not contain ``text``."""
+    c = _c(col)
+    return df.where(c.isNotNull() & ~c.contains(text))
+
+
+def filter_by_rules(df: DataFrame, parts: str, rules) -> DataFrame:
+    """Rows of a split line (array column ``parts``) passing every export rule."""
+    return df.where(R.export_filter(parts, rules))
+
+
+def filter_contains_any(df: DataFrame, col: Column | str, texts: list[str]) -> DataFrame:
+    """Rows whose ``col`` contains at least one literal of ``texts``."""
+    return df.where(T.contains_any(_c(col), texts))
+
+
+def label_first_match(df: DataFrame, col: Column | str, pairs: list[tuple[str, str]],
+                      label: str = "label") -> DataFrame:
+    """Label rows by the first literal they contain; unlabelled rows are dropped."""
+    out = df.withColumn(label, T.first_label(_c(col), pairs))
+    return out.where(F.col(label).isNotNull())
+
+
+def drop_noise_urls(df: DataFrame, col: Column | str) -> DataFrame:
+    """Drop empty, asset (.js/.css), all-digit, '/'-leading and '/'-less URLs."""
+    return df.where(~T.is_noise_url(_c(col)))
+
+
+def filter_hosts(df: DataFrame, col: Column | str, suffixes: list[str]) -> DataFrame:
+    """Scheme-less URLs whose text before the first '/' ends with an allowed suffix."""
+    return df.where(T.ends_with_any(T.bare_host(_c(col)), suffixes))
+
+
+def tag_rows(df: DataFrame, parts: str, rules, out: str = "tags") -> DataFrame:
+    """Add the sorted distinct tags of all firing tag rules; untagged rows are dropped."""
+    return df.withColumn(out, R.tag_array(parts, rules)).where(F.size(out) > 0)

@@ -148,3 +148,13 @@ def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_
     hit = hit.where(F.col("_best").isNotNull())
     return hit.select("_visit.*", F.col("_best.s").alias(login_seq),
                       *[F.col("_best." + c).alias(c) for c in login_value])
+
+
+def join_locations(dwell: DataFrame, stations: DataFrame, key: str = "station",
+                   broadcast_max_rows: int = 1_000_000) -> DataFrame:
+    """Inner equi-join of per-station results with station locations.
+
+    Unknown stations vanish and a station listed k times yields k rows.  The
+    location table is broadcast only when a bounded count shows it is small.
+    """
+    return dwell.join(broadcast_if_small(stations, broadcast_max_rows), key)

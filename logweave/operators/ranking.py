@@ -62,3 +62,14 @@ def sort_with_position(df: DataFrame, order: list[Column | str], pos_col: str =
     out = local.join(F.broadcast(offsets), "_part", "left")
     return (out.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast("int"))
                .drop("_id", "_part", "_local", "_offset"))
+
+
+def sort_by(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Total sort in mixed directions, e.g. ``[("score", "desc"), ("age", "asc")]``."""
+    cols = [F.desc(c) if d.lower() == "desc" else F.asc(c) for c, d in keys]
+    return df.orderBy(*cols)
+
+
+def first_rows(df: DataFrame, order: list[Column | str], n: int = 50) -> DataFrame:
+    """The first ``n`` rows in the given order (a per-partition top-n, then a merge)."""
+    return df.orderBy(*_cols(order)).limit(n)

@@ -85,3 +85,30 @@ def fit_ml_model(df: DataFrame, features: str, label: str):
     lr = LinearRegression(fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
                           standardization=False, solver="normal")
     return lr.fit(data)
+
+
+def rmse(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """One row: ``sqrt(mean((prediction - label)^2))``."""
+    return df.agg(F.sqrt(F.avg((F.col(prediction) - F.col(label)) ** 2)).alias("rmse"))
+
+
+def save_model(model, path: str) -> None:
+    """Save a fitted MLlib linear model (replacing ``path``)."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str):
+    """Load a model saved by :func:`save_model`."""
+    from pyspark.ml.regression import LinearRegressionModel
+
+    return LinearRegressionModel.load(path)
+
+
+def predict_linear(model, df: DataFrame, features: str = "features") -> DataFrame:
+    """Score rows with an MLlib model; ``features`` may be an array of doubles."""
+    from pyspark.ml.functions import array_to_vector
+
+    data = df.withColumn("_features_vec", array_to_vector(F.col(features)))
+    model = model.copy()
+    model.setFeaturesCol("_features_vec")
+    return model.transform(data).drop("_features_vec")

@@ -102,7 +102,6 @@ def run_regression_report(points: DataFrame, model_path: str, show: int = 50, di
 
     Returns ``(model, rmse)``.
     """
-    from pyspark.ml.regression import LinearRegressionModel
     from pyspark.ml.functions import array_to_vector
 
     pts = labeled_points(points, dim).cache()
@@ -112,8 +111,8 @@ def run_regression_report(points: DataFrame, model_path: str, show: int = 50, di
     scored.select("prediction", "label").show(show, truncate=False)
     rmse = scored.select(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
     print(f"training rmse = {rmse}")
-    model.write().overwrite().save(model_path)
-    again = LinearRegressionModel.load(model_path)
+    REG.save_model(model, model_path)
+    again = REG.load_model(model_path)
     if list(again.coefficients) != list(model.coefficients):
         raise RuntimeError("reloaded model differs from the saved one")
     pts.unpersist()

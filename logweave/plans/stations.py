@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import times
 from logweave.operators import ranking
-from logweave.operators.joins import broadcast_if_small
+from logweave.operators.joins import broadcast_if_small, join_locations
 from logweave.operators.ordered import prefix_aggregate
 from logweave.plans import layouts as L
 from logweave.sources import sinks
@@ -69,8 +69,7 @@ def top_locations(events: DataFrame, stations_table: DataFrame, unit: str = "pac
     broadcast only after its size is checked.
     """
     d = dwell(events).select("mobile", "station", F.col(f"dwell_{unit}").alias("dwell"))
-    st = broadcast_if_small(L.stations(stations_table), STATIONS_BROADCAST_ROWS)
-    located = d.join(st, "station")
+    located = join_locations(d, L.stations(stations_table), "station", STATIONS_BROADCAST_ROWS)
     order = [F.desc("dwell"), F.asc("station"), F.asc("lon"), F.asc("lat")]
     return ranking.top_n_per_group(located, ["mobile"], order, n) \
         .select("mobile", "station", "dwell", "lon", "lat", "rank")

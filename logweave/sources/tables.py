@@ -105,3 +105,30 @@ def filter_day_range(df: DataFrame, start_day: str, end_day: str, day_col: str =
         if missing:
             raise FileNotFoundError(f"no input for days {missing}")
     return out
+
+
+def split_fields(df: DataFrame, sep: str = ",", col: str = "value", out: str = "fields") -> DataFrame:
+    """Add ``out``: the fields of ``col`` split on the literal ``sep`` (trailing empties kept)."""
+    from logweave.functions.fields import split_line
+
+    return df.withColumn(out, split_line(col, sep))
+
+
+def read_table(spark: SparkSession, paths: str | Iterable[str], fields: str, sep: str = ",") -> DataFrame:
+    """Delimited text files as an all-string table with columns named by ``fields``.
+
+    Short lines get NULL for absent fields; extra fields are ignored.
+    """
+    from logweave.functions.fields import field, with_fields
+
+    names = [n.strip() for n in fields.split(",")]
+    lines = read_lines(spark, paths).withColumnRenamed("value", "line")
+    s = with_fields(lines, "line", sep)
+    return s.select(*[field("f", i).alias(n) for i, n in enumerate(names)])
+
+
+def read_labeled_points(spark: SparkSession, paths: str | Iterable[str], dim: int = 8) -> DataFrame:
+    """``label double, features array<double>`` from ``label,f1 f2 ... fn`` text lines."""
+    from logweave.plans.learning import labeled_points
+
+    return labeled_points(read_lines(spark, paths).withColumnRenamed("value", "line"), dim)
