@@ -82,6 +82,68 @@ def course_access_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_counts(load_table(spark, tables_dir, "course_log"))
 
 
+def url_log_checked(url_log: DataFrame) -> DataFrame:
+    """URL-log rows typed: ``seq, request_id, kind, create_time, url, account,
+    method, status, bytes, referrer, ip, agent`` plus ``reason`` (NULL when valid).
+
+    A row is valid with at least 13 tab-separated fields.  ``create_time``
+    drops the middle token of the time field; ``status`` and ``bytes``
+    become integers (NULL when not numeric); texts stay as written.
+    """
+    from logweave.functions.fields import field, with_fields
+
+    s = with_fields(url_log, "line", "\t", ("seq",))
+    reason = F.when(F.size("f") < 13, F.lit("too few fields"))
+    return s.select(
+        "seq", field("f", 0).alias("request_id"), field("f", 1).alias("kind"),
+        T.drop_middle_token(field("f", 2)).alias("create_time"), field("f", 3).alias("url"),
+        field("f", 4).alias("account"), field("f", 5).alias("method"),
+        field("f", 6).try_cast("int").alias("status"), field("f", 7).try_cast("long").alias("bytes"),
+        field("f", 8).alias("referrer"), field("f", 9).alias("ip"), field("f", 11).alias("agent"),
+        reason.alias("reason"))
+
+
+def typed_url_log(url_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid typed URL-log rows, quarantined ``seq, reason``)."""
+    checked = url_log_checked(url_log)
+    return (checked.where(F.col("reason").isNull()).drop("reason"),
+            checked.where(F.col("reason").isNotNull()).select("seq", "reason"))
+
+
+def url_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_url_log(load_table(spark, tables_dir, "url_log"))[0]
+
+
+def convert_url_log(url_log: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed URL log and the short lines with a reason."""
+    good, bad = typed_url_log(url_log)
+    good.write.mode("overwrite").parquet(table_path)
+    url_log.join(bad, "seq").select("seq", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
+
+
+def downloads_per_file(course_log: DataFrame) -> DataFrame:
+    """Downloads per file id and day from the course log.
+
+    Rows as in :func:`course_resources`; a download URL carries
+    ``downloadFile_student.jsp?fid=<digits>``; the day comes from the
+    ``yyyy-MM-dd HH:mm:ss`` time (rows with an invalid time are skipped).
+    ``students`` counts distinct non-empty student numbers.
+    """
+    from logweave.functions import times
+
+    r = L.course_log_records(course_log).where(F.col("url").contains(DOWNLOAD_PAGE))
+    fid = F.regexp_extract(F.col("url"), r"downloadFile_student\.jsp\?fid=([0-9]+)", 1)
+    r = r.select(fid.alias("fid"), F.to_date(times.dashed_ts(F.col("ts"))).alias("day"),
+                 F.when(F.col("sno") != "", F.col("sno")).alias("sno"))
+    r = r.where((F.col("fid") != "") & F.col("day").isNotNull())
+    return r.groupBy("fid", "day").agg(F.count(F.lit(1)).alias("downloads"),
+                                       F.countDistinct("sno").alias("students"))
+
+
+def course_daily_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return downloads_per_file(load_table(spark, tables_dir, "course_log"))
+
+
 # DuckDB statements of the expected result, used by the tests.
 _URL_ROWS_SQL = """
 select f[3] as raw_time, f[4] as url, f[5] as account, f[10] as ip
@@ -113,3 +175,19 @@ select sno, count(*) filter (where contains(url, 'course_locate.jsp?course_id'))
        count(*) filter (where contains(url, 'downloadFile_student.jsp')) as downloads
 from ({_COURSE_ROWS_SQL}) where sno <> '' group by sno having course_views > 0 or downloads > 0
 """
+URL_LOG_TO_TABLE_SQL = """
+select seq, f[1] as request_id, f[2] as kind,
+       string_split(f[3], ' ')[1] || ' ' || coalesce(string_split(f[3], ' ')[3], '') as create_time,
+       f[4] as url, f[5] as account, f[6] as method, try_cast(f[7] as integer) as status,
+       try_cast(f[8] as bigint) as bytes, f[9] as referrer, f[10] as ip, f[12] as agent
+from (select seq, string_split(line, chr(9)) as f from url_log) where len(f) >= 13
+"""
+COURSE_DAILY_DOWNLOADS_SQL = f"""
+with r as (select regexp_extract(url, 'downloadFile_student\\.jsp\\?fid=([0-9]+)', 1) as fid,
+                  cast(try_strptime(ts, '%Y-%m-%d %H:%M:%S') as date) as day,
+                  case when sno <> '' then sno end as sno
+           from ({_COURSE_ROWS_SQL}) where contains(url, 'downloadFile_student.jsp')
+             and regexp_full_match(ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
+select fid, day, count(*) as downloads, count(distinct sno) as students
+from r where fid <> '' and day is not null group by 1, 2
+"""

@@ -183,6 +183,29 @@ def convert_station_events(events: DataFrame, table_path: str, quarantine_path:
         .write.mode("overwrite").parquet(quarantine_path)
 
 
+def unpaired_events(events: DataFrame) -> DataFrame:
+    """Per ``(mobile, station)``: enters and leaves that form no stay.
+
+    Counts flag-1 and flag-0 events and the stays they form (see
+    :func:`stays`); a subscriber-station pair appears when either count of
+    unpaired events is positive, which points at gaps in the event feed.
+    """
+    e = L.station_events(events).where(F.col("flag").isin("1", "0"))
+    counts = e.groupBy("mobile", "station").agg(
+        F.count(F.when(F.col("is_enter"), F.lit(1))).alias("enters"),
+        F.count(F.when(~F.col("is_enter"), F.lit(1))).alias("leaves"))
+    paired = stays(events).groupBy("mobile", "station").agg(F.count(F.lit(1)).alias("stays"))
+    out = counts.join(paired, ["mobile", "station"], "left").fillna(0, ["stays"])
+    out = out.select("mobile", "station", "stays",
+                     (F.col("enters") - F.col("stays")).alias("unpaired_enters"),
+                     (F.col("leaves") - F.col("stays")).alias("unpaired_leaves"))
+    return out.where((F.col("unpaired_enters") > 0) | (F.col("unpaired_leaves") > 0))
+
+
+def unpaired_station_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unpaired_events(load_table(spark, tables_dir, "station_events"))
+
+
 # DuckDB statements of the expected result, used by the tests.
 _DWELL_SQL = f"""
 select mobile, station,
@@ -241,3 +264,14 @@ from ({L.STATION_EVENTS_SQL}) where flag = '1' group by 1, 2
 STATION_EVENTS_TO_TABLE_SQL = f"""
 select seq, file_name, mobile, event_ts, station, flag, flag = '1' as is_enter from ({L.STATION_EVENTS_SQL})
 """
+
+UNPAIRED_STATION_EVENTS_SQL = f"""
+with e as (select mobile, station, count(*) filter (where flag = '1') as enters,
+                  count(*) filter (where flag = '0') as leaves
+           from ({L.STATION_EVENTS_SQL}) where flag in ('1', '0') group by 1, 2),
+s as (select mobile, station, count(*) as stays from ({STATION_STAYS_SQL}) group by 1, 2)
+select e.mobile, e.station, coalesce(s.stays, 0) as stays, enters - coalesce(s.stays, 0) as unpaired_enters,
+       leaves - coalesce(s.stays, 0) as unpaired_leaves
+from e left join s using (mobile, station)
+where enters - coalesce(s.stays, 0) > 0 or leaves - coalesce(s.stays, 0) > 0
+"""
