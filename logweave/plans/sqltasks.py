@@ -97,16 +97,20 @@ def task_lines(result: DataFrame) -> DataFrame:
     return result.select(join_fields(result.columns, ",", "null").alias("line"))
 
 
-def run_task(spark: SparkSession, read_lines, task_json: str, store_factory) -> DataFrame:
+def run_task(spark: SparkSession, read_lines, task_json: str, store_factory,
+             keep_order: bool = False) -> DataFrame:
     """Read the task, run it, and push each result line onto ``dump_redis_key``.
 
-    Result lines go to one partition first so their order reaches the list
-    intact; returns the lines.
+    Partitions push in parallel, so list order holds only within a
+    partition.  With ``keep_order`` (for an ``ORDER BY`` task whose result
+    is known to be small) the lines pass through one partition so their
+    order reaches the list intact.  Returns the lines.
     """
     task = SqlTask.from_json(task_json)
     out = task_lines(task_result(spark, read_lines, task))
     if task.dump_redis_key:
-        sinks.push_list(out.coalesce(1), task.dump_redis_key, "line", store_factory)
+        sinks.push_list(out.coalesce(1) if keep_order else out, task.dump_redis_key, "line",
+                        store_factory)
     return out
 
 
