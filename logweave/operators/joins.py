@@ -3,7 +3,7 @@ listing and the two login-attribution rules (as-of joins)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.ordered import prefix_aggregate
@@ -107,19 +107,50 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
     """Backward as-of join: each visit gets the latest login with the same key
     and ``0 <= visit - login <= tolerance``, across midnight; equal login
     times go to the larger ``login_seq``.  A login at exactly the visit time
-    counts.  Visits without such a login are dropped.
-
-    ``visit_ts`` and ``login_ts`` are epoch seconds (``long``).  The result
-    has the visit columns plus ``login_seq`` and the ``login_value`` columns.
-    The join is a running max over logins and visits merged in time order
-    (see :mod:`logweave.operators.ordered`), never a list of pairs.  With
-    ``keep_unmatched`` unmatched visits stay, with NULL login columns.
+    counts.  Visits without such a login are dropped, or kept with NULL
+    login columns when ``keep_unmatched``.
+
+    ``visit_ts`` and ``login_ts`` are epoch seconds (``long``).  Because the
+    look-back is bounded, no pairs are formed and nothing is joined back:
+
+    * logins are reduced to the latest one per ``(key, bucket)``, and that
+      summary is carried into the next ``ceil(tolerance / bucket)`` buckets
+      (one carrier row per key and bucket);
+    * visits, logins and carriers are merged, hash-partitioned by
+      ``(key, bucket)`` and ordered by time; a running max gives every
+      visit the latest login before it among its own bucket's logins and
+      the carriers of the buckets before.
+
+    The visits are read and shuffled once; the largest task holds one
+    bucket of one key.  ``checkpoint_input`` is accepted for symmetry with
+    :func:`attribute_first` and has no effect.
     """
+    k = -(-tolerance_seconds // bucket_seconds)
+    vcols = visits.columns
+    vstruct = F.struct(*[F.col(c) for c in vcols])
     payload = F.struct(F.col(login_ts).alias("t"), F.col(login_seq).alias("s"),
                        *[F.col(c) for c in login_value])
-    ran = _merge_asof(visits, logins, [(F.col(visit_key), F.col(login_key))],
-                      F.col(visit_ts), F.col(login_ts), payload, "max", bucket_seconds,
-                      checkpoint_input)
+    ptype = logins.select(payload.alias("p")).schema[0].dataType
+    vtype = visits.select(vstruct.alias("v")).schema[0].dataType
+    bucket = lambda c: F.floor(F.col(c) / bucket_seconds).cast("long")
+
+    lg = logins.select(F.col(login_key).alias("_k"), F.col(login_ts).alias("_o"),
+                       bucket(login_ts).alias("_b"), payload.alias("_p"))
+    carriers = (lg.groupBy("_k", "_b").agg(F.max("_p").alias("_p"))
+                  .select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + k)).alias("_b"), "_p")
+                  .groupBy("_k", "_b").agg(F.max("_p").alias("_p")))
+    rows = [
+        visits.select(F.col(visit_key).alias("_k"), bucket(visit_ts).alias("_b"),
+                      F.col(visit_ts).alias("_o"), F.lit(2).alias("_kind"), vstruct.alias("_visit"),
+                      F.lit(None).cast(ptype).alias("_p")),
+        lg.select("_k", "_b", "_o", F.lit(1).alias("_kind"), F.lit(None).cast(vtype).alias("_visit"), "_p"),
+        carriers.select("_k", "_b", (F.col("_b") * bucket_seconds).alias("_o"), F.lit(0).alias("_kind"),
+                        F.lit(None).cast(vtype).alias("_visit"), "_p"),
+    ]
+    merged = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    w = (Window.partitionBy("_k", "_b").orderBy("_o", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ran = merged.withColumn("_best", F.max("_p").over(w)).where(F.col("_kind") == 2)
     ok = F.col("_best").isNotNull() & (F.col("_o") - F.col("_best.t") <= tolerance_seconds)
     best = lambda c: F.when(ok, F.col("_best." + c))
     out = ran.select("_visit.*", best("s").alias(login_seq), *[best(c).alias(c) for c in login_value])
