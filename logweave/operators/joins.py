@@ -113,9 +113,10 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
     ``visit_ts`` and ``login_ts`` are epoch seconds (``long``).  Because the
     look-back is bounded, no pairs are formed and nothing is joined back:
 
-    * logins are reduced to the latest one per ``(key, bucket)``, and that
-      summary is carried into the next ``ceil(tolerance / bucket)`` buckets
-      (one carrier row per key and bucket);
+    * every login is offered to the next ``ceil(tolerance / bucket)``
+      buckets and reduced to the latest one per ``(key, bucket)`` (partial
+      aggregation keeps this small before the shuffle): one carrier row per
+      key and bucket;
     * visits, logins and carriers are merged, hash-partitioned by
       ``(key, bucket)`` and ordered by time; a running max gives every
       visit the latest login before it among its own bucket's logins and
@@ -136,8 +137,7 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
 
     lg = logins.select(F.col(login_key).alias("_k"), F.col(login_ts).alias("_o"),
                        bucket(login_ts).alias("_b"), payload.alias("_p"))
-    carriers = (lg.groupBy("_k", "_b").agg(F.max("_p").alias("_p"))
-                  .select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + k)).alias("_b"), "_p")
+    carriers = (lg.select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + k)).alias("_b"), "_p")
                   .groupBy("_k", "_b").agg(F.max("_p").alias("_p")))
     rows = [
         visits.select(F.col(visit_key).alias("_k"), bucket(visit_ts).alias("_b"),
