@@ -20,6 +20,14 @@ RECOMMENDED = {
 }
 
 
+# Settings that must be given when the session is launched.  Checkpoints
+# written by the ordered operators are removed once their DataFrames are
+# garbage collected only with this cleaner setting.
+LAUNCH_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Apply :data:`RECOMMENDED` to a session."""
     for k, v in RECOMMENDED.items():

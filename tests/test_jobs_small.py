@@ -252,3 +252,44 @@ def test_regression_report_saves_a_model_that_scores_the_same(spark, tables_dir,
     preds = learning.predictions(pts)
     mse = preds.select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
     assert abs(mse - report["rmse"] ** 2) < 1e-9
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_attribution_random_days_and_addresses(spark, seed):
+    """Both rules equal a brute force over several addresses and days, near midnight too."""
+    import datetime as dt
+    import random
+
+    rnd = random.Random(seed)
+    ips = ["10.0.0.1", "10.0.0.2", "10.250.0.1"]
+    base = dt.datetime(2025, 3, 3)
+
+    def when():
+        return base + dt.timedelta(seconds=rnd.choice([rnd.randrange(3 * 86400),
+                                                       86400 - rnd.randrange(3 * 3600),
+                                                       86400 + rnd.randrange(3 * 3600)]))
+
+    logins = [(1000 + i, "2025-03-03", rnd.choice(ips), when().strftime("%Y-%m-%d %H:%M:%S"),
+               f"u{rnd.randrange(6)}") for i in range(150)]
+    visits = []
+    for i in range(400):
+        t = when()
+        visits.append(visit(i, "2025-03-03", t.strftime("%Y%m%d"), t.strftime("%H:%M:%S"), rnd.choice(ips)))
+    a, lg = actions_df(spark, visits), logins_df(spark, logins)
+    got = {r["seq"]: (r["uid"], r["login_seq"]) for r in attribution.attributed_visits(a, lg, "latest").collect()}
+    got_first = {r["seq"]: (r["uid"], r["login_seq"]) for r in attribution.attributed_visits(a, lg, "first").collect()}
+    lt = [(s, ip, dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S"), u) for s, _, ip, t, u in logins]
+    exp, exp_first = {}, {}
+    for seq, _, line in visits:
+        f = line.split(",")
+        v = dt.datetime.strptime(f[17] + f[49], "%Y%m%d%H:%M:%S")
+        near = [(t, s, u) for s, ip, t, u in lt if ip == f[64] and dt.timedelta(0) <= v - t <= dt.timedelta(hours=2)]
+        if near:
+            t, s, u = max(near)
+            exp[seq] = (u, s)
+        day = [(s, u) for s, ip, t, u in lt if ip == f[64] and t.date() == v.date() and v - t <= dt.timedelta(hours=2)]
+        if day:
+            s, u = min(day)
+            exp_first[seq] = (u, s)
+    assert got == exp
+    assert got_first == exp_first
