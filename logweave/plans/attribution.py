@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import rules as R
-from logweave.functions.fields import field
 from logweave.operators import aggregates
 from logweave.operators.joins import attribute_first, attribute_latest
 from logweave.plans import layouts as L

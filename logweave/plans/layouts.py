@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import times
-from logweave.functions.fields import field, split_line, width, with_fields
+from logweave.functions.fields import field, width, with_fields
 from logweave.functions.network import ip_number
 
 # Action log: comma-separated, 65 fields (66 for web records).
