@@ -55,11 +55,12 @@ def decode_form(text: Column) -> Column:
 
 
 def url_host(url: Column) -> Column:
-    """Host of an absolute URL: between '://' and the next '/', '?', '#' or ':'.
+    """Host of an absolute URL: between the first '://' and the next '/', '?',
+    '#' or ':'.
 
-    NULL when the URL has no scheme separator or the host is empty.
+    NULL when the URL has no '://' or the host is empty.
     """
-    host = F.regexp_extract(url, r"^[^/?#]*?://([^/?#:]*)", 1)
+    host = F.regexp_extract(url, r"://([^/?#:]*)", 1)
     return F.when(host != "", host)
 
 

@@ -316,7 +316,7 @@ group by 1, 2
 """
 
 TOP_URLS_PER_HOST_SQL = f"""
-with u as (select regexp_extract(f[60], '^[^/?#]*?://([^/?#:]*)', 1) as host, f[60] as url
+with u as (select regexp_extract(f[60], '://([^/?#:]*)', 1) as host, f[60] as url
            from ({L.ACTION_SPLIT_SQL}) where f[60] <> '')
 select host, url, count(*) as cnt,
   cast(row_number() over (partition by host order by count(*) desc, url) as integer) as rank
