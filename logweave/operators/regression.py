@@ -112,3 +112,23 @@ def predict_linear(model, df: DataFrame, features: str = "features") -> DataFram
     model = model.copy()
     model.setFeaturesCol("_features_vec")
     return model.transform(data).drop("_features_vec")
+
+
+def fit_linear(df: DataFrame, features: str = "features", label: str = "label", dim: int = 8,
+               solver: str = "normal", iterations: int = 100, step: float = 1.0,
+               fraction: float = 1.0) -> tuple[np.ndarray, int]:
+    """Least-squares weights without intercept: ``(weights, updates)``.
+
+    ``solver="normal"`` solves the normal equations (``updates`` is 0);
+    ``solver="sgd"`` runs the full-batch gradient descent of
+    :func:`gradient_descent`.  Every step uses all rows, so ``fraction``
+    must be 1.0.
+    """
+    if fraction != 1.0:
+        raise ValueError("only full-batch steps (fraction=1.0) are supported")
+    g, b, _, n = gram(df, features, label, dim)
+    if solver == "normal":
+        return solve_least_squares(g, b), 0
+    if solver == "sgd":
+        return gradient_descent(g, b, n, iterations, step)
+    raise ValueError("solver must be 'normal' or 'sgd'")

@@ -52,10 +52,11 @@ def site_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits_per_site(load_table(spark, tables_dir, "url_log"))
 
 
-def course_resources(course_log: DataFrame) -> DataFrame:
-    """Course-page and download requests: ``ts, ip, url, agent, sno`` by position."""
+def course_resources(course_log: DataFrame, texts: list[str] | None = None) -> DataFrame:
+    """Requests whose URL contains one of ``texts`` (default: course pages and
+    downloads): ``ts, ip, url, agent, sno`` by position."""
     r = L.course_log_records(course_log)
-    r = r.where(T.contains_any(F.col("url"), [DOWNLOAD_PAGE, COURSE_PAGE]))
+    r = r.where(T.contains_any(F.col("url"), list(texts or [DOWNLOAD_PAGE, COURSE_PAGE])))
     return r.select(*COURSE_KEYS)
 
 

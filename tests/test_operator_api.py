@@ -110,3 +110,16 @@ def test_per_batch_stream_counts(spark, tmp_dir):
                                     "complete", {"availableNow": True})
     q.awaitTermination()
     assert {r["word"]: r["n"] for r in spark.read.parquet(tmp_dir + "/run").collect()} == {"a": 2, "b": 1}
+
+
+def test_fit_linear_solvers(spark):
+    rows = [(2.0, [1.0, 0.0]), (-1.0, [0.0, 1.0]), (1.0, [1.0, 1.0]), (-3.0, [-1.0, 1.0])]
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    w, _ = regression.fit_linear(df, dim=2)
+    assert abs(w[0] - 2) < 1e-9 and abs(w[1] + 1) < 1e-9
+    w, n = regression.fit_linear(df, dim=2, solver="sgd")
+    assert abs(w[0] - 1.992992) < 1e-6 and n > 1
+    import pytest
+
+    with pytest.raises(ValueError):
+        regression.fit_linear(df, dim=2, fraction=0.5)
