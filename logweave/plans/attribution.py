@@ -166,8 +166,6 @@ def run_user_tags_task(spark: SparkSession, task_id: str, start_day: str, end_da
     out_path = sinks.task_output_path(result_base, task_id)
     lines = read_day_range(spark, action_base, start_day, end_day, skip_missing)
     logs = read_day_range(spark, login_base, start_day, end_day, skip_missing)
-    lines = lines.withColumn("seq", F.monotonically_increasing_id())
-    logs = logs.withColumn("seq", F.monotonically_increasing_id())
     result = user_tags(lines, logs, rules, rule)
     sinks.write_json_lines(result, result_base, task_id)
     return out_path

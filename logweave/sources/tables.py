@@ -52,8 +52,9 @@ def read_day_range(spark: SparkSession, template: str, start_day: str, end_day:
                    skip_missing: bool = False) -> DataFrame:
     """Lines of the days in ``[start_day, end_day]`` laid out one folder or file per day.
 
-    The day of each line is kept in ``log_day``.  A missing day fails the
-    scan unless ``skip_missing`` is set.
+    The day of each line is kept in ``log_day`` and its file-order position
+    in ``seq`` (see :func:`with_file_order`).  A missing day fails the scan
+    unless ``skip_missing`` is set.
     """
     days = day_list(start_day, end_day)
     fmt = template if "{day}" in template else template + "{day}/*"
@@ -66,7 +67,7 @@ def read_day_range(spark: SparkSession, template: str, start_day: str, end_day:
                 jvm_fs = _glob_exists(spark)
             if not jvm_fs(path):
                 continue
-        frames.append(spark.read.text(path).withColumn("log_day", F.lit(d)))
+        frames.append(with_file_order(spark.read.text(path).withColumn("log_day", F.lit(d))))
     if not frames:
         raise FileNotFoundError(f"no input for days {start_day}..{end_day}")
     out = frames[0]
@@ -75,6 +76,21 @@ def read_day_range(spark: SparkSession, template: str, start_day: str, end_day:
     return out.withColumnRenamed("value", "line")
 
 
+def with_file_order(df: DataFrame, name: str = "seq", day_col: str | None = "log_day") -> DataFrame:
+    """Add ``name``: a sortable position of each line in file order.
+
+    Spark hands file splits to tasks largest first, so a row id alone does
+    not follow file order.  The position is ``(day, file path, split
+    start, row id)``: row ids grow with the line order inside a split, and
+    splits of a file are ordered by their start offset.  Must be applied
+    directly on a file scan.
+    """
+    parts = [F.col(day_col)] if day_col else []
+    parts += [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+              F.monotonically_increasing_id()]
+    return df.withColumn(name, F.struct(*parts))
+
+
 def _glob_exists(spark: SparkSession):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

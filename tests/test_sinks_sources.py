@@ -136,3 +136,24 @@ def test_sql_task_pushes_lines(spark, tables_dir, tmp_dir):
     out = sqltasks.run_task(spark, sqltasks.roster_reader(tables_dir), task, factory)
     pushed = FileListStore(tmp_dir + "/lists").read("roster_by_city")
     assert sorted(pushed) == sorted(r["line"] for r in out.collect())
+
+
+def test_first_login_follows_file_order_across_files(spark, tmp_dir):
+    """Logins in two files of one day: the earlier file's login wins even if it is smaller."""
+    import base64
+
+    acts, logs = tmp_dir + "/a/", tmp_dir + "/l/"
+    os.makedirs(acts + "2025-03-03")
+    os.makedirs(logs + "2025-03-03")
+    with open(acts + "2025-03-03/a.txt", "w") as fh:
+        fh.write(visit(0, "2025-03-03", "20250303", "09:30:00", "10.1.1.1", url="http://x/news")[2] + "\n")
+    with open(logs + "2025-03-03/part-0.txt", "w") as fh:
+        fh.write("10.1.1.1,2025-03-03 09:00:00,first\n")
+    with open(logs + "2025-03-03/part-1.txt", "w") as fh:
+        # a larger file listed second; made-up padding lines from another address
+        fh.write("10.1.1.1,2025-03-03 09:10:00,second\n" + "10.9.9.9,2025-03-03 01:00:00,pad\n" * 200)
+    rules = base64.b64encode(json.dumps({"condition": [{"59": {"001": "news", "tags": "reader"}}]})
+                             .encode()).decode()
+    out = attribution.run_user_tags_task(spark, "1", "2025-03-03", "2025-03-03", acts, logs, rules,
+                                         tmp_dir + "/r")
+    assert [r["stuNum"] for r in spark.read.json(out).collect()] == ["first"]
