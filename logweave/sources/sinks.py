@@ -50,9 +50,21 @@ def write_json_lines(df: DataFrame, base: str, task_id: str, single_file: bool =
     return path
 
 
-def write_by_key(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
-    """Write one output folder per value of ``key`` (``key=value/``)."""
-    df.repartition(key).write.mode(mode).partitionBy(key).parquet(path)
+def write_by_key(df: DataFrame, path: str, key: str, mode: str = "overwrite",
+                 files_per_key: int = 1) -> None:
+    """Write one output folder per value of ``key`` (``key=value/``).
+
+    Rows are shuffled by key so each folder gets ``files_per_key`` files
+    instead of one per task.  For a key that holds a large share of the
+    rows, raise ``files_per_key``: a hash of each row spreads the key over
+    that many tasks (the same row always lands in the same file).
+    """
+    if files_per_key > 1:
+        salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % files_per_key
+        out = df.repartition(key, salt)
+    else:
+        out = df.repartition(key)
+    out.write.mode(mode).partitionBy(key).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:

@@ -157,3 +157,12 @@ def test_first_login_follows_file_order_across_files(spark, tmp_dir):
     out = attribution.run_user_tags_task(spark, "1", "2025-03-03", "2025-03-03", acts, logs, rules,
                                          tmp_dir + "/r")
     assert [r["stuNum"] for r in spark.read.json(out).collect()] == ["first"]
+
+
+def test_write_by_key_spreads_a_hot_key(spark, tmp_dir):
+    rows = [("hot", i) for i in range(2000)] + [("cold", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    sinks.write_by_key(df, tmp_dir + "/out", "k", files_per_key=4)
+    files = [f for f in os.listdir(tmp_dir + "/out/k=hot") if f.endswith(".parquet")]
+    assert 1 < len(files) <= 4
+    assert spark.read.parquet(tmp_dir + "/out").count() == 2001
