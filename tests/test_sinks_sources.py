@@ -162,7 +162,12 @@ def test_first_login_follows_file_order_across_files(spark, tmp_dir):
 def test_write_by_key_spreads_a_hot_key(spark, tmp_dir):
     rows = [("hot", i) for i in range(2000)] + [("cold", 1)]
     df = spark.createDataFrame(rows, "k string, v int")
-    sinks.write_by_key(df, tmp_dir + "/out", "k", files_per_key=4)
+    # adaptive execution would merge these tiny partitions into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_by_key(df, tmp_dir + "/out", "k", files_per_key=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     files = [f for f in os.listdir(tmp_dir + "/out/k=hot") if f.endswith(".parquet")]
     assert 1 < len(files) <= 4
     assert spark.read.parquet(tmp_dir + "/out").count() == 2001
