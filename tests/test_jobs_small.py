@@ -144,12 +144,12 @@ def test_stays_pair_only_adjacent_enter_leave(spark):
 
 
 def test_range_lookup_bounds(spark):
-    ranges = spark.createDataFrame([("x|y|10|20|a|b|P1",), ("x|y|15|16|a|b|P2",), ("bad|line",),
-                                    ("x|y|zz|20|a|b|P3",)], "line string")
+    ranges = spark.createDataFrame([("x|y|10|20|a|b|North",), ("x|y|15|16|a|b|South",), ("bad|line",),
+                                    ("x|y|zz|20|a|b|East",)], "line string")
     acc = spark.createDataFrame([(i, f"t|0.0.0.{n}|GET") for i, n in enumerate([9, 10, 20, 21, 15])] +
                                 [(9, "t|bad|GET")], "seq long, line string")
     inner = sorted((r["ip_number"], r["province"]) for r in regions.regions(acc, ranges).collect())
-    assert inner == [(10, "P1"), (15, "P1"), (15, "P2"), (20, "P1")]
+    assert inner == [(10, "North"), (15, "North"), (15, "South"), (20, "North")]
     left = regions.regions(acc, ranges, "left").collect()
     assert len(left) == 7 and sum(r["province"] is None for r in left) == 3
     assert regions.range_overlaps(ranges).count() == 1
