@@ -88,7 +88,7 @@ def write_top_locations(events: DataFrame, stations_table: DataFrame, path: str,
 
 # --------------------------------------------------------------- stays
 
-def stays(events: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+def stays(events: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     """Enter/leave pairs per ``(mobile, station)``.
 
     Events with flag 1 or 0 are ordered by time, enters before leaves at

@@ -252,7 +252,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ sessions
 
 def sessionize(visits: DataFrame, key: str, ts_s: str, gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket_seconds: int = 3600, tiebreak: str = "seq") -> DataFrame:
+               bucket_seconds: int = 900, tiebreak: str = "seq") -> DataFrame:
     """Add ``session_s``: the start (epoch seconds) of each row's session.
 
     Rows of a key are ordered by time; a session starts at the first row
