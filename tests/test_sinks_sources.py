@@ -171,3 +171,22 @@ def test_write_by_key_spreads_a_hot_key(spark, tmp_dir):
     files = [f for f in os.listdir(tmp_dir + "/out/k=hot") if f.endswith(".parquet")]
     assert 1 < len(files) <= 4
     assert spark.read.parquet(tmp_dir + "/out").count() == 2001
+
+
+def test_profile_upsert_is_idempotent(spark, tables_dir, tmp_dir):
+    from logweave.sources.tables import load_table
+
+    a = load_table(spark, tables_dir, "action_log")
+    lg = load_table(spark, tables_dir, "login_log")
+    store = tmp_dir + "/profile"
+
+    def snapshot(df):
+        return sorted((r["stuNum"], tuple(r["tags"]), r["first_day"], r["last_day"]) for r in df.collect())
+
+    attribution.upsert_day(spark, a, lg, "2025-03-04", store)
+    first = snapshot(attribution.upsert_day(spark, a, lg, "2025-03-05", store))
+    again = snapshot(attribution.upsert_day(spark, a, lg, "2025-03-04", store))
+    assert first == again
+    days = attribution.daily_tag_results(a.where("log_day in ('2025-03-04', '2025-03-05')"),
+                                         lg.where("log_day in ('2025-03-04', '2025-03-05')"))
+    assert snapshot(attribution.merge_profiles(days)) == first
