@@ -190,3 +190,31 @@ def test_profile_upsert_is_idempotent(spark, tables_dir, tmp_dir):
     days = attribution.daily_tag_results(a.where("log_day in ('2025-03-04', '2025-03-05')"),
                                          lg.where("log_day in ('2025-03-04', '2025-03-05')"))
     assert snapshot(attribution.merge_profiles(days)) == first
+
+
+def test_table_conversions_round_trip(spark, tables_dir, tmp_dir):
+    from logweave.plans import learning, stations
+    from logweave.sources.tables import load_table
+
+    def count(path):
+        return spark.read.parquet(path).count()
+
+    lg = load_table(spark, tables_dir, "login_log")
+    attribution.convert_login_log(lg, tmp_dir + "/logins", tmp_dir + "/logins_bad")
+    assert count(tmp_dir + "/logins") + count(tmp_dir + "/logins_bad") == lg.count()
+    ev = load_table(spark, tables_dir, "station_events")
+    stations.convert_station_events(ev, tmp_dir + "/events", tmp_dir + "/events_bad")
+    assert count(tmp_dir + "/events") + count(tmp_dir + "/events_bad") == ev.count()
+    pts = load_table(spark, tables_dir, "points")
+    learning.write_points(pts, tmp_dir + "/points", tmp_dir + "/points_bad")
+    assert count(tmp_dir + "/points") + count(tmp_dir + "/points_bad") == pts.count()
+    url = load_table(spark, tables_dir, "url_log")
+    sites.convert_url_log(url, tmp_dir + "/url", tmp_dir + "/url_bad")
+    assert count(tmp_dir + "/url") + count(tmp_dir + "/url_bad") == url.count()
+    a = load_table(spark, tables_dir, "action_log")
+    weblog.write_deduped(a, tmp_dir + "/dedup")
+    assert count(tmp_dir + "/dedup") == weblog.action_log_dedupe(spark, tables_dir).count()
+    stations.write_top_locations(ev, load_table(spark, tables_dir, "stations"), tmp_dir + "/top")
+    lines = [r[0] for r in spark.read.text(tmp_dir + "/top").collect()]
+    assert len(lines) == stations.top_dwell_locations(spark, tables_dir).count()
+    assert all(len(x.split(",")) == 6 for x in lines)
