@@ -218,3 +218,15 @@ def test_table_conversions_round_trip(spark, tables_dir, tmp_dir):
     lines = [r[0] for r in spark.read.text(tmp_dir + "/top").collect()]
     assert len(lines) == stations.top_dwell_locations(spark, tables_dir).count()
     assert all(len(x.split(",")) == 6 for x in lines)
+
+
+def test_sql_task_over_text_files(spark, tmp_dir):
+    for name, body in [("a.txt", "1,x,20,c\n2,y,30,c\n"), ("b.txt", "3,z,40,d\n")]:
+        with open(os.path.join(tmp_dir, name), "w") as fh:
+            fh.write(body)
+    task = json.dumps({"files": ["a.txt"], "fields": "sno,name,age,city", "table_name": "t",
+                       "query_sql": "select city, count(1) as n from t group by city", "dump_redis_key": "k"})
+    reader = sqltasks.text_files_reader([os.path.join(tmp_dir, "a.txt"), os.path.join(tmp_dir, "b.txt")])
+    out = sqltasks.run_task(spark, reader, task, lambda: FileListStore(tmp_dir + "/lists"))
+    assert [r["line"] for r in out.collect()] == ["c,2"]
+    assert FileListStore(tmp_dir + "/lists").read("k") == ["c,2"]
