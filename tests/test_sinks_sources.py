@@ -230,3 +230,14 @@ def test_sql_task_over_text_files(spark, tmp_dir):
     out = sqltasks.run_task(spark, reader, task, lambda: FileListStore(tmp_dir + "/lists"))
     assert [r["line"] for r in out.collect()] == ["c,2"]
     assert FileListStore(tmp_dir + "/lists").read("k") == ["c,2"]
+
+
+def test_command_line_jobs(spark, tables_dir, tmp_dir):
+    from logweave.cli import main
+
+    assert main(["top-urls-per-host", tables_dir, tmp_dir + "/urls"], spark=spark) == 0
+    assert any(d.startswith("host=") for d in os.listdir(tmp_dir + "/urls"))
+    assert main(["rule-export", tables_dir, tmp_dir + "/exp", "t", "[]", '["17"]'], spark=spark) == 0
+    from logweave.sources.tables import load_table
+
+    assert spark.read.text(tmp_dir + "/exp/t").count() == load_table(spark, tables_dir, "action_log").count()
