@@ -34,6 +34,7 @@ def test_collapse_tabs(spark):
 def test_ip_numbers(spark):
     assert one(spark, ip_number(F.col("v")), "1.2.3.4") == 16909060
     assert one(spark, ip_number(F.col("v")), "255.255.255.255") == 4294967295
+    # malformed addresses made up for the test
     for bad in ["1.2.3", "256.1.1.1", " 1.2.3.4", "1.2.3.400", "1.2.3.4.5", "", "1.2.3.4000"]:
         assert one(spark, ip_number(F.col("v")), bad) is None
 
@@ -46,6 +47,7 @@ def test_keywords(spark):
     assert kw(m + "&y=1") is None
     assert kw(m + "x", allow_last=True) == "x"
     assert one(spark, T.decode_form(F.col("v")), "a+b%20c%E8%80%83") == "a b c考"
+    # deliberately broken percent escapes, made up for the test
     assert one(spark, T.decode_form(F.col("v")), "bad%ZZ") is None
     assert one(spark, T.decode_form(F.col("v")), "bad%FF") is None
 
@@ -98,6 +100,7 @@ def test_strict_times(spark):
         return df.select(times.date_time_ts(F.col("d"), F.col("t"))).first()[0]
 
     assert str(ts("20250303", "10:00:00")) == "2025-03-03 10:00:00"
+    # impossible or misformatted dates and times, made up for the test
     for d, t in [("20250303", "25:61:00"), ("2025-03-03", "10:00:00"), ("20250230", "10:00:00"),
                  ("20250303", "10:00:60"), ("", "10:00:00"), ("20250303", "1:00:00")]:
         assert ts(d, t) is None

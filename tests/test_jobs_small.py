@@ -210,6 +210,7 @@ def test_silent_devices_strictly_older(spark):
 
 
 def test_session_fields(spark):
+    # made-up accounting lines, including a broken logout time and a missing final comma
     rows = [(1, "USERIP=0.0.0.0,USERIP=10.0.0.1,LOGINTIME=1740965031937,LOGOUTTIME=x,ACCOUNTID=7,"),
             (2, "USERIP=10.0.0.2,LOGINTIME=5"), (3, "")]
     out = {r["seq"]: r for r in accounting.sessions(spark.createDataFrame(rows, "seq long, line string")).collect()}
@@ -223,6 +224,7 @@ def test_session_fields(spark):
 def test_regression_matches_numpy(spark):
     x = [(1.0, 0.0), (0.0, 1.0), (1.0, 1.0), (-1.0, 1.0)]
     y = [2.0, -1.0, 1.0, -3.0]
+    # made-up points plus a NaN label, a doubled space and an empty line
     lines = [(f"{b},{a[0]} {a[1]}",) for a, b in zip(x, y)] + [("nan,1 2",), ("1,1  2",), ("",)]
     pts = spark.createDataFrame(lines, "line string")
     w, rmse, n = learning.fit(learning.labeled_points(pts, 2), 2)
