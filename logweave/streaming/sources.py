@@ -43,3 +43,13 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def kafka_lines(spark: SparkSession, brokers: str, topics: list[str],
+                starting_offsets: str = "earliest") -> DataFrame:
+    """Raw log lines from Kafka topics: ``line`` (the message value) and
+    ``seq``, a per-topic-partition arrival position (partition in the high
+    bits, offset in the low 40 bits), so the line jobs can run on a stream."""
+    m = kafka_messages(spark, brokers, topics, starting_offsets)
+    seq = F.shiftleft(F.col("kafka_partition").cast("long"), 40) + F.col("msg_offset")
+    return m.select(seq.alias("seq"), F.col("value").alias("line"), "topic", "ingest_ts")
