@@ -52,9 +52,9 @@ def named_table(lines: DataFrame, fields: str, sep: str = ",") -> DataFrame:
     return s.select(*[field("f", i).alias(n) for i, n in enumerate(names)])
 
 
-def roster_rows(roster: DataFrame, files=None) -> DataFrame:
-    """Roster lines, restricted to the given file names (all when None)."""
-    return roster if files is None else roster.where(F.col("file_name").isin(list(files)))
+def rows_of_files(lines: DataFrame, files=None) -> DataFrame:
+    """Task input lines restricted to the given file names (all when None)."""
+    return lines if files is None else lines.where(F.col("file_name").isin(list(files)))
 
 
 def isolated_session(spark: SparkSession) -> SparkSession:
@@ -78,7 +78,7 @@ def task_result(spark: SparkSession, read_lines, task: SqlTask) -> DataFrame:
     reach the caller's session.
     """
     session = isolated_session(spark)
-    rows = roster_rows(read_lines(session), task.files)
+    rows = rows_of_files(read_lines(session), task.files)
     table = named_table(rows, task.fields)
     return run_sql(session, table, task.table_name, task.query_sql)
 
