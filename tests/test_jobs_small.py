@@ -295,3 +295,25 @@ def test_attribution_random_days_and_addresses(spark, seed):
             exp_first[seq] = (u, s)
     assert got == exp
     assert got_first == exp_first
+
+
+def test_range_lookup_without_broadcast_matches(spark, tables_dir):
+    """Forcing the shuffle path (no broadcast) gives the same rows."""
+    from logweave.operators.joins import range_lookup
+    from logweave.plans import layouts
+    from logweave.sources.tables import load_table
+
+    acc = layouts.accesses(load_table(spark, tables_dir, "access_log"))
+    ranges = layouts.ip_ranges(load_table(spark, tables_dir, "ip_ranges"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = range_lookup(acc, "ip_number", ranges, how="left", broadcast_max_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        rows_shuffled = sorted(map(tuple, shuffled.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan and "NestedLoop" not in plan
+    broadcast = range_lookup(acc, "ip_number", ranges, how="left")
+    assert rows_shuffled == sorted(map(tuple, broadcast.collect()), key=repr)
