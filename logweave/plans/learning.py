@@ -113,8 +113,10 @@ def run_regression_report(points: DataFrame, model_path: str, show: int = 50, di
     print(f"training rmse = {rmse}")
     REG.save_model(model, model_path)
     again = REG.load_model(model_path)
-    if list(again.coefficients) != list(model.coefficients):
-        raise RuntimeError("reloaded model differs from the saved one")
+    check = (again.transform(scored.select("features", "label", F.col("prediction").alias("first")))
+                  .agg(F.max(F.abs(F.col("prediction") - F.col("first")))).first()[0])
+    if list(again.coefficients) != list(model.coefficients) or (check or 0.0) != 0.0:
+        raise RuntimeError("reloaded model does not score like the saved one")
     pts.unpersist()
     return model, rmse
 
