@@ -100,10 +100,9 @@ def stays(events: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     e = e.withColumn("_kind", F.when(F.col("is_enter"), F.lit(0)).otherwise(F.lit(1)))
     key = F.struct(F.col("event_s").alias("t"), F.col("_kind").alias("k"), F.col("seq").alias("s"),
                    F.col("event_ts").alias("ts"))
-    grp = F.concat_ws("\u0001", "mobile", "station")
-    e = e.withColumn("_grp", grp).withColumn("_key", key)
-    prev = prefix_aggregate(e, ["_grp"], "event_s", F.col("_key"), "max", "_prev", bucket_seconds,
-                            tiebreak=["_kind", "seq"], include_current=False)
+    e = e.withColumn("_key", key)
+    prev = prefix_aggregate(e, ["mobile", "station"], "event_s", F.col("_key"), "max", "_prev",
+                            bucket_seconds, tiebreak=["_kind", "seq"], include_current=False)
     st = prev.where((F.col("_kind") == 1) & (F.col("_prev.k") == 0))
     return st.select("mobile", "station", F.col("_prev.ts").alias("enter_ts"),
                      F.col("event_ts").alias("leave_ts"),
