@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     q = sub.add_parser("sql-task", help="run a SQL task over text files and push its lines")
     q.add_argument("files_list", help="text file listing the input paths, one per line")
     q.add_argument("task_json")
-    q.add_argument("list_root", help="shared folder of the list store")
+    q.add_argument("list_root", nargs="?", default=None, help="shared folder of the list store")
+    q.add_argument("--redis", default=None, help="host:port of a Redis server to push to instead")
 
     args = p.parse_args(argv)
     spark = spark or _session()
@@ -78,12 +79,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                            args.quarantine_path)
     elif args.job == "sql-task":
         from logweave.plans.sqltasks import run_task, text_files_reader
-        from logweave.sources.lists import FileListStore
+        from logweave.sources.lists import FileListStore, RedisListStore
 
         with open(args.files_list, encoding="utf-8") as fh:
             paths = [x.strip() for x in fh if x.strip()]
-        root = args.list_root
-        run_task(spark, text_files_reader(paths), args.task_json, lambda: FileListStore(root))
+        if args.redis:
+            host, _, port = args.redis.partition(":")
+            port = int(port or 6379)
+            factory = lambda: RedisListStore(host, port)
+        elif args.list_root:
+            root = args.list_root
+            factory = lambda: FileListStore(root)
+        else:
+            p.error("sql-task needs a list folder or --redis")
+        run_task(spark, text_files_reader(paths), args.task_json, factory)
     return 0
 
 

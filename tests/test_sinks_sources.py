@@ -241,3 +241,26 @@ def test_command_line_jobs(spark, tables_dir, tmp_dir):
     from logweave.sources.tables import load_table
 
     assert spark.read.text(tmp_dir + "/exp/t").count() == load_table(spark, tables_dir, "action_log").count()
+
+
+def test_redis_store_needs_its_client_module():
+    import importlib.util
+
+    from logweave.sources.lists import RedisListStore
+
+    if importlib.util.find_spec("redis") is None:
+        with pytest.raises(RuntimeError):
+            RedisListStore("localhost", 6379)
+
+
+def test_sql_task_command(spark, tmp_dir):
+    from logweave.cli import main
+
+    with open(os.path.join(tmp_dir, "r.txt"), "w") as fh:
+        fh.write("1,a\n2,a\n")
+    with open(os.path.join(tmp_dir, "files.txt"), "w") as fh:
+        fh.write(os.path.join(tmp_dir, "r.txt") + "\n")
+    task = json.dumps({"files": None, "fields": "id,name", "table_name": "t",
+                       "query_sql": "select name, count(1) from t group by name", "dump_redis_key": "k"})
+    assert main(["sql-task", os.path.join(tmp_dir, "files.txt"), task, tmp_dir + "/lists"], spark=spark) == 0
+    assert FileListStore(tmp_dir + "/lists").read("k") == ["a,2"]
