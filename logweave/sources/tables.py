@@ -48,32 +48,44 @@ def day_paths(template: str, start_day: str, end_day: str) -> list[str]:
     return [fmt.format(day=d) for d in day_list(start_day, end_day)]
 
 
+def _day_from_path_pattern(template: str) -> str:
+    """Regex that captures the day in a file path laid out by ``template``."""
+    import re
+
+    suffix = template.split("{day}", 1)[1]
+    parts = []
+    for ch in suffix:
+        if ch == "*":
+            parts.append("[^/]*")
+        elif ch == "?":
+            parts.append("[^/]")
+        else:
+            parts.append(re.escape(ch))
+    # e.g. "{day}/*" -> "<day>/[^/]*$", "{day}.txt" -> "<day>\.txt$"
+    return r"([0-9]{4}-[0-9]{2}-[0-9]{2})" + "".join(parts) + "$"
+
+
 def read_day_range(spark: SparkSession, template: str, start_day: str, end_day: str,
                    skip_missing: bool = False) -> DataFrame:
     """Lines of the days in ``[start_day, end_day]`` laid out one folder or file per day.
 
-    The day of each line is kept in ``log_day`` and its file-order position
-    in ``seq`` (see :func:`with_file_order`).  A missing day fails the scan
-    unless ``skip_missing`` is set.
+    All day paths go to a single scan (Spark lists them in parallel); the
+    day of each line is read back from its file path into ``log_day`` and
+    its file-order position kept in ``seq`` (see :func:`with_file_order`).
+    A missing day fails the scan unless ``skip_missing`` is set.
     """
     days = day_list(start_day, end_day)
     fmt = template if "{day}" in template else template + "{day}/*"
-    frames = []
-    jvm_fs = None
-    for d in days:
-        path = fmt.format(day=d)
-        if skip_missing:
-            if jvm_fs is None:
-                jvm_fs = _glob_exists(spark)
-            if not jvm_fs(path):
-                continue
-        frames.append(with_file_order(spark.read.text(path).withColumn("log_day", F.lit(d))))
-    if not frames:
+    paths = [fmt.format(day=d) for d in days]
+    if skip_missing:
+        exists = _glob_exists(spark)
+        paths = [p for p in paths if exists(p)]
+    if not paths:
         raise FileNotFoundError(f"no input for days {start_day}..{end_day}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumnRenamed("value", "line")
+    lines = spark.read.text(paths)
+    day = F.regexp_extract(F.col("_metadata.file_path"), _day_from_path_pattern(fmt), 1)
+    lines = lines.withColumn("log_day", day)
+    return with_file_order(lines).withColumnRenamed("value", "line")
 
 
 def with_file_order(df: DataFrame, name: str = "seq", day_col: str | None = "log_day") -> DataFrame:

@@ -264,3 +264,13 @@ def test_sql_task_command(spark, tmp_dir):
                        "query_sql": "select name, count(1) from t group by name", "dump_redis_key": "k"})
     assert main(["sql-task", os.path.join(tmp_dir, "files.txt"), task, tmp_dir + "/lists"], spark=spark) == 0
     assert FileListStore(tmp_dir + "/lists").read("k") == ["a,2"]
+
+
+def test_read_day_range_file_per_day(spark, tmp_dir):
+    for d in ["2016-02-28", "2016-02-29", "2016-03-01"]:
+        with open(f"{tmp_dir}/log-{d}.txt", "w") as fh:
+            fh.write(f"a {d}\nb {d}\n")
+    df = read_day_range(spark, tmp_dir + "/log-{day}.txt", "2016-02-28", "2016-03-01")
+    got = sorted((r["log_day"], r["line"]) for r in df.collect())
+    assert [g[0] for g in got] == ["2016-02-28"] * 2 + ["2016-02-29"] * 2 + ["2016-03-01"] * 2
+    assert all(line.endswith(day) for day, line in got)
