@@ -19,6 +19,7 @@ Package layout:
   entry point taking ``(spark, tables_dir)``.
 - ``streaming``: Structured Streaming versions of the counting and tagging
   jobs.
+- ``cli``: command-line entry for the scheduled jobs (``python -m logweave``).
 """
 
 __version__ = "0.1.0"

@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("logweave").getOrCreate()
+    from logweave.config import apply_recommended
+
+    spark = SparkSession.builder.appName("logweave").getOrCreate()
+    apply_recommended(spark)
+    return spark
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
