@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from logweave.functions import rules as R
 from logweave.operators import aggregates
 from logweave.operators.joins import attribute_first, attribute_latest
+from logweave.operators.ordered import prefix_aggregate
 from logweave.plans import layouts as L
 from logweave.sources import sinks
 from logweave.sources.tables import filter_day_range, load_table
@@ -291,6 +292,25 @@ def shared_login_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_addresses(load_table(spark, tables_dir, "login_log"))
 
 
+def longest_login_gaps(login_log: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Per student: logins and the longest time between two consecutive logins.
+
+    Valid logins of a student (uid as written) are ordered by time, then
+    seq; the previous login of each one comes from a bucketed running max,
+    so a very active account is not gathered into one task.  Students with
+    a single login have ``longest_gap_seconds`` NULL.
+    """
+    lg = L.logins(login_log).select("uid", "login_s", "seq")
+    prev = prefix_aggregate(lg, ["uid"], "login_s", F.col("login_s"), "max", "_prev", bucket_seconds,
+                            tiebreak=["seq"], include_current=False)
+    return prev.groupBy("uid").agg(F.count(F.lit(1)).alias("logins"),
+                                   F.max(F.col("login_s") - F.col("_prev")).alias("longest_gap_seconds"))
+
+
+def login_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return longest_login_gaps(load_table(spark, tables_dir, "login_log"))
+
+
 def typed_logins(login_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid logins ``seq, log_day, ip, uid, login_ts``, quarantined rows with reason)."""
     checked = L.login_records_checked(login_log).withColumn("log_day", F.to_date("log_day"))
@@ -409,3 +429,11 @@ select uid as stuNum, list_sort(list_distinct(flatten(list(tags)))) as tags,
        min(cast(log_day as date)) as first_day, max(cast(log_day as date)) as last_day
 from m group by uid
 """
+
+LOGIN_GAPS_SQL = f"""
+with l as (select uid, login_ts, lag(login_ts) over (partition by uid order by login_ts, seq) as prev
+           from ({L.LOGINS_SQL}))
+select uid, count(*) as logins,
+       max((epoch_us(login_ts) - epoch_us(prev)) // 1000000) as longest_gap_seconds
+from l group by uid
+"""

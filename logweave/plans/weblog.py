@@ -139,6 +139,23 @@ def approx_distinct_clients_per_host(spark: SparkSession, tables_dir: str) -> Da
     return approx_clients_per_host(load_table(spark, tables_dir, "action_log"))
 
 
+def daily_clients_per_host(action_log: DataFrame) -> DataFrame:
+    """Exact distinct client addresses and visits per host and visit date.
+
+    Rows need 65+ fields, a non-empty host and a valid field 17 + 49 time;
+    empty client addresses are not counted as clients.
+    """
+    v = L.action_visits(action_log, ()).where(F.col("host") != "")
+    v = v.select("host", F.to_date("visit_ts").alias("visit_date"),
+                 F.when(F.col("client_ip") != "", F.col("client_ip")).alias("client"))
+    return v.groupBy("host", "visit_date").agg(F.countDistinct("client").alias("clients"),
+                                               F.count(F.lit(1)).alias("visits"))
+
+
+def host_daily_unique_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_clients_per_host(load_table(spark, tables_dir, "action_log"))
+
+
 # ------------------------------------------------------------------ grep
 
 DEFAULT_GREP_LABELS = [("seekr.example/s?wd=", "search"), ("/cart", "cart")]
@@ -370,3 +387,9 @@ s as (select *, sum(case when prev is null or visit_ts - prev > interval 30 minu
 select client_ip, min(visit_ts) as session_start, max(visit_ts) as session_end, count(*) as visits
 from s group by client_ip, sid
 """
+
+HOST_DAILY_UNIQUE_CLIENTS_SQL = f"""
+select host, cast(visit_ts as date) as visit_date,
+       count(distinct case when client_ip <> '' then client_ip end) as clients, count(*) as visits
+from ({L.ACTION_VISITS_SQL}) where host <> '' group by 1, 2
+"""
