@@ -134,6 +134,31 @@ def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
                             load_table(spark, tables_dir, "stations"))
 
 
+def dwell_by_hour_of_day(events: DataFrame) -> DataFrame:
+    """Dwell seconds per station and clock hour (0-23), from paired stays.
+
+    Each stay is cut at hour boundaries and every piece adds its seconds to
+    the hour of day it falls in, so a stay from 07:50 to 08:10 gives 600 s to
+    hour 7 and 600 s to hour 8.  ``stays`` counts the stays touching the
+    hour (a stay spanning days counts once per day it touches that hour).
+    """
+    s = stays(events).select("station", "enter_ts", "leave_ts")
+    first = times.truncate_hour(F.col("enter_ts"))
+    last = times.truncate_hour(F.col("leave_ts"))
+    hours = s.select("station", "enter_ts", "leave_ts",
+                     F.explode(F.sequence(first, last, F.expr("interval 1 hour"))).alias("h"))
+    start = F.greatest(F.col("enter_ts"), F.col("h"))
+    end = F.least(F.col("leave_ts"), F.col("h") + F.expr("interval 1 hour"))
+    piece = times.epoch_seconds(end) - times.epoch_seconds(start)
+    return (hours.select("station", F.hour("h").alias("hour_of_day"), piece.alias("seconds"))
+                 .groupBy("station", "hour_of_day")
+                 .agg(F.sum("seconds").alias("dwell_seconds"), F.count(F.lit(1)).alias("stays")))
+
+
+def station_dwell_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dwell_by_hour_of_day(load_table(spark, tables_dir, "station_events"))
+
+
 def approx_median_dwell(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per station: balanced subscribers and an approximate median dwell in seconds.
 
@@ -274,3 +299,16 @@ select e.mobile, e.station, coalesce(s.stays, 0) as stays, enters - coalesce(s.s
 from e left join s using (mobile, station)
 where enters - coalesce(s.stays, 0) > 0 or leaves - coalesce(s.stays, 0) > 0
 """
+
+STATION_DWELL_BY_HOUR_OF_DAY_SQL = f"""
+with s as ({STATION_STAYS_SQL}),
+h as (select station, enter_ts, leave_ts,
+        unnest(generate_series(date_trunc('hour', enter_ts), date_trunc('hour', leave_ts),
+                               interval 1 hour)) as h
+      from s)
+select station, cast(hour(h) as integer) as hour_of_day,
+       cast(sum((epoch_us(least(leave_ts, h + interval 1 hour)) - epoch_us(greatest(enter_ts, h))) // 1000000)
+            as bigint) as dwell_seconds,
+       count(*) as stays
+from h group by 1, 2
+"""
