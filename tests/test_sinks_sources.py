@@ -274,3 +274,23 @@ def test_read_day_range_file_per_day(spark, tmp_dir):
     got = sorted((r["log_day"], r["line"]) for r in df.collect())
     assert [g[0] for g in got] == ["2016-02-28"] * 2 + ["2016-02-29"] * 2 + ["2016-03-01"] * 2
     assert all(line.endswith(day) for day, line in got)
+
+
+def test_user_tags_command(spark, tmp_dir):
+    import base64
+
+    from logweave.cli import main
+
+    acts, logs = tmp_dir + "/a/", tmp_dir + "/l/"
+    os.makedirs(acts + "2025-03-03")
+    os.makedirs(logs + "2025-03-03")
+    with open(acts + "2025-03-03/a.txt", "w") as fh:
+        fh.write(visit(0, "2025-03-03", "20250303", "09:30:00", "10.1.1.1", url="http://x/cart")[2] + "\n")
+    with open(logs + "2025-03-03/l.txt", "w") as fh:
+        fh.write("10.1.1.1,2025-03-03 09:00:00,s1\n")
+    rules = base64.b64encode(json.dumps({"condition": [{"59": {"002": "/cart", "tags": "shopper"}}]})
+                             .encode()).decode()
+    args = ["user-tags", "t9", "2025-03-03", "2025-03-03", acts, logs, rules, tmp_dir + "/r", "--rule", "latest"]
+    assert main(args, spark=spark) == 0
+    got = [(r["stuNum"], r["tags"]) for r in spark.read.json(tmp_dir + "/r/t9").collect()]
+    assert got == [("s1", ["shopper"])]
