@@ -83,6 +83,33 @@ def course_access_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_counts(load_table(spark, tables_dir, "course_log"))
 
 
+def daily_site_errors(url_log: DataFrame, suffixes=DEFAULT_SUFFIXES) -> DataFrame:
+    """Per allowed site and day: requests and error responses (status 400+).
+
+    Rows are the cleaned site visits of :func:`site_visits`; the day is the
+    first token of the time field read as ``yyyy-MM-dd`` (rows without a
+    valid day are skipped) and the status is field 6 as an integer.
+    """
+    from logweave.functions import times
+    from logweave.functions.fields import field, with_fields
+
+    s = with_fields(url_log, "line", "\t", ("seq",)).where(F.size("f") >= 13)
+    url = field("f", 3)
+    s = s.where(~T.is_noise_url(url)).select(
+        T.bare_host(url).alias("match_host"),
+        F.to_date(times.dashed_ts(F.concat(F.substring_index(field("f", 2), " ", 1), F.lit(" 00:00:00"))))
+        .alias("day"),
+        field("f", 6).try_cast("int").alias("status"))
+    s = s.where(T.ends_with_any(F.col("match_host"), list(suffixes)) & F.col("day").isNotNull())
+    return s.groupBy("match_host", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("status") >= 400, F.lit(1))).alias("errors"))
+
+
+def site_daily_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_site_errors(load_table(spark, tables_dir, "url_log"))
+
+
 def url_log_checked(url_log: DataFrame) -> DataFrame:
     """URL-log rows typed: ``seq, request_id, kind, create_time, url, account,
     method, status, bytes, referrer, ip, agent`` plus ``reason`` (NULL when valid).
@@ -192,3 +219,15 @@ with r as (select regexp_extract(url, 'downloadFile_student\\.jsp\\?fid=([0-9]+)
 select fid, day, count(*) as downloads, count(distinct sno) as students
 from r where fid <> '' and day is not null group by 1, 2
 """
+SITE_DAILY_ERRORS_SQL = """
+with r as (select f[3] as raw_time, f[4] as url, try_cast(f[7] as integer) as status
+           from (select string_split(line, chr(9)) as f from url_log) where len(f) >= 13),
+c as (select split_part(url, '/', 1) as match_host, split_part(raw_time, ' ', 1) as d, status from r
+      where url <> '' and not contains(url, '.js') and not contains(url, '.css')
+        and not regexp_full_match(url, '[0-9]+') and not starts_with(url, '/') and contains(url, '/')
+        and (ends_with(split_part(url, '/', 1), 'example.com') or ends_with(split_part(url, '/', 1), 'campus.example')))
+select match_host, cast(try_strptime(d, '%Y-%m-%d') as date) as day, count(*) as requests,
+       count(*) filter (where status >= 400) as errors
+from c where regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') and try_strptime(d, '%Y-%m-%d') is not null
+group by 1, 2
+"""
