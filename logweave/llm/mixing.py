@@ -99,6 +99,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     stop = last_key.select(own, F.coalesce("last_key", -F.log(1 - F.col(bin_) / KEY_BINS)).alias(cut),
                            F.col("last_key").isNotNull().alias("closed"))
     plan = plan.join(stop.withColumnRenamed(own, "r"), F.col(own).eqNullSafe(F.col("r")), "left").drop("r", "rest")
+    plan = written(plan, "mix-stops")  # its size is then known when Spark plans the join
     extra = F.when(F.col("closed"), F.col(key) <= F.col(cut)).otherwise(F.col(key) < F.col(cut))
     return (sized.join(plan, F.col(source_col).eqNullSafe(F.col(own)))
             .withColumn("copies", F.col(epochs) + F.coalesce(extra, F.lit(False)).cast("int"))
