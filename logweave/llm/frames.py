@@ -15,18 +15,25 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared work folder that the application removes when it ends."""
+    path = work_dir(spark, purpose)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return path
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet to the shared work folder and read back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     The folder lasts until the application ends, which removes it.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, purpose)
+    path = work_folder(df.sparkSession, purpose) + "/table"
     df.write.option("compression", "zstd").parquet(path)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:
