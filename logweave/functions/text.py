@@ -21,7 +21,7 @@ def words(value: Column) -> Column:
     ones do not.  No case folding or normalization; tabs and other white
     space stay inside words.
     """
-    trimmed = F.regexp_replace(value, " +$", "")
+    trimmed = F.rtrim(value)
     return F.when(trimmed != "", F.split(trimmed, " ", -1))
 
 
@@ -47,11 +47,11 @@ def decode_form(text: Column) -> Column:
     """Decode URL form text ('+' is a space, %XX are UTF-8 bytes).
 
     NULL when a percent sequence is malformed or the bytes are not valid
-    UTF-8 (the JVM decoder would substitute U+FFFD for those).
+    UTF-8 (the JVM decoder substitutes U+FFFD for those; one that the text itself holds is kept).
     """
     decoded = F.try_url_decode(text)
-    bad_bytes = decoded.contains("�") & ~text.contains("�")
-    return F.when(~bad_bytes, decoded)
+    written = F.regexp_count(text, F.lit("�|(?i:%EF%BF%BD)"))
+    return F.when(F.regexp_count(decoded, F.lit("�")) <= written, decoded)
 
 
 def url_host(url: Column) -> Column:
@@ -81,8 +81,8 @@ def last_value(line: Column, key: str) -> Column:
     The value is the text between ``key=`` and the next ','; an occurrence
     with no ',' after it does not count.  NULL when the key never counts.
     """
-    matches = F.regexp_extract_all(line, F.lit(java_literal(key) + "=([^,]*),"), F.lit(1))
-    return F.try_element_at(matches, F.lit(-1))
+    last = "(?s)^.*" + java_literal(key) + "=([^,]*),"
+    return F.when(line.rlike(last), F.regexp_extract(line, last, 1))
 
 
 def contains_any(col: Column, texts: list[str]) -> Column:
@@ -106,7 +106,7 @@ def is_noise_url(url: Column) -> Column:
     """URLs a site-visit feed drops: empty, assets (.js/.css, hence also
     .jsp/.json), all digits, starting with '/', or without any '/'."""
     return ((url == "") | url.contains(".js") | url.contains(".css")
-            | url.rlike("^[0-9]+$") | url.startswith("/") | ~url.contains("/"))
+            | url.rlike(r"^[0-9]+\z") | url.startswith("/") | ~url.contains("/"))
 
 
 def ends_with_any(col: Column, suffixes: list[str]) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 _HMS = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # yyyyMMdd, HH:mm:ss, yyyyMMddHHmmss and yyyy-MM-dd HH:mm:ss
-DATE8 = r"^[0-9]{8}$"
-TIME_HMS = "^" + _HMS + "$"
-PACKED14 = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
-DATETIME_DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} " + _HMS + "$"
+DATE8 = r"^[0-9]{8}\z"
+TIME_HMS = "^" + _HMS + r"\z"
+PACKED14 = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+DATETIME_DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} " + _HMS + r"\z"
 
 
 def _num(s: Column, pos: int, length: int) -> Column:

@@ -11,32 +11,6 @@ def count_by(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct values of ``cols``."""
-    return df.select(*cols).distinct()
-
-
-def totals(df: DataFrame, col: str) -> DataFrame:
-    """Global row count and sum of ``col``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(col).alias("total"))
-
-
-def collect_tags(df: DataFrame, key: str, tags: str, out: str = "tags") -> DataFrame:
-    """Distinct union of tag arrays per key, sorted ascending.
-
-    Tags are exploded and de-duplicated per ``(key, tag)`` first, so each
-    key's final list holds only distinct tags; the list is bounded by the
-    number of tags the rules can produce.
-    """
-    pairs = df.select(F.col(key), F.explode(F.col(tags)).alias("_tag")).distinct()
-    return pairs.groupBy(key).agg(F.array_sort(F.collect_list("_tag")).alias(out))
-
-
-def signed_sum(df: DataFrame, keys: list[str], value: Column, negative: Column, name: str) -> DataFrame:
-    """Sum of ``value`` per key, negated on rows where ``negative`` holds."""
-    return df.groupBy(*keys).agg(F.sum(F.when(negative, -value).otherwise(value)).alias(name))
-
-
 def silent_keys(df: DataFrame, key: str, ts: str, as_of, timeout_seconds: float) -> DataFrame:
     """Keys whose latest ``ts`` is strictly more than the timeout before ``as_of``."""
     last = df.groupBy(key).agg(F.max(ts).alias("last_seen"))
@@ -45,11 +19,10 @@ def silent_keys(df: DataFrame, key: str, ts: str, as_of, timeout_seconds: float)
     return last.where(F.col("last_seen") < limit)
 
 
-def approx_distinct(df: DataFrame, keys: list[str], col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per key.
+def approx_distinct(df: DataFrame, keys: list[str], col: str, name: str, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``col`` values per key.
 
-    ``rsd`` is the relative standard deviation; the sketch is a few
-    kilobytes per key whatever the cardinality, and merges before the
-    shuffle.
+    The sketch has 2^``log_size`` places (14: about 0.7% standard error, and
+    nearly exact for small groups) and merges before the shuffle.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, log_size)).cast("double").alias(name))

@@ -9,31 +9,26 @@ from pyspark.sql import functions as F
 from logweave.operators.ordered import prefix_aggregate
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+HIGHEST_KEY = (1 << 32) - 1
 
-    The check runs a bounded job (it stops after ``max_rows + 1`` rows).
-    Larger inputs stay as they are and join by shuffle, where adaptive
-    execution still splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def _bin(key: Column, bin_bits: int) -> Column:
+    """Bin of a key; keys outside 0..2^32-1 share the first or last bin."""
+    return F.shiftright(F.greatest(F.least(key, F.lit(HIGHEST_KEY)), F.lit(0)), bin_bits)
 
 
 def range_bins(ranges: DataFrame, lo: str, hi: str, bin_bits: int) -> DataFrame:
     """One row per range and ``2^bin_bits``-wide bin it touches (column ``_bin``).
 
-    Ranges with ``lo > hi`` match nothing and are dropped.  Disjoint ranges
-    over 32-bit keys expand to at most ``ranges + 2^(32 - bin_bits)`` rows.
+    Ranges with ``lo > hi`` match nothing and are dropped.  Bounds are
+    clamped to 32 bits for the bins only, so disjoint ranges expand to at most ``ranges + 2^(32 - bin_bits)`` rows.
     """
     r = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    return r.withColumn("_bin", F.explode(F.sequence(F.shiftright(F.col(lo), bin_bits),
-                                                     F.shiftright(F.col(hi), bin_bits))))
+    return r.withColumn("_bin", F.explode(F.sequence(_bin(F.col(lo), bin_bits), _bin(F.col(hi), bin_bits))))
 
 
 def range_lookup(df: DataFrame, key: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
-                 how: str = "inner", bin_bits: int = 16,
-                 broadcast_max_rows: int | None = 2_000_000) -> DataFrame:
+                 how: str = "inner", bin_bits: int = 16) -> DataFrame:
     """Join each row to every range with ``lo <= key <= hi`` (both inclusive).
 
     Ranges are expanded into fixed-width bins of the key so the join is an
@@ -45,9 +40,7 @@ def range_lookup(df: DataFrame, key: str, ranges: DataFrame, lo: str = "lo", hi:
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     binned = range_bins(ranges, lo, hi, bin_bits)
-    if broadcast_max_rows is not None:
-        binned = broadcast_if_small(binned, broadcast_max_rows)
-    probe = df.withColumn("_probe_bin", F.shiftright(F.col(key), bin_bits))
+    probe = df.withColumn("_probe_bin", _bin(F.col(key), bin_bits))
     cond = ((probe["_probe_bin"] == binned["_bin"])
             & (probe[key] >= binned[lo]) & (probe[key] <= binned[hi]))
     return probe.join(binned, cond, how).drop("_probe_bin", "_bin")
@@ -68,8 +61,7 @@ def overlapping_pairs(ranges: DataFrame, order_cols: list[str], lo: str = "lo",
     cols = list(ranges.columns)
     a = binned.select(*[F.col(c).alias(c + "_a") for c in cols], F.col("_bin"))
     b = binned.select(*[F.col(c).alias(c + "_b") for c in cols], F.col("_bin"))
-    first_common = F.greatest(F.shiftright(F.col(lo + "_a"), bin_bits),
-                              F.shiftright(F.col(lo + "_b"), bin_bits))
+    first_common = F.greatest(_bin(F.col(lo + "_a"), bin_bits), _bin(F.col(lo + "_b"), bin_bits))
     order_a = F.struct(*[F.col(c + "_a") for c in order_cols])
     order_b = F.struct(*[F.col(c + "_b") for c in order_cols])
     joined = a.join(b, "_bin").where(
@@ -181,11 +173,9 @@ def attribute_first(visits: DataFrame, logins: DataFrame, visit_key: str, login_
                       *[F.col("_best." + c).alias(c) for c in login_value])
 
 
-def join_locations(dwell: DataFrame, stations: DataFrame, key: str = "station",
-                   broadcast_max_rows: int = 1_000_000) -> DataFrame:
+def join_locations(dwell: DataFrame, stations: DataFrame, key: str = "station") -> DataFrame:
     """Inner equi-join of per-station results with station locations.
 
-    Unknown stations vanish and a station listed k times yields k rows.  The
-    location table is broadcast only when a bounded count shows it is small.
+    Unknown stations vanish and a station listed k times yields k rows.
     """
-    return dwell.join(broadcast_if_small(stations, broadcast_max_rows), key)
+    return dwell.join(stations, key)

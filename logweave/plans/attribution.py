@@ -18,13 +18,12 @@ address (a NAT gateway) never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import rules as R
 from logweave.operators import aggregates
 from logweave.operators.joins import attribute_first, attribute_latest
-from logweave.operators.ordered import prefix_aggregate
 from logweave.plans import layouts as L
 from logweave.sources import sinks
 from logweave.sources.tables import filter_day_range, load_table
@@ -119,33 +118,15 @@ def user_tags(action_log: DataFrame, login_log: DataFrame, rules=R.DEFAULT_TAG_R
     return out.withColumnRenamed("uid", "stuNum")
 
 
-def _all_days(df: DataFrame) -> tuple[str, str]:
-    row = df.agg(F.min("log_day"), F.max("log_day")).first()
-    return row[0], row[1]
-
-
-def interest_tags_for_range(action_log: DataFrame, login_log: DataFrame, start_day: str, end_day: str,
-                            rules=R.DEFAULT_TAG_RULES, rule: str = "first",
-                            require_all_days: bool = False) -> DataFrame:
-    """Tags per student over collection days ``[start_day, end_day]`` (both tables)."""
-    a = filter_day_range(action_log, start_day, end_day, require_all=require_all_days)
-    lg = filter_day_range(login_log, start_day, end_day, require_all=require_all_days)
-    return user_tags(a, lg, rules, rule)
-
-
 def user_interest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Interest tags per student over every collection day, first-login rule."""
-    a = load_table(spark, tables_dir, "action_log")
-    start, end = _all_days(a)
-    return interest_tags_for_range(a, load_table(spark, tables_dir, "login_log"), start, end)
+    """Interest tags per student over every collection day of both logs, first-login rule."""
+    return user_tags(load_table(spark, tables_dir, "action_log"), load_table(spark, tables_dir, "login_log"))
 
 
 def user_interest_tags_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Interest tags per student over every collection day, latest-login rule."""
-    a = load_table(spark, tables_dir, "action_log")
-    start, end = _all_days(a)
-    return interest_tags_for_range(a, load_table(spark, tables_dir, "login_log"), start, end,
-                                   rule="latest")
+    """Interest tags per student over every collection day of both logs, latest-login rule."""
+    return user_tags(load_table(spark, tables_dir, "action_log"), load_table(spark, tables_dir, "login_log"),
+                     rule="latest")
 
 
 def run_user_tags_task(spark: SparkSession, task_id: str, start_day: str, end_day: str,
@@ -211,10 +192,10 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_users_by_date(action_log: DataFrame, login_log: DataFrame,
-                                rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct students per visit date (HyperLogLog++)."""
+                                log_size: int = 14) -> DataFrame:
+    """Estimated distinct students per visit date (HyperLogLog)."""
     return aggregates.approx_distinct(_dated_hits(action_log, login_log), ["visit_date"], "uid",
-                                      "users", rsd)
+                                      "users", log_size)
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,15 +248,16 @@ def upsert_day(spark: SparkSession, action_log: DataFrame, login_log: DataFrame,
     """Compute one day's tags, store them under ``<store>/days`` (replacing
     that day only) and return the merged profile over all stored days.
 
-    Rerunning a day rewrites the same partition, so the profile does not
-    change.
+    Rerunning a day replaces its rows, also when the corrected day has no
+    tags any more.
     """
     a = filter_day_range(action_log, day, day)
     lg = filter_day_range(login_log, day, day)
     result = user_tags(a, lg, rules, "first").withColumn("log_day", F.lit(day))
-    sinks.write_partitioned(result, store.rstrip("/") + "/days", "log_day")
-    stored = spark.read.parquet(store.rstrip("/") + "/days")
-    return merge_profiles(stored.withColumn("log_day", F.col("log_day").cast("string")))
+    sinks.replace_partitions(result, store.rstrip("/") + "/days", "log_day", [day])
+    stored = spark.read.schema("stuNum string, tags array<string>, log_day string").parquet(
+        store.rstrip("/") + "/days")
+    return merge_profiles(stored)
 
 
 # ---------------------------------------------------------------- logins
@@ -292,19 +274,16 @@ def shared_login_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_addresses(load_table(spark, tables_dir, "login_log"))
 
 
-def longest_login_gaps(login_log: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+def longest_login_gaps(login_log: DataFrame) -> DataFrame:
     """Per student: logins and the longest time between two consecutive logins.
 
     Valid logins of a student (uid as written) are ordered by time, then
-    seq; the previous login of each one comes from a bucketed running max,
-    so a very active account is not gathered into one task.  Students with
-    a single login have ``longest_gap_seconds`` NULL.
+    seq.  Students with a single login have ``longest_gap_seconds`` NULL.
     """
     lg = L.logins(login_log).select("uid", "login_s", "seq")
-    prev = prefix_aggregate(lg, ["uid"], "login_s", F.col("login_s"), "max", "_prev", bucket_seconds,
-                            tiebreak=["seq"], include_current=False)
-    return prev.groupBy("uid").agg(F.count(F.lit(1)).alias("logins"),
-                                   F.max(F.col("login_s") - F.col("_prev")).alias("longest_gap_seconds"))
+    before = F.lag("login_s").over(Window.partitionBy("uid").orderBy("login_s", "seq"))
+    return lg.withColumn("_prev", before).groupBy("uid").agg(
+        F.count(F.lit(1)).alias("logins"), F.max(F.col("login_s") - F.col("_prev")).alias("longest_gap_seconds"))
 
 
 def login_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,12 +303,12 @@ def login_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def convert_login_log(login_log: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid logins partitioned by ``log_day`` and invalid lines with a reason."""
-    checked = L.login_records_checked(login_log)
-    sinks.write_partitioned(checked.where(F.col("reason").isNull()).drop("reason"), table_path,
-                            "log_day")
-    bad = login_log.join(checked.where(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
-    sinks.write_partitioned(bad.select("seq", "log_day", "line", "reason"), quarantine_path,
-                            "log_day")
+    checked = L.login_records_checked(login_log, keep=("line",))
+    days = sinks.partition_values(login_log, "log_day")
+    good = checked.where(F.col("reason").isNull()).drop("reason", "line")
+    sinks.replace_partitions(good, table_path, "log_day", days)
+    bad = checked.where(F.col("reason").isNotNull()).select("seq", "log_day", "line", "reason")
+    sinks.replace_partitions(bad, quarantine_path, "log_day", days)
 
 
 # DuckDB statements of the expected result, used by the tests.

@@ -53,9 +53,9 @@ def action_visits(action_log: DataFrame, keep: tuple[str, ...] = ("seq", "log_da
     return out
 
 
-def action_table_checked(action_log: DataFrame) -> DataFrame:
-    """All action rows typed, with ``reason`` NULL for valid rows."""
-    s = split_actions(action_log)
+def action_table_checked(action_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All action rows typed, with ``reason`` NULL for valid rows and the columns of ``keep``."""
+    s = split_actions(action_log, ("seq", "log_day", *keep))
     n = width("f")
     ts = times.date_time_ts(field("f", ACTION_FIELDS["date"]), field("f", ACTION_FIELDS["time"]))
     reason = (F.when(n < ACTION_MIN_FIELDS, F.lit("too few fields"))
@@ -65,12 +65,12 @@ def action_table_checked(action_log: DataFrame) -> DataFrame:
         ts.alias("visit_ts"), n.cast("int").alias("n_fields"),
         *[field("f", ACTION_FIELDS[c]).alias(c) for c in ("app", "host", "src_ip", "device", "url",
                                                            "client_ip")],
-        reason.alias("reason"))
+        *keep, reason.alias("reason"))
 
 
-def login_records_checked(login_log: DataFrame) -> DataFrame:
-    """Login rows typed (``seq, log_day, ip, uid, login_ts``) with a ``reason``."""
-    s = with_fields(login_log, "line", ",", ("seq", "log_day"))
+def login_records_checked(login_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Login rows typed (``seq, log_day, ip, uid, login_ts``) with ``keep`` and a ``reason``."""
+    s = with_fields(login_log, "line", ",", ("seq", "log_day", *keep))
     ip, uid = field("f", 0), field("f", 2)
     ts = times.dashed_ts(field("f", 1))
     reason = (F.when(width("f") < LOGIN_MIN_FIELDS, F.lit("too few fields"))
@@ -78,7 +78,7 @@ def login_records_checked(login_log: DataFrame) -> DataFrame:
                .when(uid == "", F.lit("empty uid"))
                .when(ts.isNull(), F.lit("invalid time")))
     return s.select("seq", "log_day", ip.alias("ip"), uid.alias("uid"), ts.alias("login_ts"),
-                    reason.alias("reason"))
+                    *keep, reason.alias("reason"))
 
 
 def logins(login_log: DataFrame) -> DataFrame:
@@ -168,8 +168,9 @@ def text_messages(messages: DataFrame, topic: str = "text-lines") -> DataFrame:
 
 
 def is_finite_number(text: Column) -> Column:
-    """True for a plain decimal number (optional sign, digits, point, exponent)."""
-    return text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    """True for a plain decimal number (optional sign, digits, point, exponent) that a double can hold."""
+    plain = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    return plain & (F.abs(text.try_cast("double")) < float("inf"))
 
 
 # DuckDB statements describing the same views, used by the tests as an

@@ -187,7 +187,7 @@ def sorted_students(roster: DataFrame) -> DataFrame:
     Order: score descending, age ascending, then sno and name.
     """
     s = with_fields(roster, "line", ",").where(F.size("f") >= 5)
-    digits = lambda c: c.rlike("^[0-9]+$")
+    digits = lambda c: c.rlike(r"^[0-9]+\z")
     s = s.where(digits(field("f", 2)) & digits(field("f", 4))).select(
         field("f", 0).alias("sno"), field("f", 1).alias("name"),
         field("f", 4).try_cast("int").alias("score"), field("f", 2).try_cast("int").alias("age"))

@@ -10,18 +10,16 @@ enter times per subscriber and station, either on the packed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import times
 from logweave.operators import ranking
-from logweave.operators.joins import broadcast_if_small, join_locations
-from logweave.operators.ordered import prefix_aggregate
+from logweave.operators.joins import join_locations
 from logweave.plans import layouts as L
 from logweave.sources import sinks
 from logweave.sources.tables import load_table
 
-STATIONS_BROADCAST_ROWS = 1_000_000
 
 
 def _signed(value, is_enter):
@@ -69,7 +67,7 @@ def top_locations(events: DataFrame, stations_table: DataFrame, unit: str = "pac
     broadcast only after its size is checked.
     """
     d = dwell(events).select("mobile", "station", F.col(f"dwell_{unit}").alias("dwell"))
-    located = join_locations(d, L.stations(stations_table), "station", STATIONS_BROADCAST_ROWS)
+    located = join_locations(d, L.stations(stations_table), "station")
     order = [F.desc("dwell"), F.asc("station"), F.asc("lon"), F.asc("lat")]
     return ranking.top_n_per_group(located, ["mobile"], order, n) \
         .select("mobile", "station", "dwell", "lon", "lat", "rank")
@@ -88,25 +86,21 @@ def write_top_locations(events: DataFrame, stations_table: DataFrame, path: str,
 
 # --------------------------------------------------------------- stays
 
-def stays(events: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+def stays(events: DataFrame) -> DataFrame:
     """Enter/leave pairs per ``(mobile, station)``.
 
     Events with flag 1 or 0 are ordered by time, enters before leaves at
     equal times, then seq.  A stay is an enter immediately followed by a
-    leave.  The immediately preceding event of each row is the running max
-    of the order key over earlier rows, computed per time bucket.
+    leave.
     """
     e = L.station_events(events).where(F.col("flag").isin("1", "0"))
     e = e.withColumn("_kind", F.when(F.col("is_enter"), F.lit(0)).otherwise(F.lit(1)))
-    key = F.struct(F.col("event_s").alias("t"), F.col("_kind").alias("k"), F.col("seq").alias("s"),
-                   F.col("event_ts").alias("ts"))
-    e = e.withColumn("_key", key)
-    prev = prefix_aggregate(e, ["mobile", "station"], "event_s", F.col("_key"), "max", "_prev",
-                            bucket_seconds, tiebreak=["_kind", "seq"], include_current=False)
-    st = prev.where((F.col("_kind") == 1) & (F.col("_prev.k") == 0))
-    return st.select("mobile", "station", F.col("_prev.ts").alias("enter_ts"),
+    order = Window.partitionBy("mobile", "station").orderBy("event_s", "_kind", "seq")
+    before = F.lag(F.struct("_kind", "event_s", "event_ts")).over(order)
+    st = e.withColumn("_prev", before).where((F.col("_kind") == 1) & (F.col("_prev._kind") == 0))
+    return st.select("mobile", "station", F.col("_prev.event_ts").alias("enter_ts"),
                      F.col("event_ts").alias("leave_ts"),
-                     (F.col("event_s") - F.col("_prev.t")).alias("seconds"))
+                     (F.col("event_s") - F.col("_prev.event_s")).alias("seconds"))
 
 
 def station_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +114,7 @@ def hourly_occupancy(events: DataFrame, stations_table: DataFrame) -> DataFrame:
     leaves at or after ``h``; each stay expands to the hours it touches.
     """
     listed = L.stations(stations_table).select("station").distinct()
-    s = stays(events).join(broadcast_if_small(listed, STATIONS_BROADCAST_ROWS), "station", "left_semi")
+    s = stays(events).join(listed, "station", "left_semi")
     first = times.truncate_hour(F.col("enter_ts"))
     last = times.truncate_hour(F.col("leave_ts"))
     hours = s.select("station", "mobile",

@@ -48,7 +48,7 @@ def search_keywords(action_log: DataFrame, marker: str = SEARCH_MARKER, decoded:
     With ``decoded`` it may end the URL and is form-decoded; failed or empty
     decodes give nothing.
     """
-    s = L.split_actions(action_log, keep)
+    s = L.split_actions(action_log.where(F.col("line").contains(marker)), keep)  # few lines need splitting
     url = field("f", L.ACTION_FIELDS["url"])
     rows = s.where((width("f") >= L.SEARCH_MIN_FIELDS) & url.contains(marker))
     kw = T.keyword_after(url, SEARCH_PARAM, allow_last=decoded)
@@ -125,14 +125,14 @@ def host_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_host_traffic(load_table(spark, tables_dir, "action_log"))
 
 
-def approx_clients_per_host(action_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per host (HyperLogLog++)."""
+def approx_clients_per_host(action_log: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per host (HyperLogLog)."""
     s = L.split_actions(action_log, ())
     rows = s.where(width("f") >= L.ACTION_MIN_FIELDS).select(
         field("f", L.ACTION_FIELDS["host"]).alias("host"),
         field("f", L.ACTION_FIELDS["client_ip"]).alias("client_ip"))
     rows = rows.where((F.col("host") != "") & (F.col("client_ip") != ""))
-    return aggregates.approx_distinct(rows, ["host"], "client_ip", "clients", rsd)
+    return aggregates.approx_distinct(rows, ["host"], "client_ip", "clients", log_size)
 
 
 def approx_distinct_clients_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,15 +213,15 @@ def action_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_action_log(action_log: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid rows partitioned by ``log_day`` and invalid lines to a quarantine table.
 
-    Both writes replace only the days present in the input, so rerunning
-    one day rewrites that day alone.
+    Both writes replace every day present in the input and no other, also
+    where a day now has no valid or no invalid line.
     """
-    checked = L.action_table_checked(action_log)
-    sinks.write_partitioned(checked.where(F.col("reason").isNull()).drop("reason"), table_path,
-                            "log_day")
-    bad = (action_log.join(checked.where(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
-                     .select("seq", "log_day", "line", "reason"))
-    sinks.write_partitioned(bad, quarantine_path, "log_day")
+    checked = L.action_table_checked(action_log, keep=("line",))
+    days = sinks.partition_values(action_log, "log_day")
+    good = checked.where(F.col("reason").isNull()).drop("reason", "line")
+    sinks.replace_partitions(good, table_path, "log_day", days)
+    bad = checked.where(F.col("reason").isNotNull()).select("seq", "log_day", "line", "reason")
+    sinks.replace_partitions(bad, quarantine_path, "log_day", days)
 
 
 # ------------------------------------------------------------ dedupe

@@ -76,6 +76,22 @@ def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "parquet") -
        .partitionBy(by).format(fmt).save(path))
 
 
+def partition_values(df: DataFrame, by: str) -> list[str]:
+    """The values of the partition column in ``df``, such as the days of a load."""
+    return [str(r[0]) for r in df.select(by).distinct().collect()]
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, values: list[str]) -> None:
+    """Replace the partitions ``values`` of a table by the rows of ``df``.
+
+    A partition for which ``df`` has no row becomes empty.
+    """
+    write_partitioned(df, path, by)
+    nothing = df.drop(by).limit(0).coalesce(1)
+    for value in set(values) - set(partition_values(df, by)):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
+
+
 def push_list(df: DataFrame, key: str, value_col: str, store_factory) -> None:
     """Push every row's ``value_col`` onto the single list ``key``.
 

@@ -308,7 +308,7 @@ def test_range_lookup_without_broadcast_matches(spark, tables_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = range_lookup(acc, "ip_number", ranges, how="left", broadcast_max_rows=0)
+        shuffled = range_lookup(acc, "ip_number", ranges, how="left")
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         rows_shuffled = sorted(map(tuple, shuffled.collect()), key=repr)
     finally:

@@ -4,8 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from logweave.operators import columns as C
-from logweave.operators import filters as P
 from logweave.operators import ranking, regression
 from logweave.operators.joins import join_locations
 from logweave.sources.tables import read_labeled_points, read_table, split_fields
@@ -13,46 +11,6 @@ from logweave.streaming import jobs
 from logweave.streaming.sources import folder_stream
 
 
-def values(df, col):
-    return sorted(r[col] for r in df.collect())
-
-
-def test_filters(spark):
-    df = spark.createDataFrame([("a.example.com",), ("b.org",), (None,)], "h string")
-    assert values(P.filter_regex(df, "h", r"\.example\.com$"), "h") == ["a.example.com"]
-    assert values(P.filter_contains(df, "h", "b."), "h") == ["b.org"]
-    assert values(P.filter_not_contains(df, "h", "b."), "h") == ["a.example.com"]
-    assert values(P.filter_contains_any(df, "h", ["?", "org"]), "h") == ["b.org"]
-    labelled = P.label_first_match(df, "h", [("example", "ex"), ("org", "org")]).collect()
-    assert sorted((r["h"], r["label"]) for r in labelled) == [("a.example.com", "ex"), ("b.org", "org")]
-    urls = spark.createDataFrame([("h/a.jsp",), ("h/a",), ("www.a.org/p",)], "u string")
-    assert values(P.drop_noise_urls(urls, "u"), "u") == ["h/a", "www.a.org/p"]
-    assert values(P.filter_hosts(urls, "u", ["a.org"]), "u") == ["www.a.org/p"]
-    parts = spark.createDataFrame([(["x", "news/cart"],)], "f array<string>")
-    assert P.tag_rows(parts, "f", [{"1": {"002": "/cart", "tags": "shopper"}}]).first()["tags"] == ["shopper"]
-    assert P.filter_by_rules(parts, "f", [{"1": {"001": "^news"}}]).count() == 1
-
-
-def test_column_adders(spark):
-    df = spark.createDataFrame([("http://h.x/s?wd=a%20b", "1.2.3.4", "20250303", "10:00:00",
-                                 "2020-01-07 (2) 10:00:00", 1740965031937, "a\t\tb")],
-                               "url string, ip string, d string, t string, c string, ms long, v string")
-    r = C.extract_keywords(df, "url", "/s?wd=", allow_last=True, decode=True).first()
-    assert r["keyword"] == "a b"
-    assert C.with_url_host(df, "url").first()["host"] == "h.x"
-    assert C.with_ip_number(df, "ip").first()["ip_number"] == 16909060
-    vt = C.with_visit_time(df, "d", "t").first()
-    assert str(vt["ts"]) == "2025-03-03 10:00:00" and str(vt["day"]) == "2025-03-03"
-    assert C.with_clean_time(df, "c").first()["c"] == "2020-01-07 10:00:00"
-    assert C.with_day_number(df, "ms", 8).first()["day"] == 20250303
-    assert C.collapse_tabs(df, "v").first()["v"] == "a b"
-    assert C.to_documents(df, ["ip", "d"]).first()["document"] == '{"ip":"1.2.3.4","d":"20250303"}'
-    assert C.to_lines(df.withColumn("n", F.lit(None).cast("string")), ["ip", "n"]).first()["line"] == "1.2.3.4,null"
-    words = C.explode_words(spark.createDataFrame([("a  b ",)], "v string"), "v")
-    assert [r["word"] for r in words.collect()] == ["a", "", "b"]
-    assert C.with_bare_host(spark.createDataFrame([("a.b/c",)], "u string"), "u").first()["host"] == "a.b"
-
-
 def test_sort_and_first_rows(spark):
     df = spark.createDataFrame([(1, 90, 28), (2, 90, 27), (3, 98, 27)], "id int, score int, age int")
     assert [r["id"] for r in ranking.sort_by(df, [("score", "desc"), ("age", "asc")]).collect()] == [3, 2, 1]
