@@ -138,6 +138,43 @@ def typed_url_log(url_log: DataFrame) -> tuple[DataFrame, DataFrame]:
             checked.where(F.col("reason").isNotNull()).select("seq", "reason"))
 
 
+def course_log_checked(course_log: DataFrame) -> DataFrame:
+    """Course-log lines typed, with ``line`` and a ``reason`` for those that fail.
+
+    Only the agent may hold commas: the fields before it count from the left, the
+    student number is the last one, and what lies between is the agent.
+    """
+    from logweave.functions.fields import field, with_fields
+    from logweave.functions.times import dashed_ts
+
+    s = with_fields(course_log, "line", ",", ("seq", "line"))
+    n = F.size("f")
+    ts = dashed_ts(field("f", 2))
+    number = lambda i, kind: F.when(field("f", i).rlike(r"^[0-9]+\z"), field("f", i).try_cast(kind))
+    reason = F.when(n < 14, F.lit("too few fields")).when(ts.isNull(), F.lit("invalid time"))
+    agent = F.when(n >= 14, F.array_join(F.slice("f", 13, F.greatest(n - 13, F.lit(0))), ","))
+    return s.select(
+        "seq", field("f", 0).alias("request_id"), field("f", 1).alias("channel"), ts.alias("access_ts"),
+        field("f", 3).alias("ip"), field("f", 4).alias("method"), number(5, "int").alias("status"),
+        number(6, "long").alias("bytes"), field("f", 7).alias("url"), field("f", 10).alias("language"),
+        field("f", 11).alias("protocol"), agent.alias("agent"), F.get("f", n - 1).alias("sno"), "line",
+        reason.alias("reason"))
+
+
+def course_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed course-log rows; lines whose agent holds commas are repaired."""
+    checked = course_log_checked(load_table(spark, tables_dir, "course_log"))
+    return checked.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+def convert_course_log(course_log: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed course log and the invalid lines with a reason."""
+    checked = course_log_checked(course_log)
+    checked.where(F.col("reason").isNull()).drop("reason", "line").write.mode("overwrite").parquet(table_path)
+    (checked.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+     .write.mode("overwrite").parquet(quarantine_path))
+
+
 def url_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_url_log(load_table(spark, tables_dir, "url_log"))[0]
 
@@ -231,3 +268,14 @@ select match_host, cast(try_strptime(d, '%Y-%m-%d') as date) as day, count(*) as
 from c where regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') and try_strptime(d, '%Y-%m-%d') is not null
 group by 1, 2
 """
+COURSE_LOG_TO_TABLE_SQL = r"""
+select seq, f[1] as request_id, f[2] as channel, try_strptime(f[3], '%Y-%m-%d %H:%M:%S') as access_ts,
+  f[4] as ip, f[5] as method,
+  case when regexp_full_match(f[6], '[0-9]+') then try_cast(f[6] as integer) end as status,
+  case when regexp_full_match(f[7], '[0-9]+') then try_cast(f[7] as bigint) end as bytes,
+  f[8] as url, f[11] as language, f[12] as protocol,
+  array_to_string(f[13:len(f) - 1], ',') as agent, f[len(f)] as sno
+from (select seq, string_split(line, ',') as f from course_log)
+where len(f) >= 14 and try_strptime(f[3], '%Y-%m-%d %H:%M:%S') is not null
+  and regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+"""

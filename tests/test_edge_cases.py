@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import network, text, times
 from logweave.operators import aggregates
-from logweave.plans import attribution, layouts, regions, weblog
+from logweave.plans import attribution, layouts, regions, sites, weblog
 from logweave.streaming import jobs
 from logweave.streaming.sources import folder_stream
 
@@ -107,3 +107,16 @@ def test_small_groups_are_estimated_well(spark):
     df = spark.range(19 * 500).selectExpr("id % 500 as g", "cast(id as string) as v")
     got = aggregates.approx_distinct(df, ["g"], "v", "n").collect()
     assert all(abs(r["n"] - 19) <= 0.05 * 19 for r in got)
+
+
+def test_course_lines_with_commas_in_the_agent(spark, tmp_dir):
+    line = "7,web,2025-03-03 10:00:00,1.2.3.4,GET,200,9x,/a,-,-,en,http,{},111"
+    rows = [(1, line.format("Moz")), (2, line.format("Moz, like,Gecko")), (3, "cut,line"),
+            (4, line.format("x").replace("10:00", "25:00"))]
+    log = spark.createDataFrame(rows, "seq long, line string")
+    sites.convert_course_log(log, tmp_dir + "/t", tmp_dir + "/q")
+    good = spark.read.parquet(tmp_dir + "/t").orderBy("seq").collect()
+    assert [(r["agent"], r["sno"], r["status"], r["bytes"]) for r in good] == [
+        ("Moz", "111", 200, None), ("Moz, like,Gecko", "111", 200, None)]
+    assert {r["seq"]: r["reason"] for r in spark.read.parquet(tmp_dir + "/q").collect()} == {
+        3: "too few fields", 4: "invalid time"}
