@@ -7,6 +7,7 @@ Examples::
     python -m logweave top-urls-per-host /tables /out/top_urls
     python -m logweave convert-action-log /tables /warehouse/action_log /warehouse/action_log_bad
     python -m logweave sql-task /roster/files.txt '<task json>' /lists
+    python -m logweave word-count-stream broker:9092 news,chat /out/counts /state/counts
 """
 
 from __future__ import annotations
@@ -55,6 +56,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     q.add_argument("list_root", nargs="?", default=None, help="shared folder of the list store")
     q.add_argument("--redis", default=None, help="host:port of a Redis server to push to instead")
 
+    w = sub.add_parser("word-count-stream", help="count the words of Kafka topics until stopped")
+    for name in ("brokers", "topics", "output", "checkpoint"):
+        w.add_argument(name)
+    w.add_argument("--per-batch", action="store_true", help="counts of each 5-second batch, not running totals")
+    w.add_argument("--available-now", action="store_true", help="stop once the waiting messages are counted")
+
     args = p.parse_args(argv)
     spark = spark or _session()
 
@@ -97,6 +104,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             p.error("sql-task needs a list folder or --redis")
         run_task(spark, text_files_reader(paths), args.task_json, factory)
+    elif args.job == "word-count-stream":
+        from pyspark.sql import functions as F
+
+        from logweave.plans.messages import TEXT_TOPIC
+        from logweave.streaming import jobs, sources
+
+        messages = sources.kafka_messages(spark, args.brokers, args.topics.split(","))
+        start = jobs.start_batch_word_count if args.per_batch else jobs.start_running_word_count
+        start(messages.withColumn("topic", F.lit(TEXT_TOPIC)), args.output, args.checkpoint, console_rows=20,
+              trigger={"availableNow": True} if args.available_now else None).awaitTermination()
     return 0
 
 

@@ -10,6 +10,7 @@ from logweave.operators.joins import overlapping_pairs, range_lookup
 from logweave.plans import layouts as L
 from logweave.sources.tables import load_table
 
+COPIES_AT_ONCE = 100_000
 OUTPUT = ["seq", "ip", "ip_number", "lo", "hi", "province"]
 
 
@@ -72,8 +73,12 @@ def range_overlaps(ranges_table: DataFrame) -> DataFrame:
         (F.col("lines") * (F.col("lines") - 1) / 2).cast("long").alias("_copies"))
     out_cols = [c + s for s in ("_a", "_b") for c in cols]
     both = pairs.select(*out_cols, "_copies").unionByName(same.select(*out_cols, "_copies"))
-    return both.select(*out_cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_n")) \
-        .drop("_n")
+    # Many copies are made in pieces, which several tasks can share.
+    pieces = both.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"),
+                                                           F.lit(COPIES_AT_ONCE).cast("long"))))
+    upto = F.least(F.col("_from") + (COPIES_AT_ONCE - 1), F.col("_copies"))
+    return (pieces.repartition(*out_cols, "_from")
+            .select(*out_cols, F.explode(F.sequence(F.col("_from"), upto)).alias("_n")).drop("_n"))
 
 
 def ip_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

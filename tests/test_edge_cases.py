@@ -120,3 +120,35 @@ def test_course_lines_with_commas_in_the_agent(spark, tmp_dir):
         ("Moz", "111", 200, None), ("Moz, like,Gecko", "111", 200, None)]
     assert {r["seq"]: r["reason"] for r in spark.read.parquet(tmp_dir + "/q").collect()} == {
         3: "too few fields", 4: "invalid time"}
+
+
+def test_word_count_of_kafka_topics(spark, tmp_dir, monkeypatch):
+    """The reader's options and the command, with a folder in place of a broker."""
+    from logweave.cli import main
+    from logweave.streaming import sources
+
+    columns = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    rows = [("news", 0, 0, datetime.datetime(2025, 3, 3), None, bytearray(b"a b a"))]
+    spark.createDataFrame(rows, columns).write.parquet(tmp_dir + "/in")
+    seen = {}
+
+    class Reader:
+        readStream = property(lambda self: self)
+
+        def format(self, name):
+            seen["format"] = name
+            return self
+
+        def option(self, name, value):
+            seen[name] = value
+            return self
+
+        def load(self):
+            return folder_stream(spark, tmp_dir + "/in", spark.read.parquet(tmp_dir + "/in").schema)
+
+    read = sources.kafka_messages
+    monkeypatch.setattr(sources, "kafka_messages", lambda s, *args: read(Reader(), *args))
+    main(["word-count-stream", "b:9092", "news,chat", tmp_dir + "/out", tmp_dir + "/ck", "--available-now"], spark)
+    assert seen == {"format": "kafka", "kafka.bootstrap.servers": "b:9092", "subscribe": "news,chat",
+                    "startingOffsets": "earliest"}
+    assert {r["word"]: r["n"] for r in jobs.read_running_word_count(spark, tmp_dir + "/out").collect()} == {"a": 2, "b": 1}
