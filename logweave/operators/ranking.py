@@ -37,7 +37,8 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column | str], n
               .where(F.col(rank_col) <= n))
 
 
-def sort_with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos") -> DataFrame:
+def sort_with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos",
+                       pos_type: str = "int") -> DataFrame:
     """Total order with consecutive 1-based positions, without a one-task window.
 
     ``orderBy`` range-partitions and sorts the rows; right after the sort,
@@ -60,7 +61,7 @@ def sort_with_position(df: DataFrame, order: list[Column | str], pos_col: str =
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
     out = local.join(F.broadcast(offsets), "_part", "left")
-    return (out.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+    return (out.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast(pos_type))
                .drop("_id", "_part", "_local", "_offset"))
 
 

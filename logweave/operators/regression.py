@@ -11,24 +11,53 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def gram(df: DataFrame, features: str, label: str, dim: int) -> tuple[np.ndarray, np.ndarray, float, int]:
-    """``(X^T X, X^T y, y^T y, n)`` of an array-of-doubles feature column."""
+def _sums(features: str, label: str, dim: int, copies: Column) -> list[Column]:
+    """The sums behind :func:`gram`; each row counts ``copies`` times."""
     x = [F.get(F.col(features), i) for i in range(dim)]
     y = F.col(label)
-    aggs = [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    aggs += [F.sum(x[i] * y).alias(f"b{i}") for i in range(dim)]
-    aggs += [F.sum(y * y).alias("yy"), F.count(F.lit(1)).alias("n")]
-    row = df.agg(*aggs).first()
+    sums = [F.sum(x[i] * x[j] * copies).alias(f"g{i}_{j}") for i in range(dim) for j in range(i, dim)]
+    sums += [F.sum(x[i] * y * copies).alias(f"b{i}") for i in range(dim)]
+    return sums + [F.sum(y * y * copies).alias("yy"), F.sum(copies).alias("n")]
+
+
+def _matrices(row: Row, dim: int) -> tuple[np.ndarray, np.ndarray, float, int]:
     g = np.zeros((dim, dim))
     for i in range(dim):
         for j in range(i, dim):
             g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
     b = np.array([row[f"b{i}"] or 0.0 for i in range(dim)])
-    return g, b, float(row["yy"] or 0.0), int(row["n"])
+    return g, b, float(row["yy"] or 0.0), int(row["n"] or 0)
+
+
+def gram(df: DataFrame, features: str, label: str, dim: int) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """``(X^T X, X^T y, y^T y, n)`` of an array-of-doubles feature column."""
+    return _matrices(df.agg(*_sums(features, label, dim, F.lit(1))).first(), dim)
+
+
+def fold_errors(df: DataFrame, features: str, label: str, dim: int, fold: str, copies: str) -> DataFrame:
+    """Per fold: rows of the other folds, own rows, and the RMSE on the own rows of
+    the least-squares model fitted to the others.
+
+    ``fold`` has a few different values; a row counts ``copies`` times.
+    """
+    sums = df.groupBy(fold).agg(*_sums(features, label, dim, F.col(copies))).collect()  # one row for each fold
+    parts = {r[fold]: _matrices(r, dim) for r in sums}
+    models = []
+    for f in parts:
+        others = [p for k, p in parts.items() if k != f]
+        g = sum((p[0] for p in others), np.zeros((dim, dim)))
+        b = sum((p[1] for p in others), np.zeros(dim))
+        models.append((f, sum(p[3] for p in others), [float(w) for w in solve_least_squares(g, b)]))
+    schema = f"{fold} {df.schema[fold].dataType.simpleString()}, n_train bigint, _weights array<double>"
+    weights = df.sparkSession.createDataFrame(models, schema)
+    products = F.zip_with(features, "_weights", lambda x, w: x * w)
+    error = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) - F.col(label)
+    return df.join(F.broadcast(weights), fold).groupBy(fold, "n_train").agg(
+        F.sum(copies).alias("n_test"), F.sqrt(F.sum(error * error * F.col(copies)) / F.sum(copies)).alias("rmse"))
 
 
 def solve_least_squares(g: np.ndarray, b: np.ndarray) -> np.ndarray:

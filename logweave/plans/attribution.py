@@ -21,12 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.config import checkpoint_root
 from logweave.functions import rules as R
 from logweave.operators import aggregates
 from logweave.operators.joins import attribute_first, attribute_latest
 from logweave.plans import layouts as L
 from logweave.sources import sinks
-from logweave.sources.tables import filter_day_range, load_table
+from logweave.sources.tables import filter_day_range, load_table, numbered_lines
+from logweave.streaming.sinks import UpsertLog
 
 TOLERANCE_SECONDS = 2 * 3600
 
@@ -153,6 +155,15 @@ def run_user_tags_task(spark: SparkSession, task_id: str, start_day: str, end_da
     return out_path
 
 
+def day_lines(spark: SparkSession, action_base: str, login_base: str, start_day: str | None = None,
+              end_day: str | None = None, skip_missing: bool = False) -> DataFrame:
+    """``source, log_day, pos, line``: the text lines that the tag job receives for a
+    range of days (by default all), numbered in file order for each source and day."""
+    parts = [numbered_lines(spark, base, start_day, end_day, skip_missing).withColumn("source", F.lit(source))
+             for source, base in (("action", action_base), ("login", login_base))]
+    return parts[0].unionByName(parts[1]).select("source", "log_day", "pos", "line")
+
+
 # ------------------------------------------------------------ dashboards
 
 def coverage_by_date(action_log: DataFrame, login_log: DataFrame) -> DataFrame:
@@ -245,19 +256,27 @@ def user_tags_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_day(spark: SparkSession, action_log: DataFrame, login_log: DataFrame, day: str,
                store: str, rules=R.DEFAULT_TAG_RULES) -> DataFrame:
-    """Compute one day's tags, store them under ``<store>/days`` (replacing
-    that day only) and return the merged profile over all stored days.
+    """Merge one day's tags into the profile table of ``store`` and return that table.
 
-    Rerunning a day replaces its rows, also when the corrected day has no
-    tags any more.
+    Only students with tags on that day, now or in an earlier run, get a new
+    profile; it is merged from their stored days.  Rerunning a day replaces its
+    part, also when the corrected day has no tags any more.  The day itself is
+    stored last, so a run that stopped halfway can be repeated.
     """
-    a = filter_day_range(action_log, day, day)
-    lg = filter_day_range(login_log, day, day)
-    result = user_tags(a, lg, rules, "first").withColumn("log_day", F.lit(day))
-    sinks.replace_partitions(result, store.rstrip("/") + "/days", "log_day", [day])
-    stored = spark.read.schema("stuNum string, tags array<string>, log_day string").parquet(
-        store.rstrip("/") + "/days")
-    return merge_profiles(stored)
+    checkpoint_root(spark)
+    days_path, profiles = store.rstrip("/") + "/days", UpsertLog(store.rstrip("/") + "/profiles", ["stuNum"])
+    result = user_tags(filter_day_range(action_log, day, day), filter_day_range(login_log, day, day), rules, "first") \
+        .withColumn("log_day", F.lit(day)).checkpoint()
+    nothing = result.limit(0)
+    nothing.write.mode("append").partitionBy("log_day").parquet(days_path)  # the first run makes the table
+    stored = spark.read.schema("stuNum string, tags array<string>, log_day string").parquet(days_path)
+
+    touched = stored.where(F.col("log_day") == day).select("stuNum").union(result.select("stuNum")).distinct()
+    known = stored.where(F.col("log_day") != day).unionByName(result).join(touched, "stuNum", "left_semi")
+    changed = touched.join(merge_profiles(known), "stuNum", "left").withColumn("deleted", F.col("tags").isNull())
+    profiles.append(changed)
+    sinks.replace_partitions(result, days_path, "log_day", [day])
+    return UpsertLog.read(spark, profiles.path, ["stuNum"], "deleted", changed.schema)
 
 
 # ---------------------------------------------------------------- logins
@@ -320,7 +339,7 @@ from v join lg on v.client_ip = lg.ip and cast(v.visit_ts as date) = cast(lg.log
 group by v.seq
 """
 
-_LATEST_MATCH_SQL = f"""
+LATEST_MATCH_SQL = f"""
 with v as ({L.ACTION_VISITS_SQL}), lg as ({L.LOGINS_SQL}),
 m as (
   select v.seq, v.visit_ts, v.url, v.f, lg.uid, lg.seq as login_seq
@@ -330,14 +349,14 @@ m as (
 )
 """
 
-VISIT_ATTRIBUTION_LATEST_SQL = _LATEST_MATCH_SQL + "select seq, uid, login_seq from m"
+VISIT_ATTRIBUTION_LATEST_SQL = LATEST_MATCH_SQL + "select seq, uid, login_seq from m"
 
-DAILY_ACTIVE_USERS_SQL = _LATEST_MATCH_SQL + """
+DAILY_ACTIVE_USERS_SQL = LATEST_MATCH_SQL + """
 select cast(visit_ts as date) as visit_date, count(distinct uid) as users, count(*) as visits
 from m group by 1
 """
 
-ATTRIBUTION_COVERAGE_SQL = _LATEST_MATCH_SQL + """,
+ATTRIBUTION_COVERAGE_SQL = LATEST_MATCH_SQL + """,
 t as (select cast(visit_ts as date) as visit_date, count(*) as visits from v where url <> '' group by 1),
 a as (select cast(visit_ts as date) as visit_date, count(*) as attributed from m where url <> '' group by 1)
 select t.visit_date, t.visits, coalesce(a.attributed, 0) as attributed,

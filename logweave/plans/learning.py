@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators import ranking
 from logweave.operators import regression as REG
 from logweave.plans import layouts as L
 from logweave.sources.tables import load_table
@@ -14,8 +15,8 @@ from logweave.sources.tables import load_table
 DIM = 8
 
 
-def points_checked(points: DataFrame, dim: int = DIM) -> DataFrame:
-    """Every line with ``label``, ``features`` (NULL when invalid) and ``reason``.
+def points_checked(points: DataFrame, dim: int = DIM, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with ``label``, ``features`` (NULL when invalid), ``reason`` and the columns of ``keep``.
 
     A valid line has exactly one ','; before it a finite decimal label,
     after it exactly ``dim`` finite decimals separated by single spaces.
@@ -30,7 +31,7 @@ def points_checked(points: DataFrame, dim: int = DIM) -> DataFrame:
                .when(F.size(feats_txt) != dim, F.lit("wrong feature count"))
                .when(~all_numbers, F.lit("bad feature")))
     return points.select(
-        line, reason.alias("reason"),
+        line, *keep, reason.alias("reason"),
         F.when(reason.isNull(), label_txt.cast("double")).alias("label"),
         F.when(reason.isNull(), F.transform(feats_txt, lambda x: x.cast("double"))).alias("features"))
 
@@ -96,6 +97,24 @@ def points_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions(load_table(spark, tables_dir, "points"))
 
 
+def cross_validation(points: DataFrame, folds: int = 5, dim: int = DIM) -> DataFrame:
+    """Prediction error on points the model was not fitted to: ``fold, n_train, n_test, rmse``.
+
+    The different valid lines, in byte order, go to the folds in turn, so copies
+    of a line are never in both the fitted and the tested part.
+    """
+    valid = points_checked(points, dim).where(F.col("reason").isNull())
+    lines = ranking.sort_with_position(valid.groupBy("line").agg(F.count(F.lit(1)).alias("copies")), ["line"],
+                                       pos_type="long")
+    lines = lines.withColumn("fold", (F.col("pos") % folds).cast("int"))
+    return REG.fold_errors(points_checked(lines, dim, ("fold", "copies")), "features", "label", dim, "fold",
+                           "copies")
+
+
+def regression_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_validation(load_table(spark, tables_dir, "points"))
+
+
 def run_regression_report(points: DataFrame, model_path: str, show: int = 50, dim: int = DIM):
     """The report job: fit, show the first ``show`` (prediction, label) pairs,
     print the training RMSE, save the model and check the reloaded copy.

@@ -107,6 +107,25 @@ def station_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays(load_table(spark, tables_dir, "station_events"))
 
 
+def flows(events: DataFrame) -> DataFrame:
+    """Trips and distinct subscribers per pair of different stations.
+
+    A subscriber's stays are ordered by enter time, leave time and station; a
+    trip leads from a stay to the next one when that is at another station.
+    """
+    order = Window.partitionBy("mobile").orderBy("enter_ts", "leave_ts", "station")
+    steps = stays(events).select("mobile", F.lag("station").over(order).alias("from_station"),
+                                 F.col("station").alias("to_station"))
+    per_mobile = steps.where(F.col("from_station") != F.col("to_station")) \
+        .groupBy("from_station", "to_station", "mobile").agg(F.count(F.lit(1)).alias("trips"))
+    return per_mobile.groupBy("from_station", "to_station").agg(
+        F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("subscribers"))
+
+
+def station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows(load_table(spark, tables_dir, "station_events"))
+
+
 def hourly_occupancy(events: DataFrame, stations_table: DataFrame) -> DataFrame:
     """Distinct subscribers and stays present per listed station and hour.
 
@@ -263,6 +282,14 @@ select mobile, station, pts as enter_ts, event_ts as leave_ts,
 from o where kind = 1 and pkind = 0
 """
 
+STATION_FLOWS_SQL = f"""
+with s as (select mobile, station as to_station,
+             lag(station) over (partition by mobile order by enter_ts, leave_ts, station) as from_station
+           from ({STATION_STAYS_SQL}))
+select from_station, to_station, count(*) as trips, count(distinct mobile) as subscribers
+from s where from_station <> to_station group by 1, 2
+"""
+
 STATION_OCCUPANCY_HOURLY_SQL = f"""
 with s as ({STATION_STAYS_SQL}),
 st as (select distinct f[1] as station from (select string_split(line, ',') as f from stations)

@@ -4,7 +4,7 @@ lateness report, hourly host traffic and visit sessions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import rules as R
@@ -12,7 +12,6 @@ from logweave.functions import text as T
 from logweave.functions import times
 from logweave.functions.fields import field, join_fields, width
 from logweave.operators import aggregates, ranking
-from logweave.operators.ordered import prefix_aggregate
 from logweave.plans import layouts as L
 from logweave.sources import sinks
 from logweave.sources.tables import load_table
@@ -268,32 +267,32 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ sessions
 
-def sessionize(visits: DataFrame, key: str, ts_s: str, gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket_seconds: int = 900, tiebreak: str = "seq") -> DataFrame:
-    """Add ``session_s``: the start (epoch seconds) of each row's session.
+def _joined(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Rows ``start_s, end_s, visits`` of equal ``keys`` that follow each other within the gap, made one."""
+    order = Window.partitionBy(*keys).orderBy("start_s", "end_s")
+    apart = F.col("start_s") - F.lag("end_s").over(order) > gap_seconds
+    numbered = rows.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")) \
+        .withColumn("_nth", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_nth").agg(
+        F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("visits").alias("visits")).drop("_nth")
 
-    Rows of a key are ordered by time; a session starts at the first row
-    and at every row more than ``gap_seconds`` after the previous one.
-    Both steps are ordered prefix aggregates, so a busy key is processed in
-    time buckets rather than in one task.
+
+def visit_sessions_of(action_log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                      bucket_seconds: int = 900) -> DataFrame:
+    """Sessions per client address: start, end and number of visits.
+
+    A session ends before a pause of more than ``gap_seconds``.  Sessions are
+    first built inside time buckets of an address and then joined across them,
+    so an address shared by many clients never fills a task with its visits.
     """
-    prev = prefix_aggregate(visits, [key], ts_s, F.col(ts_s), "max", "_prev", bucket_seconds,
-                            tiebreak=[tiebreak], include_current=False)
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col(ts_s) - F.col("_prev") > gap_seconds),
-                         F.col(ts_s)))
-    return prefix_aggregate(starts, [key], ts_s, F.col("_start"), "max", "session_s", bucket_seconds,
-                            tiebreak=[tiebreak]).drop("_prev", "_start")
-
-
-def visit_sessions_of(action_log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per client address: start, end and number of visits."""
-    v = L.action_visits(action_log, ("seq",)).where(F.col("client_ip") != "") \
-        .select("seq", "client_ip", "visit_ts", "visit_s")
-    s = sessionize(v, "client_ip", "visit_s", gap_seconds)
-    return s.groupBy("client_ip", "session_s").agg(
-        F.min("visit_ts").alias("session_start"), F.max("visit_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("visits")).drop("session_s")
+    v = L.action_visits(action_log, ("seq",)).where(F.col("client_ip") != "")
+    seconds = v.groupBy("client_ip", F.col("visit_s").alias("start_s")).agg(F.count(F.lit(1)).alias("visits"))
+    seconds = seconds.withColumn("end_s", F.col("start_s")) \
+        .withColumn("_bucket", F.floor(F.col("start_s") / bucket_seconds))
+    pieces = _joined(seconds, ["client_ip", "_bucket"], gap_seconds).drop("_bucket")
+    return _joined(pieces, ["client_ip"], gap_seconds).select(
+        "client_ip", times.from_epoch_seconds(F.col("start_s")).alias("session_start"),
+        times.from_epoch_seconds(F.col("end_s")).alias("session_end"), "visits")
 
 
 def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -88,6 +88,44 @@ def read_day_range(spark: SparkSession, template: str, start_day: str, end_day:
     return with_file_order(lines).withColumnRenamed("value", "line")
 
 
+def stored_days(spark: SparkSession, template: str) -> list[str]:
+    """The days for which files laid out by ``template`` (see :func:`day_paths`) exist, in order."""
+    import re
+
+    fmt = template if "{day}" in template else template + "{day}/*"
+    digits = "-".join(["[0-9]" * 4, "[0-9]" * 2, "[0-9]" * 2])
+    path = spark._jvm.org.apache.hadoop.fs.Path(fmt.format(day=digits))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    day = re.compile(_day_from_path_pattern(fmt))
+    return sorted({day.search(status.getPath().toString()).group(1) for status in found})
+
+
+def numbered_lines(spark: SparkSession, template: str, start_day: str | None = None, end_day: str | None = None,
+                   skip_missing: bool = False) -> DataFrame:
+    """``log_day, pos, line``: every line of a range of days as written, numbered from 1 within its day.
+
+    Lines count in file order: files by name, then from the top.  Without a range,
+    all days with files are read.  Lines are numbered inside their file split and
+    shifted by the lines of the day's earlier splits, so no task holds a whole day.
+    """
+    if start_day is None or end_day is None:
+        days = stored_days(spark, template)
+        if not days:
+            raise FileNotFoundError(f"no day of {template}")
+        lines = read_day_range(spark, template, start_day or days[0], end_day or days[-1], skip_missing=True)
+    else:
+        lines = read_day_range(spark, template, start_day, end_day, skip_missing)
+    split = ["log_day", "file", "start"]
+    lines = lines.select("log_day", F.col("seq.file_path").alias("file"),
+                         F.col("seq.file_block_start").alias("start"), F.col("seq.row").alias("id"), "line")
+    sizes = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("log_day").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(*split, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
+    nth = F.row_number().over(Window.partitionBy(*split).orderBy("id"))
+    return lines.withColumn("nth", nth).join(shifts, split) \
+        .select("log_day", (F.col("shift") + F.col("nth")).alias("pos"), "line")
+
+
 def with_file_order(df: DataFrame, name: str = "seq", day_col: str | None = "log_day") -> DataFrame:
     """Add ``name``: a sortable position of each line in file order.
 
@@ -99,7 +137,7 @@ def with_file_order(df: DataFrame, name: str = "seq", day_col: str | None = "log
     """
     parts = [F.col(day_col)] if day_col else []
     parts += [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-              F.monotonically_increasing_id()]
+              F.monotonically_increasing_id().alias("row")]
     return df.withColumn(name, F.struct(*parts))
 
 
