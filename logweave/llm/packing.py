@@ -30,6 +30,8 @@ END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split rule that belongs to this vocabulary.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The one token of this vocabulary that a text can spell out.
+SPELLED = {"<|endoftext|>": 50256}
 MAX_CACHED_WORDS = 400_000
 SLICE_CHARS = 1 << 20
 
@@ -38,7 +40,8 @@ class WordEncoder:
     """Byte-level BPE that encodes each distinct word once.
 
     Tokens never span a single space between two words, so such texts are cut
-    there.  Texts with longer runs of white space around a space are encoded whole.
+    there.  Texts with longer runs of white space around a space, or with a token
+    spelled out, are encoded whole.
     """
 
     def __init__(self, tokenizer_dir: str):
@@ -46,16 +49,16 @@ class WordEncoder:
 
         with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as f:
             ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
-        self._bpe = tiktoken.Encoding("words", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
-        self._run = re.compile(r"\s | \s")
+        self._bpe = tiktoken.Encoding("words", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=SPELLED)
+        self._whole = re.compile("|".join([r"\s | \s", *map(re.escape, SPELLED)]))
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self._bpe.encode_ordinary(text)).tobytes()
+        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
-        if self._run.search(text):
+        if self._whole.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
         words = self._words

@@ -167,7 +167,8 @@ def test_packing_round_trip(docs, rows, none):
     assert packing.pack_documents(none, folder).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", " a", "a  b", "a\n b", "a \nb", "it 's\t ok ", "é ü  ", "a b c", "\n \n x"])
+@pytest.mark.parametrize("text", ["", " a", "a  b", "a\n b", "a \nb", "it 's\t ok ", "é ü  ", "a b c", "\n \n x",
+                                  "a <|endoftext|> b", "<|endoftext|>", "<|endoftext|"])
 def test_word_encoder_equals_whole_encoding(text):
     from tokenizers import Tokenizer
 
