@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,52 +28,46 @@ from logweave.llm.frames import load, written
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"  # the same vocabulary
 # The split rule that belongs to this vocabulary.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The one token of this vocabulary that a text can spell out.
 SPELLED = {"<|endoftext|>": 50256}
-MAX_CACHED_WORDS = 400_000
 SLICE_CHARS = 1 << 20
 
 
-class WordEncoder:
-    """Byte-level BPE that encodes each distinct word once.
+def text_encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
+    """A function that gives the byte-level BPE ids of a text as little-endian 32-bit numbers.
 
-    Tokens never span a single space between two words, so such texts are cut
-    there.  Texts with longer runs of white space around a space, or with a token
-    spelled out, are encoded whole.
+    The fast encoder cannot split runs of about a million spaces; texts with such
+    runs go through the slower one.
     """
+    import tiktoken
+    from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer_dir: str):
-        import tiktoken
+    with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as f:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
+    bpe = tiktoken.Encoding("texts", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=SPELLED)
 
-        with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as f:
-            ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
-        self._bpe = tiktoken.Encoding("words", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=SPELLED)
-        self._whole = re.compile("|".join([r"\s | \s", *map(re.escape, SPELLED)]))
-        self._words: dict[str, bytes] = {}
+    @cache
+    def slow() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(tokenizer_dir, TOKENIZER))
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
+    def encode(text: str) -> bytes:
+        try:
+            ids = bpe.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            ids = np.array(slow().encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit numbers."""
-        if self._whole.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        words = self._words
-        if len(words) > MAX_CACHED_WORDS:
-            words.clear()
-        for w in set(rest).difference(words):
-            words[w] = self._encode(" " + w)
-        return self._encode(first) + b"".join(map(words.__getitem__, rest))
+    return encode
 
 
 def _pieces(tokenizer_dir: str, capacity: int, end_id: int):
     """Cut each document's ids into pieces, numbered among the pieces of equal length of this task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer_dir), array("I", [end_id]).tobytes()
+        encode, end = text_encoder(tokenizer_dir), end_id.to_bytes(4, "little")
         seen, part = [0] * (capacity + 1), TaskContext.get().partitionId()
         rows: list[tuple] = []
         size = 0

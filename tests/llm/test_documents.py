@@ -168,13 +168,14 @@ def test_packing_round_trip(docs, rows, none):
 
 
 @pytest.mark.parametrize("text", ["", " a", "a  b", "a\n b", "a \nb", "it 's\t ok ", "é ü  ", "a b c", "\n \n x",
-                                  "a <|endoftext|> b", "<|endoftext|>", "<|endoftext|"])
-def test_word_encoder_equals_whole_encoding(text):
+                                  "a <|endoftext|> b", "<|endoftext|>", "<|endoftext|", "a" + " " * 2_000_000 + "b"],
+                         ids=range(13))
+def test_ids_equal_those_of_the_tokenizer_file(text):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    got = np.frombuffer(packing.WordEncoder(folder)(text), "<u4").tolist()
+    got = np.frombuffer(packing.text_encoder(folder)(text), "<u4").tolist()
     assert got == exact.encode(text, add_special_tokens=False).ids
 
 
