@@ -12,6 +12,8 @@ TOKEN = re.compile(
     r"|</?[a-z!?][^>]*+>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+DEEPEST = 250  # elements nested deeper than this become neighbours
+
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog dir div dl dt
 fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol
 optgroup option p pre section select summary table tbody td tfoot th thead tr ul""".split())
@@ -67,7 +69,7 @@ def read_page(page: str) -> tuple[tuple[tuple[str, int], ...], list[tuple[int, s
             text.clear()
 
     def push(tag: str, label: str) -> None:
-        parent = stack[-1][1]
+        parent = stack[min(len(stack), DEEPEST) - 1][1]
         before = last[parent]
         if before < 0 or nodes[before][0] != label:
             nodes.append((label, parent))
@@ -75,6 +77,9 @@ def read_page(page: str) -> tuple[tuple[tuple[str, int], ...], list[tuple[int, s
             before = last[parent] = len(nodes) - 1
         stack.append((tag, before))
 
+    # Behind the last ">" no tag can end; its signs are text, and looking for their ends would take long.
+    end = page.rfind(">") + 1
+    page = page[:end] + re.sub(r"<(?!!--)", "&lt;", page[end:])
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:

@@ -37,6 +37,14 @@ def test_main_text_without_article_tag(spark, none):
     assert wrappers.extract_main_text(none).count() == 0
 
 
+def test_broken_pages(spark):
+    """Very deep nesting, tags and comments without an end, and signs that begin no tag."""
+    pages = {1: "<div>" * 3000 + "deep", 2: "<p>a<b " * 20_000, 3: "x < y <!-- hidden", 4: "<p>1 < 2 & 3", 5: "<" * 50_000}
+    rows = [(i, f"http://h{i}.example/", html, "h", "t", 0) for i, html in pages.items()]
+    got = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[1] == "deep" and got[3] == "x < y" and got[4] == "1 < 2 & 3" and got[5] == pages[5]
+
+
 def test_tree_matching_keeps_order():
     a, la = [[1, 2, 3], [], [], []], ["", "nav", "p", "div"]
     b, lb = [[1, 2], [], []], ["", "p", "div"]
