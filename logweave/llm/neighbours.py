@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by largest inner product, with multiprobe p-stable hashing.
 
 Each table cuts Gaussian projections into slots; a bucket is one combination of
-slots.  A query visits buckets in the order of the chance that a neighbour lies
-there.  How many it visits is fitted on a bounded sample of queries whose exact
-neighbours are known.  Candidates of all tables are compared exactly.
+slots.  The nearer a bucket lies to a query, the likelier it holds a neighbour, so
+a query visits all buckets within a radius.  The radius is fitted on a bounded
+sample of queries whose exact neighbours are known; where it would take in as
+much as the whole table, every vector is compared.  Candidates are compared exactly.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +27,8 @@ MAX_FUNCTIONS = 8
 SAMPLE_QUERIES = 64
 SAMPLE_RECALL = 0.97
 PART_ROWS = 20_000
+SLOT_BITS = 7  # of a bucket's number, for each function
+TABLE_BITS = SLOT_BITS * MAX_FUNCTIONS
 
 
 def unit(v: np.ndarray, longest: float) -> np.ndarray:
@@ -38,20 +40,21 @@ def unit(v: np.ndarray, longest: float) -> np.ndarray:
 
 @dataclass
 class Hashing:
-    """Projections (tables, functions, dimensions + 1), offsets, slot width and moves between slots."""
+    """Projections (tables, functions, dimensions + 1), offsets, slot width and a query's squared radius in slots."""
 
     axes: np.ndarray
     offsets: np.ndarray
     width: float
     longest: float
-    probes: int = 1
+    radius: float = np.inf
 
     @classmethod
     def draw(cls, dims: int, functions: int, longest: float, seed: int = 0) -> Hashing:
         rng = np.random.default_rng(seed)
         width = 4 / SLOTS / np.sqrt(dims)  # a unit vector's projection spreads over about four deviations
-        axes = rng.normal(0, 1 / np.sqrt(dims), (TABLES, functions, dims + 1))
-        return cls(axes, rng.uniform(0, 1, (TABLES, functions)), width, longest)
+        tables = TABLES if functions else 1
+        axes = rng.normal(0, 1 / np.sqrt(dims), (tables, functions, dims + 1))
+        return cls(axes, rng.uniform(0, 1, (tables, functions)), width, longest)
 
     def places(self, v: np.ndarray, query: bool = False) -> np.ndarray:
         """Slot coordinates (n, tables, functions) before rounding."""
@@ -61,30 +64,24 @@ class Hashing:
             v = unit(v, self.longest)
         return np.einsum("nd,tkd->ntk", v, self.axes) / self.width + self.offsets
 
-    def ranked(self, v: np.ndarray) -> np.ndarray:
-        """Buckets (n, tables, moves, functions) around queries, likeliest first.
-
-        The further a slot lies from the query's projection, the smaller the chance.
-        """
-        k = self.axes.shape[1]
-        reach = 2 if k <= 4 else 1
-        moves = np.array(list(itertools.product(range(-reach, reach + 1), repeat=k)), np.int64)  # one, without functions
-        at = self.places(v, query=True)
-        home = np.floor(at)
-        low = home[:, :, None] + moves - at[:, :, None]
-        gap = np.maximum(0, np.maximum(low, -low - 1))
-        order = np.argsort((gap * gap).sum(axis=-1), axis=-1, kind="stable")
-        slots = home[:, :, None].astype(np.int64) + moves
-        return np.take_along_axis(slots, order[..., None], axis=2)
-
-
-def bucket_ids(slots: np.ndarray) -> np.ndarray:
-    """One number for each combination of slots (tables on the second axis)."""
-    out = np.zeros(slots.shape[:-1], np.int64)
-    for j in range(slots.shape[-1]):
-        out = out * 1000 + slots[..., j] + 500
-    table = np.arange(slots.shape[1]).reshape([1, -1] + [1] * (out.ndim - 2))
-    return out * TABLES + table
+    def buckets(self, v: np.ndarray) -> np.ndarray:
+        """The number of each vector's bucket in every table (n, tables); the outermost slots hold all beyond them."""
+        half = 1 << SLOT_BITS - 1
+        slots = np.clip(np.floor(self.places(v)), -half, half - 1).astype(np.int64) + half
+        out = np.zeros(slots.shape[:2], np.int64) + (np.arange(slots.shape[1]) << TABLE_BITS)
+        for j in range(slots.shape[2]):
+            out += slots[..., j] << SLOT_BITS * j
+        return out
+
+    def gaps(self, at: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Squared distances in slots from queries at ``at`` (n, tables, functions) to ``buckets`` (n or 1, m)."""
+        query, table = np.arange(len(at))[:, None], buckets >> TABLE_BITS
+        out = np.zeros((len(at), buckets.shape[1]))
+        for j in range(at.shape[2]):
+            slot = (buckets >> SLOT_BITS * j & (1 << SLOT_BITS) - 1) - (1 << SLOT_BITS - 1)
+            low = slot - at[query, table, j]
+            out += np.maximum(0, np.maximum(low, -low - 1)) ** 2
+        return out
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -124,7 +121,7 @@ def best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
     return [q[keep], v[keep], s[keep]]
 
 
-def _search(k: int):
+def _search(k: int, hashing: Hashing):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         if vectors.num_rows and queries.num_rows:
@@ -132,25 +129,40 @@ def _search(k: int):
             order = np.lexsort((ids, buckets))
             v, ids, buckets = v[order], ids[order], buckets[order]
             q, query_ids = _matrix(queries["v"]), queries["id"].to_numpy()
-            visits = queries["buckets"].combine_chunks()
-            visitor, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
-            pieces = [found]
-            for bucket in np.unique(visited):
-                lo, hi = np.searchsorted(buckets, [bucket, bucket + 1])
-                who = visitor[visited == bucket]
-                if hi > lo:
+            at = hashing.places(q, query=True)
+            pieces, size = [found], 0
+            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            for lo, hi in zip(starts, np.append(starts[1:], len(buckets))):
+                who = np.flatnonzero(hashing.gaps(at, buckets[None, lo:lo + 1])[:, 0] <= hashing.radius)
+                if len(who):
                     pieces.append(nearest(q[who], query_ids[who], v[lo:hi], ids[lo:hi], k))
+                    size += len(pieces[-1][0])
+                if size > 2_000_000:
+                    pieces, size = [best([np.concatenate(c) for c in zip(*pieces)], k)], 0
             found = best([np.concatenate(c) for c in zip(*pieces)], k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     return search
 
 
+def placed_in(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    """``vectors`` (id, v) with ``bucket``, one row for each table."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                buckets = pa.array(list(hashing.buckets(_matrix(b.column("v")))), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*b.columns, buckets], ["id", "v", "buckets"])
+
+    return (vectors.mapInArrow(hashed, "id long, v array<double>, buckets array<long>")
+            .select("id", "v", F.explode("buckets").alias("bucket")))
+
+
 def fit_hashing(vectors: DataFrame, rows: int, longest: float, k: int) -> Hashing:
-    """Hash functions for ``rows`` vectors, and how many buckets a query visits.
+    """Hash functions for ``rows`` vectors, and how far from a query buckets are visited.
 
     The exact neighbours of at most SAMPLE_QUERIES vectors, found in one pass,
-    tell how many buckets hold SAMPLE_RECALL of them.
+    tell which radius reaches SAMPLE_RECALL of them.  If its buckets hold as many
+    rows as there are vectors, one table without a limit costs no more and misses nothing.
     """
     sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_QUERIES).toArrow()
     q, ids = _matrix(sample["v"]), sample["id"].to_numpy()
@@ -171,12 +183,16 @@ def fit_hashing(vectors: DataFrame, rows: int, longest: float, k: int) -> Hashin
     order = W.partitionBy("q").orderBy(F.desc("s"))
     near = (vectors.mapInArrow(exact, "q long, s double, v array<double>")
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).toArrow())
-    where = bucket_ids(np.floor(hashing.places(_matrix(near["v"]))).astype(np.int64))
     asked = {i: n for n, i in enumerate(ids)}
-    visits = bucket_ids(hashing.ranked(q))[[asked[i] for i in near["q"].to_pylist()]]
-    hit = visits == where[:, :, None]
-    needed = np.where(hit.any(axis=2), hit.argmax(axis=2) + 1, visits.shape[2]).min(axis=1)
-    hashing.probes = int(np.quantile(needed, SAMPLE_RECALL, method="higher"))
+    at = hashing.places(q, query=True)
+    needed = hashing.gaps(at[[asked[i] for i in near["q"].to_pylist()]], hashing.buckets(_matrix(near["v"]))).min(axis=1)
+    hashing.radius = float(np.quantile(needed, SAMPLE_RECALL, method="higher")) + 1e-9
+
+    sizes = placed_in(vectors, hashing).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    buckets, held = sizes["bucket"].to_numpy(), sizes["n"].to_numpy()
+    visited = np.mean([held[hashing.gaps(a[None], buckets[None])[0] <= hashing.radius].sum() for a in at])
+    if visited >= rows:
+        hashing.axes, hashing.offsets, hashing.radius = hashing.axes[:1], hashing.offsets[:1], np.inf
     return hashing
 
 
@@ -203,38 +219,33 @@ def search_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: st
     usable = usable.where(F.size("v") == sizes.d)
     hashing = fit_hashing(usable.select("id", "v"), sizes.n, float(np.sqrt(sizes.squares)) * (1 + 1e-12), k)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows:
-                slots = np.floor(hashing.places(_matrix(b.column("v")))).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(list(bucket_ids(slots)), pa.list_(pa.int64()))],
-                                                 ["id", "v", "buckets"])
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i in range(0, b.num_rows, 256):
-                some = b.slice(i, 256)
-                ids = bucket_ids(hashing.ranked(_matrix(some.column("v"))))[:, :, :hashing.probes]
-                yield pa.RecordBatch.from_arrays(
-                    [*some.columns, pa.array(list(ids.reshape(len(ids), -1)), pa.list_(pa.int64()))],
-                    ["id", "v", "buckets"])
-
-    schema = "id long, v array<double>, buckets array<long>"
-    placed = usable.select("id", "v").mapInArrow(hashed, schema).withColumn("bucket", F.explode("buckets"))
-    asked = usable.where("asks").select("id", "v").mapInArrow(visits, schema)
     # Buckets are dealt over parts; one with many vectors fills several.
+    placed = placed_in(usable.select("id", "v"), hashing)
     counts = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("shares"))
     counts = written(counts, "buckets")
     parts = max(partitions(vectors.sparkSession), TABLES * sizes.n // PART_ROWS)
-    part = F.pmod(F.xxhash64("bucket", "share"), F.lit(parts))
+    part = F.pmod(F.xxhash64("bucket", "share"), F.lit(parts)).alias("part")
     left = (placed.join(counts, "bucket").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")))
-            .select(part.alias("part"), "bucket", "id", "v"))
-    where = (asked.select("id", F.explode("buckets").alias("bucket")).join(counts, "bucket")
-             .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-             .groupBy("id", part.alias("part")).agg(F.collect_set("bucket").alias("buckets")))
-    right = where.join(usable.select("id", "v"), "id").select("part", "id", "v", "buckets")
+            .select(part, "bucket", "id", "v"))
+    dealt = (counts.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+             .select(part, "bucket").distinct().orderBy("part").toArrow())
+    buckets, (used, starts) = dealt["bucket"].to_numpy(), np.unique(dealt["part"].to_numpy(), return_index=True)
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every part that holds a bucket within its radius."""
+        step = max(1, 2_000_000 // len(buckets))
+        for b in batches:
+            for i in range(0, b.num_rows, step):
+                some = b.slice(i, step)
+                near = hashing.gaps(hashing.places(_matrix(some.column("v")), query=True), buckets[None]) <= hashing.radius
+                who, where = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
+                for j in range(0, len(who), 10_000):
+                    rows = some.take(pa.array(who[j:j + 10_000]))
+                    yield pa.RecordBatch.from_arrays([pa.array(used[where[j:j + 10_000]]), *rows.columns], ["part", "id", "v"])
+
+    right = usable.where("asks").select("id", "v").mapInArrow(sent, "part long, id long, v array<double>")
     found = left.groupBy("part").cogroup(right.groupBy("part")).applyInArrow(
-        _search(k), "query_id long, vec_id long, score double").distinct()
+        _search(k, hashing), "query_id long, vec_id long, score double").distinct()
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -122,6 +122,34 @@ def test_vector_search(spark, monkeypatch):
     assert neighbours.search_neighbours(frame.where("vec_id > 6000"), "true").count() == 0
 
 
+@pytest.mark.parametrize("longest", [1, 3])
+def test_vector_search_with_many_functions(spark, monkeypatch, longest):
+    """Neighbours several slots away are found, also if one vector is much longer than the others."""
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 8)
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(2000, 16))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[7] *= longest
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.search_neighbours(frame, "vec_id % 20 = 0", k=10).collect()}
+    scores = v[::20] @ v.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    wanted = {(20 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(got & wanted) >= 0.94 * len(wanted)
+
+
+def test_vector_search_visits_near_buckets_only(spark, monkeypatch):
+    """Vectors in tight groups need a small radius."""
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 8)
+    rng = np.random.default_rng(5)
+    v = np.repeat(rng.normal(size=(100, 16)), 20, axis=0) + rng.normal(0, 0.01, (2000, 16))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    assert neighbours.fit_hashing(frame.toDF("id", "v"), 2000, 1.0, 10).radius < np.inf
+    got = neighbours.search_neighbours(frame, "vec_id % 20 = 0", k=10).collect()
+    assert sum(r.query_id // 20 == r.vec_id // 20 for r in got) >= 0.94 * 1000
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (100, 102), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
