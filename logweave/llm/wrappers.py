@@ -13,6 +13,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ from logweave.llm.host_trust import host_and_path
 
 MERGE_GROUPS = 16
 OPEN_HOSTS = 2000  # templates that a task holds before it hands them on
-CONTAINERS = frozenset("html body div section center table tbody tr td".split())
+CONTAINERS = frozenset("html body div section center table tbody tr td article main".split())
 HEADINGS = frozenset("h1 h2".split())
-SETTLED = 5  # pages after which an unchanged text counts as template
+SETTLED = 5  # pages after which a text that stays the same beside other articles counts as template
 
 
 def matching(a: Sequence[Sequence], b: Sequence[Sequence], labels_a: Sequence[str],
@@ -72,16 +73,31 @@ def _children(parents: Sequence[int]) -> list[list[int]]:
     return out
 
 
+@lru_cache(1000)
+def parts(nodes: tuple[tuple[str, int], ...]) -> tuple[list[bool], list[bool]]:
+    """Which nodes are menus, adverts and the like, and which lie in an article or main element."""
+    noise, inside = [False] * len(nodes), [False] * len(nodes)
+    for x, (label, p) in enumerate(nodes[1:], 1):
+        tag, *names = label.split()
+        inside[x] = inside[p] or tag in ("article", "main")
+        own = tag in NOISE_TAGS or is_noise(names) or (
+            not inside[x] and (tag in HEADS or is_noise(names, HEADS)))
+        noise[x] = noise[p] or own and tag not in ("html", "body", "article", "main")
+    return noise, inside
+
+
 class Template:
     """The merged tree of a host's pages.
 
     ``facts`` holds for each node its pages, the checksum of its text, whether
-    that text varies, and its characters.
+    that text varies, its characters, the checksum of the longest text on its
+    pages, and whether that varies.  Copies of one article share the longest text,
+    so what stays the same on them is not taken for template.
     """
 
     def __init__(self) -> None:
         self.labels, self.parents, self.children = [""], [-1], [[]]
-        self.facts: list[list] = [[0, 0, False, 0]]
+        self.facts: list[list] = [[0, 0, False, 0, 0, False]]
         self._seen: dict[tuple, list[int]] = {}
 
     def align(self, nodes: tuple[tuple[str, int], ...], grow: bool = True) -> list[int]:
@@ -98,7 +114,7 @@ class Template:
                     self.labels.append(labels[i])
                     self.parents.append(parent)
                     self.children.append([])
-                    self.facts.append([0, 0, False, 0])
+                    self.facts.append([0, 0, False, 0, 0, False])
                     self.children[parent].insert(after.get(parent, 0), places[i])
                 if places[i] >= 0:
                     after[parent] = self.children[parent].index(places[i]) + 1
@@ -109,10 +125,11 @@ class Template:
 
     def add(self, nodes: tuple[tuple[str, int], ...], facts: Sequence[Sequence]) -> None:
         """Fold in a page or another template."""
-        for place, (pages, print_, varies, chars) in zip(self.align(nodes), facts):
+        for place, (pages, print_, varies, chars, longest, others) in zip(self.align(nodes), facts):
             own = self.facts[place]
             own[2] = own[2] or varies or (own[0] > 0 and own[1] != print_)
-            own[0], own[1], own[3] = own[0] + pages, print_, own[3] + chars
+            own[5] = own[5] or others or (own[0] > 0 and own[4] != longest)
+            own[0], own[1], own[3], own[4] = own[0] + pages, print_, own[3] + chars, longest
 
     def dump(self) -> str:
         """The tree in page order as JSON."""
@@ -134,21 +151,25 @@ class Template:
     def slots(self) -> list[bool]:
         """Which nodes hold main text."""
         n = len(self.labels)
-        words = [label.split() or [""] for label in self.labels]
-        inside, noise = [False] * n, [False] * n
-        order = [0]
-        for x in order:
-            order += self.children[x]
-        for x in order[1:]:
-            tag, names, p = words[x][0], words[x][1:], self.parents[x]
-            inside[x] = inside[p] or tag in ("article", "main")
-            own = tag in NOISE_TAGS or is_noise(names) or (
-                not inside[x] and (tag in HEADS or is_noise(names, HEADS)))
-            noise[x] = noise[p] or own and tag not in ("html", "body", "article", "main")
-        moving = any(f[2] for x, f in enumerate(self.facts) if not noise[x])
-        mass = [0 if noise[x] or moving and not f[2] else f[3] for x, f in enumerate(self.facts)]
-        heading = [words[x][0] in HEADINGS and mass[x] > 0 for x in range(n)]
-        for x in reversed(order[1:]):
+        tags = [(label.split() or [""])[0] for label in self.labels]
+        noise, inside = parts(tuple(zip(self.labels, self.parents)))
+        # An element is content if text of its own, paragraphs and lists included, is most of what varies in it.
+        near = [f[3] if f[2] and not noise[x] else 0 for x, f in enumerate(self.facts)]
+        below = near[:]
+        for x in range(n - 1, 0, -1):
+            below[self.parents[x]] += below[x]
+            if tags[x] not in CONTAINERS:
+                near[self.parents[x]] += near[x]
+        prose = [2 * a > b for a, b in zip(near, below)]
+        content = inside[:]
+        for x in range(1, n):
+            p = self.parents[x]
+            content[x] |= content[p] or prose[x] and tags[x] not in ("html", "body") or (
+                prose[p] and tags[x] not in CONTAINERS)
+        fixed = [f[0] >= SETTLED and not f[2] and f[5] and not c for f, c in zip(self.facts, content)]
+        mass = [0 if noise[x] or fixed[x] else f[3] for x, f in enumerate(self.facts)]
+        heading = [tags[x] in HEADINGS and mass[x] > 0 for x in range(n)]
+        for x in range(n - 1, 0, -1):
             mass[self.parents[x]] += mass[x]
             heading[self.parents[x]] |= heading[x]
 
@@ -156,15 +177,14 @@ class Template:
         while self.children[main]:
             best = max(self.children[main], key=mass.__getitem__)
             rest = [c for c in self.children[main] if c != best]
-            if words[main][0] in ("article", "main") or mass[best] < 0.8 * mass[main] or any(
-                    heading[c] for c in rest) or words[best][0] not in CONTAINERS | {"article", "main"}:
+            if tags[main] in ("article", "main") or mass[best] < 0.8 * mass[main] or any(
+                    heading[c] for c in rest) or tags[best] not in CONTAINERS:
                 break
             main = best
         keep = [False] * n
-        for x in order:
+        for x in range(n):
             if x == main or x and keep[self.parents[x]]:
                 keep[x] = not noise[x]
-        fixed = [moving and f[0] >= SETTLED and not f[2] and f[3] > 0 for f in self.facts]
         return [k and not f for k, f in zip(keep, fixed)]
 
 
@@ -172,8 +192,11 @@ def _page_facts(nodes: tuple, blocks: list[tuple[int, str]]) -> list[list]:
     texts: dict[int, list[str]] = defaultdict(list)
     for node, text in blocks:
         texts[node].append(text)
-    return [[1, zlib.crc32("\n".join(texts[i]).encode("utf-8", "replace")), False, sum(map(len, texts[i]))]
-            if i in texts else [1, 0, False, 0] for i in range(len(nodes))]
+    own = {i: (zlib.crc32("\n".join(t).encode("utf-8", "replace")), sum(map(len, t))) for i, t in texts.items()}
+    noise, _ = parts(nodes)
+    longest = max((own[i] for i in own if not noise[i]), key=lambda o: o[1], default=(0, 0))[0]
+    return [[1, own[i][0], False, own[i][1], longest, False] if i in own else [1, 0, False, 0, longest, False]
+            for i in range(len(nodes))]
 
 
 def _dumped(found: dict[str, Template]) -> pa.RecordBatch:

@@ -37,6 +37,28 @@ def test_main_text_without_article_tag(spark, none):
     assert wrappers.extract_main_text(none).count() == 0
 
 
+def main_texts(spark, bodies):
+    """The main text of made-up pages, ``bodies`` by host."""
+    rows = [(i, f"http://{host}/{i}", f"<html><body>{body}</body></html>", host, "t", 0)
+            for host, pages in bodies.items() for i, body in enumerate(pages)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    return {(r.host, r.page_id): r.text.split("\n") for r in found}
+
+
+def test_unchanged_text_of_articles(spark):
+    """Copies of one article beside a counter, and equal headings in different articles."""
+    story = "<h2>Title</h2><p>" + "The same story. " * 20
+    got = main_texts(spark, {
+        "copies": [f"<div class=text>{story}</div><div>Visits {i}</div>" for i in range(8)],
+        "marked": [f"<article>{story}</article><div>Visits {i}</div>" for i in range(8)],
+        "heads": [f"<div class=text><p>{f'Story {i}. ' * 20}</p><h3>Sources</h3><ul><li>Book {i}</ul></div><div>Rights</div>"
+                  for i in range(8)]})
+    for i in range(8):
+        for host in ("copies", "marked"):
+            assert got[host, i][:2] == ["Title", ("The same story. " * 20).strip()]
+        assert got["heads", i] == [(f"Story {i}. " * 20).strip(), "Sources", f"Book {i}"]
+
+
 def test_broken_pages(spark):
     """Very deep nesting, tags and comments without an end, and signs that begin no tag."""
     pages = {1: "<div>" * 3000 + "deep", 2: "<p>a<b " * 20_000, 3: "x < y <!-- hidden", 4: "<p>1 < 2 & 3", 5: "<" * 50_000}
