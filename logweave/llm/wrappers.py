@@ -2,9 +2,9 @@
 
 The pages of a host share a template.  Their trees are aligned by simple tree
 matching and folded into one tree that remembers which nodes keep the same text
-on every page and which vary.  The region that holds the varying text is the
-slot of the article; everything outside it, and menus, adverts, comments and the
-like inside it, belong to the template.
+on every page and which vary.  Every varying part is a slot of the main text, in
+whichever layout it occurs.  Text that stays the same beside different articles,
+and menus, adverts, comments and the like, belong to the template.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from logweave.llm.host_trust import host_and_path
 MERGE_GROUPS = 16
 OPEN_HOSTS = 2000  # templates that a task holds before it hands them on
 CONTAINERS = frozenset("html body div section center table tbody tr td article main".split())
-HEADINGS = frozenset("h1 h2".split())
 SETTLED = 5  # pages after which a text that stays the same beside other articles counts as template
 
 
@@ -167,25 +166,7 @@ class Template:
             content[x] |= content[p] or prose[x] and tags[x] not in ("html", "body") or (
                 prose[p] and tags[x] not in CONTAINERS)
         fixed = [f[0] >= SETTLED and not f[2] and f[5] and not c for f, c in zip(self.facts, content)]
-        mass = [0 if noise[x] or fixed[x] else f[3] for x, f in enumerate(self.facts)]
-        heading = [tags[x] in HEADINGS and mass[x] > 0 for x in range(n)]
-        for x in range(n - 1, 0, -1):
-            mass[self.parents[x]] += mass[x]
-            heading[self.parents[x]] |= heading[x]
-
-        main = 0  # go down while one part holds nearly all of the varying text and its headings
-        while self.children[main]:
-            best = max(self.children[main], key=mass.__getitem__)
-            rest = [c for c in self.children[main] if c != best]
-            if tags[main] in ("article", "main") or mass[best] < 0.8 * mass[main] or any(
-                    heading[c] for c in rest) or tags[best] not in CONTAINERS:
-                break
-            main = best
-        keep = [False] * n
-        for x in range(n):
-            if x == main or x and keep[self.parents[x]]:
-                keep[x] = not noise[x]
-        return [k and not f for k, f in zip(keep, fixed)]
+        return [not a and not b for a, b in zip(noise, fixed)]
 
 
 def _page_facts(nodes: tuple, blocks: list[tuple[int, str]]) -> list[list]:

@@ -59,6 +59,17 @@ def test_unchanged_text_of_articles(spark):
         assert got["heads", i] == [(f"Story {i}. " * 20).strip(), "Sources", f"Book {i}"]
 
 
+def test_all_parts_and_layouts(spark):
+    """A lead and an end in parts of their own, and a layout that few pages have."""
+    story = [f"<div class=lead>Lead {i}</div><div class=story><p>{f'Story {i}. ' * 20}</div><div class=end>End {i}</div>"
+             "<div class=legal>Rights</div>" for i in range(18)]
+    brief = [f"<div class=brief><p>Brief {i}</div><div class=legal>Rights</div>" for i in range(18, 20)]
+    got = main_texts(spark, {"news": story + brief})
+    for i in range(18):
+        assert got["news", i] == [f"Lead {i}", (f"Story {i}. " * 20).strip(), f"End {i}"]
+    assert got["news", 18] == ["Brief 18"] and got["news", 19] == ["Brief 19"]
+
+
 def test_broken_pages(spark):
     """Very deep nesting, tags and comments without an end, and signs that begin no tag."""
     pages = {1: "<div>" * 3000 + "deep", 2: "<p>a<b " * 20_000, 3: "x < y <!-- hidden", 4: "<p>1 < 2 & 3", 5: "<" * 50_000}
