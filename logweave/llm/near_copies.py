@@ -265,7 +265,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     source = source.withColumn("text_key", F.xxhash64("text"))
     sketch = written(source.mapInArrow(
         _sketch, f"id {kind}, text_key long, node binary, bands array<long>, low binary"), "sketches")
-    own = F.struct("id", "text_key")
+    own = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")  # rows with an id come first
     nodes = written(sketch.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min(own).alias("first_row"),
         F.first("bands").alias("bands"), F.first("low").alias("low")), "nodes")
@@ -276,8 +276,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = components(likely)
     groups = written(groups.union(groups.select("root", "root").distinct()), "groups")
 
-    rows = groups.join(nodes.select("node", "copies", "first_row.*"), "node")
-    texts = source.join(rows, ["id", "text_key"]).dropDuplicates(["node"])
+    rows = groups.join(nodes.select("node", "copies", F.col("first_row.id").alias("first_id"),
+                                    F.col("first_row.text_key").alias("first_key")), "node")
+    first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    texts = source.join(rows, first).dropDuplicates(["node"])
     sets = texts.select("text", "root", "node", "copies").mapInArrow(
         _gram_sets, "grams binary, root binary, node binary, copies long")
     checked = written(_grouped(_in_parts(sets, "root"), "root").select(

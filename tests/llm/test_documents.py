@@ -94,6 +94,18 @@ def test_near_groups(docs, rows, none):
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_groups_of_rows_without_id(spark):
+    """Copies without an id are linked like others, and a class is named after its smallest id."""
+    words = _words(random.Random(8), 120)
+    other = _words(random.Random(9), 120)
+    rows = [(None, words), (4, words), (3, words + " more"), (None, words + " again"), (None, other), (None, other + " end")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.class_id, r.links, r.kept) for r in near_copies.near_groups(frame).collect())
+    assert got == Counter([(None, 3, 3, False), (4, 3, 3, False), (3, 3, 3, True), (None, 3, 3, False),
+                           (None, None, 1, True), (None, None, 1, False)])
+    assert near_copies.drop_near_copies(frame).count() == 2
+
+
 def test_large_groups_meet_part_by_part(docs, monkeypatch):
     whole = sorted(near_copies.near_groups(docs).collect(), key=str)
     monkeypatch.setattr(near_copies, "GROUP", 3)
