@@ -42,19 +42,23 @@ def fitting_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFra
                 F.struct(F.length("rule").alias("n"), "rule", "start", "verdict")))).alias("fits")))
 
 
-def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``src``, ``dst``, ``n``: links between different hosts of the crawl.
+def page_links(pages: DataFrame) -> DataFrame:
+    """``src``, ``dst``, ``n``: the absolute links of ``pages`` (host, html), also to hosts without a page."""
+    return (pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all(
+        "html", F.lit(LINK), 1)).alias("dst")).select("src", ascii_lower(F.col("dst")).alias("dst"))
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+
 
-    Besides the pages' absolute links, a host and the one directly above it
+def host_links(found: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``src``, ``dst``, ``n``: links between different hosts.
+
+    Besides the links ``found`` on pages, a host and the one directly above it
     (``m.news.example`` and ``news.example``) count as linked both ways.
     """
     known = hosts.select(F.col("host").alias("dst"))
-    found = (pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all(
-        "html", F.lit(LINK), 1)).alias("dst")).select("src", ascii_lower(F.col("dst")).alias("dst"))
-        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
     up = hosts.select(F.col("host").alias("src"), F.regexp_replace("host", r"^[^.]*\.", "").alias("dst"),
                       F.lit(1).cast("long").alias("n")).join(known, "dst").select("src", "dst", "n")
-    return (found.join(known, "dst").select("src", "dst", "n").union(up).union(up.select("dst", "src", "n"))
+    return (found.union(up).union(up.select("dst", "src", "n"))
             .where("src <> dst").groupBy("src", "dst").agg(F.sum("n").alias("n")))
 
 
@@ -103,7 +107,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
     host, path = host_and_path(F.coalesce(F.col(url_col), F.lit("")))
     (fit,) = free_names(pages, "fitting_rule")
     placed = pages.withColumns({"host": host, "path": path})
-    hosts = written(placed.select("host").distinct(), "hosts")
+    found = written(page_links(placed.select("host", F.col(html_col).alias("html"))), "page-links")
+    crawled = placed.select("host").distinct()
+    # Blocked and trusted hosts count even if they are only linked.
+    hosts = written(crawled.union(found.select("dst")).distinct(), "hosts")
     fits = written(fitting_rules(hosts, rules), "host-rules")
 
     # Any allowed part makes a host trusted; only a block of the whole host makes it distrusted.
@@ -111,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
     blocked = F.exists("fits", lambda r: (r["verdict"] == "block") & (r["start"] == "/"))
     seeds = fits.where(allowed | blocked).select("host", F.when(allowed, 1).otherwise(-1).alias("kind"),
                                                  F.lit(1.0).alias("seed"))
-    links = host_links(placed.select("host", F.col(html_col).alias("html")), hosts)
+    links = host_links(found, hosts)
     known = written(hosts.join(fits, "host", "left").join(spread_trust(links, seeds), "host", "left"), "host-trust")
 
     chosen = F.get(F.filter("fits", lambda r: F.startswith(F.col("path"), r["start"])), F.lit(0))

@@ -102,6 +102,15 @@ def test_rules_and_trust(spark, none):
     assert host_trust.judge_urls(none).count() == 0
 
 
+def test_links_to_hosts_without_pages(spark):
+    """Made-up hosts that link to a blocked host, or are linked by nobody, without its pages in the table."""
+    rows = [(1, "http://friend.com/", '<a href="https://uncrawled.net/x">l</a>', "", "", 1), (2, "http://calm.com/", "", "", "", 1)]
+    got = {r.host: r for r in host_trust.judge_urls(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert set(got) == {"friend.com", "calm.com"}
+    assert got["friend.com"].verdict == "block" and got["friend.com"].distrust > 0
+    assert got["calm.com"].verdict == "allow"
+
+
 def test_archive_round_trip(spark, none, monkeypatch):
     monkeypatch.setattr(archives, "BLOCK_ENTRIES", 3)
     texts = ["<p>é</p>", "", None, "same", "same", "same", "x" * 200_000, "a\r\n\r\nb"]
