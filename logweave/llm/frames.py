@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,27 @@ def unit_hash(*cols: Column) -> Column:
     """A repeatable pseudo-random double strictly between 0 and 1 for the given values."""
     bits = F.xxhash64(*cols).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits.cast("double") + 0.5) / F.lit(float(1 << 52))
+
+
+def most_frequent(counts: DataFrame, count_col: str, limit: int) -> DataFrame:
+    """The rows with the highest counts, at most ``limit`` of them.
+
+    Counts are compared in steps of about a twelfth, so equal counts stay or go
+    together and only one row for each step reaches the driver.
+    """
+    step = F.floor(F.log2(count_col) * 8)
+    sizes = {r[0]: r[1] for r in counts.groupBy(step).count().collect()}
+    least, total = max(sizes, default=0) + 1, 0
+    for at in sorted(sizes, reverse=True):
+        total += sizes[at]
+        if total > limit:
+            break
+        least = at
+    return counts.where(step >= least)
+
+
+def joined(table: pa.Array, places: np.ndarray) -> memoryview:
+    """The binary values at ``places`` of ``table`` (64-bit offsets), one after the other."""
+    values = table.take(pa.array(places))
+    _, ends, data = values.buffers()
+    return memoryview(data or b"").cast("B")[:np.frombuffer(ends, np.int64)[len(values)]]
