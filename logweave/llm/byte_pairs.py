@@ -1,9 +1,9 @@
 """Byte-level BPE with Spark expressions.
 
-A text splits into short words, and the same words come back all the time.  So
-only distinct words are encoded: Spark looks up which parts of a word are tokens,
-and folds their merges over the word's bytes in the order of their ranks.  While that happens,
-every token is one character, so a merge is a plain text replacement.
+The same words come back all the time, so only distinct words are encoded: Spark looks
+up which parts of a word are tokens, and folds their merges over the word's bytes in the
+order of their ranks.  While that happens, every token is one character, so a merge is a
+plain text replacement.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.frames import joined, load, most_frequent, written
+from logweave.llm.text_pieces import BETWEEN, numbered
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # Letters and numbers of Unicode 14 to 16, which older Java versions do not know, as ranges of code points.
@@ -50,7 +52,7 @@ PRETOKENS = (rf"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{L
 TOKEN_CHAR = 0x10000  # the character of token 0
 SLOTS = 1 << 16
 KNOWN_WORDS, KNOWN_BYTES = 1 << 19, 32
-SLICE_WORDS = 1 << 21
+SLICE_WORDS = 1 << 20
 
 
 def read_ranks(tokenizer_dir: str) -> dict[bytes, int]:
@@ -68,8 +70,8 @@ def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def encode_words(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens of a word, each as the character ``TOKEN_CHAR`` plus its id."""
+def encode_words(text: Column, ranks: dict[bytes, int]) -> Column:
+    """The tokens of a short text, each as the character ``TOKEN_CHAR`` plus its id."""
     def char(token: bytes) -> str:
         return chr(TOKEN_CHAR + ranks[token])
 
@@ -77,24 +79,30 @@ def encode_words(word: Column, ranks: dict[bytes, int]) -> Column:
     slots: list[list[dict]] = [[] for _ in range(SLOTS)]
     for token in ranks:
         if len(token) > 1:
-            text = token.decode("latin-1")
-            slots[crc32(text.encode()) % SLOTS].append(
+            spelled = token.decode("latin-1")
+            slots[crc32(spelled.encode()) % SLOTS].append(
                 {"rank": ranks[token], "pair": "".join(map(char, _halves(token, ranks))), "merged": char(token),
-                 "text": text})
+                 "text": spelled})
     merges = F.from_json(F.lit(json.dumps(slots, ensure_ascii=False)),
                          "array<array<struct<rank: int, pair: string, merged: string, text: string>>>")
     longest = max(map(len, ranks))
 
-    text = F.decode(word.cast("binary"), "ISO-8859-1")  # one character for each byte
-    size = F.length(text)
-    parts = F.flatten(F.transform(F.sequence(F.lit(1), size - 1), lambda at: F.transform(
-        F.sequence(F.lit(2), F.least(size - at + 1, F.lit(longest))), lambda n: F.substring(text, at, n))))
-    found = F.flatten(F.transform(parts, lambda part: F.filter(
-        F.get(merges, (F.crc32(part.cast("binary")) % SLOTS).cast("int")), lambda merge: merge.text == part)))
     every = bytes(range(256))
-    single = F.translate(text, every.decode("latin-1"), "".join(char(every[i:i + 1]) for i in every))
-    return F.when(size < 2, single).otherwise(F.aggregate(
-        F.sort_array(found), single, lambda tokens, merge: F.replace(tokens, merge.pair, merge.merged)))
+    singles = "".join(char(every[i:i + 1]) for i in every)
+
+    def encode(word: Column) -> Column:
+        size = F.length(word)
+        parts = F.flatten(F.transform(F.sequence(F.lit(1), size - 1), lambda at: F.transform(
+            F.sequence(F.lit(2), F.least(size - at + 1, F.lit(longest))), lambda n: F.substring(word, at, n))))
+        found = F.flatten(F.transform(parts, lambda part: F.filter(
+            F.get(merges, (F.crc32(part.cast("binary")) % SLOTS).cast("int")), lambda merge: merge.text == part)))
+        single = F.translate(word, every.decode("latin-1"), singles)
+        return F.when(size < 2, single).otherwise(F.aggregate(
+            F.sort_array(found), single, lambda tokens, merge: F.replace(tokens, merge.pair, merge.merged)))
+
+    words = F.transform(F.regexp_extract_all(text, F.lit(PRETOKENS), F.lit(0)),
+                        lambda word: F.decode(word.cast("binary"), "ISO-8859-1"))  # one character for each byte
+    return F.array_join(F.transform(words, encode), "")
 
 
 def _token_lists(tokens: pa.Array) -> pa.LargeListArray:
@@ -106,25 +114,40 @@ def _token_lists(tokens: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update(BETWEEN.split(text.as_py() or ""))
+            if len(counts) > SLICE_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
 def _split(known: object):
     """Words without known tokens, one a row, before the documents that refer to them by number."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "word", "places"]
         words_known = known.value[0]
         for batch in batches:
-            ids, lists = batch.column(0), batch.column(1)
-            found = lists.flatten().dictionary_encode()
-            place = pc.index_in(found.dictionary, words_known)
-            fresh = found.dictionary.filter(place.is_null())
-            places = place.to_numpy(zero_copy_only=False).copy() if place.null_count else place.to_numpy()
-            if place.null_count:
-                places[np.isnan(places)] = len(words_known) + np.arange(len(fresh))
+            ids = batch.column(0)
+            words, numbers, ends = numbered(t.as_py() for t in batch.column(1))
+            words = pa.array(words, pa.string())
+            place = pc.index_in(words, words_known)
+            unknown = place.is_null().to_numpy(zero_copy_only=False)
+            places = place.fill_null(0).to_numpy().copy()
+            places[unknown] = len(words_known) + np.arange(unknown.sum())
+            fresh = words.filter(pa.array(unknown))
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(fresh), ids.type), fresh, pa.nulls(len(fresh), pa.list_(pa.int32()))], names)
-            codes = pa.array(places.astype(np.int32)[found.indices.to_numpy()])
-            offsets = pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py())
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.nulls(len(ids), pa.string()), pa.ListArray.from_arrays(offsets, codes)], names)
+            yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.string()), pa.ListArray.from_arrays(
+                pa.array(ends.astype(np.int32)), pa.array(places[numbers]))], names)
 
     return split
 
@@ -166,20 +189,21 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
 
     Texts are encoded as they are: nothing in them stands for a special token.  The most
     frequent words are encoded once for all texts, in a table of bounded size, and
-    every other word once for each batch of documents.  A NULL text counts as empty and has no
+    every other
+    word once for each batch of documents.  A NULL text counts as empty and has no
     tokens.  Repeated rows stay; other columns are not carried.
     """
     spark, ranks = docs.sparkSession, read_ranks(tokenizer_dir)
-    split = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(
-        F.coalesce(F.col(text_col), F.lit("")), F.lit(PRETOKENS), F.lit(0)).alias("words"))
-    counts = written(split.select(F.explode("words").alias("word")).groupBy("word").count(), "words")
-    frequent = most_frequent(counts.where(F.octet_length("word") <= KNOWN_BYTES), "count", KNOWN_WORDS)
+    counts = written(docs.select(text_col).mapInArrow(_count_words, "word string, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    frequent = most_frequent(counts.where(F.octet_length("word") <= KNOWN_BYTES), "n", KNOWN_WORDS)
     frequent = frequent.select("word", encode_words(F.col("word"), ranks).alias("tokens")).toArrow().combine_chunks()
     known = spark.sparkContext.broadcast(tuple(
         pa.concat_arrays(frequent.column(c).chunks or [pa.array([], pa.string())]) for c in ("word", "tokens")))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = split.mapInArrow(_split(known), f"id {kind}, word string, places array<int>")
+    rows = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
+        _split(known), f"id {kind}, word string, places array<int>")
     rows = rows.select("id", encode_words(F.col("word"), ranks).alias("tokens"), "places")
     return rows.mapInArrow(_assemble(known), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 

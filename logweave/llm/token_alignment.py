@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -22,31 +21,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.frames import joined, load, most_frequent, written
+from logweave.llm.text_pieces import numbered
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"  # the same vocabulary
 PIECE_MODEL = "piece_bpe_32k.model"
 # The split rule that belongs to the byte-level vocabulary.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Both tokenizers start a new token at a single space between other characters.
-CUT = re.compile(r"(?<=\S) (?=\S)")
-SLICE_CHARS = 1 << 16
-SLICE_LINKS = 1 << 21
+LINK = np.dtype([("a", "<u2"), ("b", "<u2"), ("starts", "u1")])
+SLICE_PIECES = 1 << 14
+SLICE_BYTES = 1 << 24
+SLICE_PAIRS = 1 << 21
 HOT_PAIRS = 1 << 19
 A_STARTS, B_STARTS, GROUP_STARTS = 1, 2, 4
 
 
-def slices(text: str) -> Iterator[str]:
-    """Parts of a text that both tokenizers treat on their own; the space between two parts is left out."""
-    at = 0
-    while True:
-        cut = CUT.search(text, at + SLICE_CHARS)
-        yield text[at:cut.start() if cut else len(text)]
-        if not cut:
-            return
-        at = cut.end()
-
-
 class Tokenizers:
     """Token ids and token bytes of both vocabularies."""
 
@@ -78,15 +67,14 @@ class Tokenizers:
         found.encode_special_tokens = True
         return found
 
-    def encode(self, part: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of a space and ``part`` in both vocabularies, None if one of them cannot spell it."""
-        spaced = " " + part
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of ``text``, which begins with a space, in both vocabularies; None if one of them cannot spell it."""
         try:
-            a = np.array(self.byte_level.encode_ordinary(spaced), np.int32)
+            a = np.array(self.byte_level.encode_ordinary(text), np.int32)
         except ValueError:  # a run of about a million spaces
-            a = np.array(self._patient.encode(spaced, add_special_tokens=False).ids, np.int32)
-        b = np.array(self.piece_level.encode(part), np.int32)
-        written_out = spaced.encode()
+            a = np.array(self._patient.encode(text, add_special_tokens=False).ids, np.int32)
+        b = np.array(self.piece_level.encode(text[1:]), np.int32)  # adds the space itself
+        written_out = text.encode()
         return (a, b) if all(joined(*x) == written_out for x in ((self.a_bytes, a), (self.b_bytes, b))) else None
 
 
@@ -111,70 +99,78 @@ def _changes(places: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], places[1:] != places[:-1]])
 
 
-def links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``a, b, starts`` for every pair of overlapping tokens, in text order."""
-    a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+def links(both: Tokenizers, pieces: list[str]) -> list[bytes | None]:
+    """The pairs of overlapping tokens of each piece, as ``LINK`` records in text order.
+
+    None stands for a piece that one vocabulary cannot spell exactly.  All pieces
+    are aligned at once: their tokens never reach from one piece into the next.
+    """
+    ids = both.encode("".join(pieces))
+    if ids is None:
+        half = len(pieces) // 2
+        return links(both, pieces[:half]) + links(both, pieces[half:]) if half else [None]
+    a, b = ids
+    a_ends, b_ends = np.cumsum(both.a_sizes[a]), np.cumsum(both.b_sizes[b])
     groups = last_overlaps(a_ends, b_ends)
     ends = np.union1d(a_ends, b_ends)  # each stretch between two ends belongs to one pair
     at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    starts = _changes(at_a) * A_STARTS + _changes(at_b) * B_STARTS + _changes(groups[at_a]) * GROUP_STARTS
-    return a[at_a], b[at_b], starts.astype(np.int8)
+    found = np.empty(len(ends), LINK)
+    found["a"], found["b"] = a[at_a], b[at_b]
+    found["starts"] = _changes(at_a) * A_STARTS + _changes(at_b) * B_STARTS + _changes(groups[at_a]) * GROUP_STARTS
+    cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in pieces]), "right") * LINK.itemsize
+    data = found.tobytes()
+    return [data[i:j] for i, j in zip([0, *cuts.tolist()], cuts.tolist())]
+
+
+def piece_links(both: Tokenizers, pieces: list[str]) -> list[bytes | None]:
+    """:func:`links` for pieces in any order, in slices; those with white space at an edge stand alone."""
+    alone = [p[1:2].isspace() or p[-1].isspace() for p in pieces]
+    inner = [p for p, edge in zip(pieces, alone) if not edge]
+    found = iter([x for at in range(0, len(inner), SLICE_PIECES) for x in links(both, inner[at:at + SLICE_PIECES])])
+    return [links(both, [p])[0] if edge else next(found) for p, edge in zip(pieces, alone)]
 
 
 def _aligned(tokenizer_dir: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(tokenizer_dir)
         for batch in batches:
-            first, size, rows = 0, 0, []
-            for at, text in enumerate(batch.column(1)):
-                text, parts = text.as_py(), []
-                for part in slices(text) if text else ():
-                    ids = both.encode(part)
-                    if ids is None:
-                        parts = []
-                        break
-                    parts.append(links(*ids, both.a_sizes, both.b_sizes))
-                rows.append(parts)
-                size += sum(len(p[0]) for p in parts)
-                if size > SLICE_LINKS:
-                    yield _link_rows(batch.column(0)[first:at + 1], rows)
-                    first, size, rows = at + 1, 0, []
-            yield _link_rows(batch.column(0)[first:], rows)
+            pieces, numbers, ends = numbered(t.is_valid and t.as_py() and " " + t.as_py() for t in batch.column(1))
+            found = piece_links(both, pieces)
+            unknown = np.array([x is None for x in found], bool)
+            table, first, size = pa.array([x or b"" for x in found], pa.large_binary()), 0, 0
+            rows: list[bytes] = []
+            for at, (i, j) in enumerate(zip(ends, ends[1:]), 1):
+                own = numbers[i:j]
+                rows.append(b"" if unknown[own].any() else bytes(joined(table, own)))
+                size += len(rows[-1])
+                if size > SLICE_BYTES or at == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:at], pa.array(rows, pa.binary())],
+                                                     ["id", "links"])
+                    first, size, rows = at, 0, []
 
     return align
 
 
-def _link_rows(ids: pa.Array, rows: list[list[tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
-    ends = np.cumsum([0] + [sum(len(p[0]) for p in parts) for parts in rows]).astype(np.int32)
-    columns = []
-    for i, kind in enumerate((np.int32, np.int32, np.int8)):
-        values = np.concatenate([np.empty(0, kind)] + [p[i] for parts in rows for p in parts])
-        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
-    return pa.RecordBatch.from_arrays([ids, *columns], ["id", "a", "b", "starts"])
-
-
 def aligned_tokens(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row, id, a, b, starts`` for each document: the token pairs that overlap, in text order.
+    """``row, id, links`` for each document: the token pairs that overlap, in text order.
 
-    ``a`` holds ids of the byte-level vocabulary and ``b`` of the piece vocabulary,
-    for the text with a space in front.  ``starts`` adds up 1 if the A token starts
-    with this pair, 2 if the B token does and 4 if a group does.  NULL and empty texts,
-    and texts that one vocabulary cannot spell exactly, have no pairs.  Repeated rows
+    ``links`` are records of three little-endian numbers (see ``LINK``): the id in the
+    byte-level vocabulary, the id in the piece vocabulary, and what starts with this
+    pair: 1 for the first token, plus 2 for the second, plus 4 for a group.  The text is
+    encoded with a space in front.  NULL and empty texts, and texts that one vocabulary cannot spell exactly, have no pairs.  Repeated rows
     stay, each with a ``row`` number of its own; other columns are not carried.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col)).mapInArrow(
-        _aligned(tokenizer_dir), f"id {kind}, a array<int>, b array<int>, starts array<tinyint>")
+        _aligned(tokenizer_dir), f"id {kind}, links binary")
     return written(found.select(F.monotonically_increasing_id().alias("row"), "*"), "aligned")
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of each row, as one number a pair, with what starts there."""
-    a, b, starts = (batch.column(batch.schema.get_field_index(c)) for c in ("a", "b", "starts"))
-    ends = a.offsets.to_numpy()
-    pairs = (a.values.to_numpy().astype(np.int64) << 32) | b.values.to_numpy()
-    starts = starts.values.to_numpy()
-    return ((pairs[i:j], starts[i:j]) for i, j in zip(ends, ends[1:]))
+    for data in batch.column("links"):
+        links_ = np.frombuffer(data.as_buffer(), LINK)
+        yield (links_["a"].astype(np.int64) << 32) | links_["b"], links_["starts"]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +184,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs, _ in _documents(batch):
             waiting.append(np.unique(pairs))
             size += len(waiting[-1])
-            if size > SLICE_LINKS:
+            if size > SLICE_PAIRS:
                 yield counted()
                 waiting, size = [], 0
     yield counted()
@@ -199,7 +195,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     ``pair`` is the A id times 2^32 plus the B id.
     """
-    counts = aligned.select("a", "b", "starts").mapInArrow(_count_pairs, "pair long, n long") \
+    counts = aligned.select("links").mapInArrow(_count_pairs, "pair long, n long") \
         .groupBy("pair").agg(F.sum("n").alias("n"))
     # An A token has at most as many partners as the other vocabulary has tokens.
     most = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
@@ -214,11 +210,11 @@ def _summaries(known: object, tokenizer_dir: str):
         names = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(size)], pa.large_binary())
         for batch in batches:
             rows = []
-            for links_, starts in _documents(batch):
-                place = np.minimum(np.searchsorted(pairs, links_), len(pairs) - 1)
-                hit = pairs[place] == links_ if len(pairs) else np.zeros(len(links_), bool)
-                place, (rare, times) = place[hit], np.unique(links_[~hit], return_counts=True)
-                rows.append((*_groups(links_, starts, names, size), len(links_), int(best[place].sum()),
+            for found, starts in _documents(batch):
+                place = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
+                hit = pairs[place] == found if len(pairs) else np.zeros(len(found), bool)
+                place, (rare, times) = place[hit], np.unique(found[~hit], return_counts=True)
+                rows.append((*_groups(found, starts, names, size), len(found), int(best[place].sum()),
                              int(counts[place].sum()), [{"pair": p, "times": t} for p, t in zip(rare.tolist(), times.tolist())]))
             kinds = [pa.int64()] * 3 + [pa.string()] + [pa.int64()] * 3 + [RARE]
             columns = zip(*rows) if rows else [[]] * len(kinds)

@@ -101,7 +101,7 @@ def _plain_alignment(folder, text):
 @pytest.mark.parametrize("hot_pairs", [1 << 19, 40, 0])
 def test_alignment(docs, rows, none, folder, monkeypatch, hot_pairs):
     monkeypatch.setattr(token_alignment, "HOT_PAIRS", hot_pairs)
-    monkeypatch.setattr(token_alignment, "SLICE_LINKS", 500)
+    monkeypatch.setattr(token_alignment, "SLICE_PAIRS", 500)
     short = [r for r in rows if len(r[1] or "") < 5000]
     found = {r[1]: _plain_alignment(folder, r[1]) for r in short}
     counts = Counter(pair for r in short for pair in set(found[r[1]][1]))
@@ -122,13 +122,12 @@ def test_alignment(docs, rows, none, folder, monkeypatch, hot_pairs):
     assert token_alignment.alignment_summary(nothing, token_alignment.pair_counts(nothing), folder).count() == 0
 
 
-def test_alignment_of_a_text_in_slices(docs, rows, folder, monkeypatch):
-    whole = token_alignment.aligned_tokens(docs.where("length(text) > 5000"), folder).select("a", "b", "starts").first()
+def test_alignment_of_pieces_equals_that_of_the_whole(docs, rows, folder):
     both = token_alignment.Tokenizers(folder)
     text = max((r[1] or "" for r in rows), key=len)
-    monkeypatch.setattr(token_alignment, "SLICE_CHARS", len(text))
-    a, b, starts = token_alignment.links(*both.encode(text), both.a_sizes, both.b_sizes)
-    assert (whole.a, whole.b, whole.starts) == (a.tolist(), b.tolist(), starts.tolist())
+    whole, = token_alignment.links(both, [" " + text])
+    found = token_alignment.aligned_tokens(docs.where("length(text) > 5000"), folder).select("links").first()
+    assert bytes(found.links) == whole
 
 
 def _runs(text):
