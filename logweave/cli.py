@@ -7,6 +7,8 @@ Examples::
     python -m logweave top-urls-per-host /tables /out/top_urls
     python -m logweave convert-action-log /tables /warehouse/action_log /warehouse/action_log_bad
     python -m logweave sql-task /roster/files.txt '<task json>' /lists
+    python -m logweave publish-site-visits /logs/url_log.txt /lists
+    python -m logweave publish-course-resources /logs/course_log.txt /lists
     python -m logweave word-count-stream broker:9092 news,chat /out/counts /state/counts
 """
 
@@ -26,6 +28,18 @@ def _session() -> SparkSession:
     return spark
 
 
+def _list_stores(p: argparse.ArgumentParser, list_root: str | None, redis: str | None):
+    """A factory of clients for the list store that the arguments name."""
+    from logweave.sources.lists import FileListStore, RedisListStore
+
+    if redis:
+        host, _, port = redis.partition(":")
+        return lambda: RedisListStore(host, int(port or 6379))
+    if not list_root:
+        p.error("name a list folder or --redis")
+    return lambda: FileListStore(list_root)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     p = argparse.ArgumentParser(prog="logweave")
     sub = p.add_subparsers(dest="job", required=True)
@@ -56,6 +70,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     q.add_argument("list_root", nargs="?", default=None, help="shared folder of the list store")
     q.add_argument("--redis", default=None, help="host:port of a Redis server to push to instead")
 
+    for job, text in (("publish-site-visits", "push visits to allowed sites as JSON, onto one list per host"),
+                      ("publish-course-resources", "push course-page and download requests as JSON onto one list")):
+        d = sub.add_parser(job, help=text)
+        d.add_argument("log", help="text files or a Parquet table with the log's lines")
+        d.add_argument("list_root", nargs="?", default=None, help="shared folder of the list store")
+        d.add_argument("--redis", default=None, help="host:port of a Redis server to push to instead")
+        if job == "publish-site-visits":
+            d.add_argument("--suffixes", default=None, help="endings of the allowed hosts, joined by commas")
+        else:
+            d.add_argument("--key", default="spark_dump_results", help="name of the list")
+
     w = sub.add_parser("word-count-stream", help="count the words of Kafka topics until stopped")
     for name in ("brokers", "topics", "output", "checkpoint"):
         w.add_argument(name)
@@ -90,20 +115,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                            args.quarantine_path)
     elif args.job == "sql-task":
         from logweave.plans.sqltasks import run_task, text_files_reader
-        from logweave.sources.lists import FileListStore, RedisListStore
 
         with open(args.files_list, encoding="utf-8") as fh:
             paths = [x.strip() for x in fh if x.strip()]
-        if args.redis:
-            host, _, port = args.redis.partition(":")
-            port = int(port or 6379)
-            factory = lambda: RedisListStore(host, port)
-        elif args.list_root:
-            root = args.list_root
-            factory = lambda: FileListStore(root)
-        else:
-            p.error("sql-task needs a list folder or --redis")
-        run_task(spark, text_files_reader(paths), args.task_json, factory)
+        run_task(spark, text_files_reader(paths), args.task_json, _list_stores(p, args.list_root, args.redis))
+    elif args.job == "publish-site-visits":
+        from logweave.plans import sites
+        from logweave.sources.tables import read_log
+
+        suffixes = args.suffixes.split(",") if args.suffixes else sites.DEFAULT_SUFFIXES
+        sites.publish_site_visits(read_log(spark, args.log), _list_stores(p, args.list_root, args.redis), suffixes)
+    elif args.job == "publish-course-resources":
+        from logweave.plans import sites
+        from logweave.sources.tables import read_log
+
+        sites.publish_course_resources(read_log(spark, args.log), args.key, _list_stores(p, args.list_root, args.redis))
     elif args.job == "word-count-stream":
         from pyspark.sql import functions as F
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 # Settings that suit these jobs on a cluster.  Adaptive execution re-plans
 # joins from measured sizes (a side becomes a broadcast only once it is
@@ -59,3 +60,10 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return posixpath.join(checkpoint_root(spark).rstrip("/"), "logweave",
                           f"{purpose}-{uuid.uuid4().hex}")
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source known to the session, and return its name."""
+    spark.createDataFrame([], "n int")  # makes this session the active one, where Spark looks sources up
+    spark.dataSource.register(source)
+    return source.name()

@@ -17,6 +17,8 @@ TIME_HMS = "^" + _HMS + r"\z"
 PACKED14 = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 DATETIME_DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} " + _HMS + r"\z"
 
+FARTHEST_DAY = 100_000_000  # days from 1970, beyond every year that yyyyMMdd can hold
+
 
 def _num(s: Column, pos: int, length: int) -> Column:
     return F.substring(s, pos, length).try_cast("int")
@@ -75,11 +77,14 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def day_number(epoch_ms: Column, utc_offset_hours: int) -> Column:
-    """Integer ``yyyyMMdd`` of epoch milliseconds at a fixed UTC offset."""
+    """Integer ``yyyyMMdd`` of epoch milliseconds at a fixed UTC offset.
+
+    NULL for days that no such integer can hold.
+    """
     local_seconds = F.floor(epoch_ms / 1000).cast("long") + utc_offset_hours * 3600
-    days = F.floor(local_seconds / 86400).cast("int")
-    d = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    days = F.floor(local_seconds / 86400)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.when(F.abs(days) < FARTHEST_DAY, days).cast("int"))
+    return (F.year(day).cast("long") * 10000 + F.month(day) * 100 + F.dayofmonth(day)).try_cast("int")
 
 
 def truncate_hour(ts_ntz: Column) -> Column:

@@ -10,40 +10,68 @@ from logweave.operators.ordered import prefix_aggregate
 
 
 HIGHEST_KEY = (1 << 32) - 1
+MOST_BINS = 64  # ranges over more bins than that go into wide bins, of which the keys have as many
+WIDE_BITS = 26
 
 
-def _bin(key: Column, bin_bits: int) -> Column:
-    """Bin of a key; keys outside 0..2^32-1 share the first or last bin."""
-    return F.shiftright(F.greatest(F.least(key, F.lit(HIGHEST_KEY)), F.lit(0)), bin_bits)
+def _bin(key: Column, bits: int) -> Column:
+    """Bin of a key among bins of ``2^bits`` keys; keys outside 0..2^32-1 share the first or last one.
+
+    Bins of different widths have different numbers.
+    """
+    return F.shiftright(F.greatest(F.least(key, F.lit(HIGHEST_KEY)), F.lit(0)), bits).cast("long") + (bits << 40)
+
+
+def _usable(ranges: DataFrame, lo: str, hi: str, bin_bits: int) -> DataFrame:
+    """Ranges with ``lo <= hi``, and if they are ``_wide``."""
+    r = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
+    return r.withColumn("_wide", _bin(F.col(hi), bin_bits) - _bin(F.col(lo), bin_bits) >= MOST_BINS)
+
+
+def _binned(ranges: DataFrame, lo: str, hi: str, bits: int) -> DataFrame:
+    """One row per range and bin of ``2^bits`` keys it touches (column ``_bin``)."""
+    return ranges.withColumn("_bin", F.explode(F.sequence(_bin(F.col(lo), bits), _bin(F.col(hi), bits))))
 
 
 def range_bins(ranges: DataFrame, lo: str, hi: str, bin_bits: int) -> DataFrame:
-    """One row per range and ``2^bin_bits``-wide bin it touches (column ``_bin``).
+    """One row per range and bin it touches (column ``_bin``), at most 64 for each range.
 
-    Ranges with ``lo > hi`` match nothing and are dropped.  Bounds are
-    clamped to 32 bits for the bins only, so disjoint ranges expand to at most ``ranges + 2^(32 - bin_bits)`` rows.
+    Bins hold ``2^bin_bits`` keys, or ``2^26`` for ranges over many of them.  Ranges
+    with ``lo > hi`` match nothing and are dropped.
     """
-    r = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    return r.withColumn("_bin", F.explode(F.sequence(_bin(F.col(lo), bin_bits), _bin(F.col(hi), bin_bits))))
+    r = _usable(ranges, lo, hi, bin_bits)
+    return _binned(r.where("not _wide"), lo, hi, bin_bits).unionByName(
+        _binned(r.where("_wide"), lo, hi, WIDE_BITS)).drop("_wide")
 
 
 def range_lookup(df: DataFrame, key: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
                  how: str = "inner", bin_bits: int = 16) -> DataFrame:
     """Join each row to every range with ``lo <= key <= hi`` (both inclusive).
 
-    Ranges are expanded into fixed-width bins of the key so the join is an
-    equi-join on the bin plus a residual ``between``; a plain ``between``
-    join would plan a nested loop.  ``how="left"`` keeps rows with no
-    range (or a NULL key) once, with NULL range columns.  Overlapping or
-    repeated ranges give one row each.
+    Ranges are cut into bins of the key, narrow ones into narrow bins and wide ones
+    into wide bins, so the join is an equi-join on the bin plus a residual
+    ``between``; a plain ``between`` join would plan a nested loop.  ``how="left"``
+    keeps rows with no range (or a NULL key) once, with NULL range columns; for that
+    it reads ``df`` twice.  Overlapping or repeated ranges give one row each.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     binned = range_bins(ranges, lo, hi, bin_bits)
-    probe = df.withColumn("_probe_bin", _bin(F.col(key), bin_bits))
-    cond = ((probe["_probe_bin"] == binned["_bin"])
-            & (probe[key] >= binned[lo]) & (probe[key] <= binned[hi]))
-    return probe.join(binned, cond, how).drop("_probe_bin", "_bin")
+    widths = (bin_bits, WIDE_BITS)
+
+    def within(rows: DataFrame) -> Column:
+        return (rows["_probe_bin"] == binned["_bin"]) & (rows[key] >= binned[lo]) & (rows[key] <= binned[hi])
+
+    probe = df.withColumn("_probe_bin", F.explode(F.array(*(_bin(F.col(key), bits) for bits in widths))))
+    found = probe.join(binned, within(probe)).drop("_probe_bin", "_bin")
+    if how == "inner":
+        return found
+    missed = df
+    for bits in widths:
+        missed = missed.withColumn("_probe_bin", _bin(F.col(key), bits))
+        missed = missed.join(binned, within(missed), "left_anti").drop("_probe_bin")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ranges.schema]
+    return found.union(missed.select("*", *nothing))
 
 
 def overlapping_pairs(ranges: DataFrame, order_cols: list[str], lo: str = "lo", hi: str = "hi",
@@ -52,23 +80,28 @@ def overlapping_pairs(ranges: DataFrame, order_cols: list[str], lo: str = "lo",
 
     Two ranges overlap when ``lo_a <= hi_b`` and ``lo_b <= hi_a``.  Rows
     must be distinct on ``order_cols`` (which include ``lo`` and ``hi``);
-    ``a`` is the smaller row in that order.  The rows are joined on shared
-    bins and each pair is kept only at the first bin both touch, so no
-    pair repeats and no cross join is planned.  Columns come back suffixed
-    ``_a`` and ``_b``.
+    ``a`` is the smaller row in that order.  Narrow ranges meet in narrow bins, and
+    wide ranges meet all others in wide bins.  Each pair is kept only at the first bin
+    both touch, so no pair repeats and no cross join is planned.  Columns come
+    back suffixed ``_a`` and ``_b``.
     """
-    binned = range_bins(ranges, lo, hi, bin_bits)
-    cols = list(ranges.columns)
-    a = binned.select(*[F.col(c).alias(c + "_a") for c in cols], F.col("_bin"))
-    b = binned.select(*[F.col(c).alias(c + "_b") for c in cols], F.col("_bin"))
-    first_common = F.greatest(_bin(F.col(lo + "_a"), bin_bits), _bin(F.col(lo + "_b"), bin_bits))
-    order_a = F.struct(*[F.col(c + "_a") for c in order_cols])
-    order_b = F.struct(*[F.col(c + "_b") for c in order_cols])
-    joined = a.join(b, "_bin").where(
-        (order_a < order_b)
-        & (F.col(lo + "_a") <= F.col(hi + "_b")) & (F.col(lo + "_b") <= F.col(hi + "_a"))
-        & (F.col("_bin") == first_common))
-    return joined.drop("_bin")
+    cols = [*order_cols, *(c for c in ranges.columns if c not in order_cols)]
+    usable = _usable(ranges, lo, hi, bin_bits)
+    row = F.struct(*cols)
+
+    def met(left: DataFrame, right: DataFrame, bits: int) -> DataFrame:
+        x = _binned(left, lo, hi, bits).select("_bin", row.alias("x"), F.col("_wide").alias("x_wide"))
+        y = _binned(right, lo, hi, bits).select("_bin", row.alias("y"), F.col("_wide").alias("y_wide"))
+        first = F.greatest(_bin(F.col(f"x.{lo}"), bits), _bin(F.col(f"y.{lo}"), bits))
+        once = (F.col("x") < F.col("y")) | (F.col("x_wide") & ~F.col("y_wide"))
+        return x.join(y, "_bin").where(
+            once & (F.col("_bin") == first)
+            & (F.col(f"x.{lo}") <= F.col(f"y.{hi}")) & (F.col(f"y.{lo}") <= F.col(f"x.{hi}")))
+
+    narrow = usable.where("not _wide")
+    pairs = met(narrow, narrow, bin_bits).unionByName(met(usable.where("_wide"), usable, WIDE_BITS))
+    pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return pairs.select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ranges.columns])
 
 
 def _merge_asof(visits: DataFrame, logins: DataFrame, group: list[tuple[Column, Column]],

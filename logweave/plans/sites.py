@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.config import work_dir
 from logweave.functions import text as T
 from logweave.plans import layouts as L
 from logweave.sources import sinks
-from logweave.sources.tables import load_table
+from logweave.sources.lists import FileListStore
+from logweave.sources.tables import load_table, table_path
 
 DEFAULT_SUFFIXES = ["example.com", "campus.example"]
 COURSE_PAGE = "course_locate.jsp?course_id"
@@ -70,6 +72,25 @@ def publish_course_resources(course_log: DataFrame, key: str, store_factory) ->
     sinks.push_list(docs, key, "document", store_factory)
 
 
+def published_documents(spark: SparkSession, list_root: str) -> DataFrame:
+    """``list, ts, ip, url, student, agent``: every document held by the lists of both publishing jobs."""
+    held = FileListStore.read_all(spark, list_root)
+    names = dict.fromkeys([*DOCUMENT_KEYS, *COURSE_KEYS])
+    d = held.select(F.col("key").alias("list"), F.from_json("value", ", ".join(f"{n} string" for n in names)).alias("d"))
+    return d.select("list", F.coalesce("d.create_time", "d.ts").alias("ts"), "d.ip", "d.url",
+                    F.coalesce("d.account", "d.sno").alias("student"), "d.agent")
+
+
+def publish_log_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both publishing commands into new lists, and read the lists back."""
+    from logweave.cli import main
+
+    root = work_dir(spark, "lists").removeprefix("file:")
+    main(["publish-site-visits", table_path(tables_dir, "url_log"), root], spark)
+    main(["publish-course-resources", table_path(tables_dir, "course_log"), root], spark)
+    return published_documents(spark, root)
+
+
 def course_counts(course_log: DataFrame) -> DataFrame:
     """Course-page views and downloads per student number."""
     r = L.course_log_records(course_log).where(F.col("sno") != "")
@@ -279,3 +300,9 @@ from (select seq, string_split(line, ',') as f from course_log)
 where len(f) >= 14 and try_strptime(f[3], '%Y-%m-%d %H:%M:%S') is not null
   and regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
 """
+
+PUBLISH_LOG_DOCUMENTS_SQL = f"""
+select match_host as list, create_time as ts, ip, url, account as student, null as agent from ({SITE_VISIT_DOCUMENTS_SQL})
+union all
+select 'spark_dump_results', ts, ip, url, sno, agent from ({COURSE_RESOURCE_ACCESS_SQL})
+"""

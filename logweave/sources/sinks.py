@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import join_fields
-from logweave.sources.lists import push_partition
+from logweave.sources.lists import deliver
 
 
 def write_text(df: DataFrame, path: str, cols: list[str] | None = None, sep: str = ",",
@@ -54,16 +54,15 @@ def write_by_key(df: DataFrame, path: str, key: str, mode: str = "overwrite",
                  files_per_key: int = 1) -> None:
     """Write one output folder per value of ``key`` (``key=value/``).
 
-    Rows are shuffled by key so each folder gets ``files_per_key`` files
-    instead of one per task.  For a key that holds a large share of the
-    rows, raise ``files_per_key``: a hash of each row spreads the key over
-    that many tasks (the same row always lands in the same file).
+    Rows are shuffled by key, so a folder gets few files.  Adaptive execution splits a key
+    that it measures as large over several tasks.  Raise ``files_per_key`` to
+    spread every key over that many tasks (the same row always lands in the same file).
     """
     if files_per_key > 1:
         salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % files_per_key
         out = df.repartition(key, salt)
     else:
-        out = df.repartition(key)
+        out = df.hint("rebalance", key)
     out.write.mode(mode).partitionBy(key).parquet(path)
 
 
@@ -93,19 +92,13 @@ def replace_partitions(df: DataFrame, path: str, by: str, values: list[str]) ->
 
 
 def push_list(df: DataFrame, key: str, value_col: str, store_factory) -> None:
-    """Push every row's ``value_col`` onto the single list ``key``.
-
-    Runs on the executors; the factory builds one store client per
-    partition.  Delivery is at least once.
-    """
-    df.select(value_col).foreachPartition(
-        lambda rows: push_partition(rows, store_factory, None, key, value_col))
+    """Push every row's ``value_col`` onto the single list ``key`` (see :func:`lists.deliver`)."""
+    deliver(df.select(F.lit(key).alias("key"), F.col(value_col).alias("value")), store_factory)
 
 
 def push_list_by_key(df: DataFrame, key_col: str, value_col: str, store_factory) -> None:
-    """Push each row's ``value_col`` onto the list named by its ``key_col``."""
-    df.select(key_col, value_col).foreachPartition(
-        lambda rows: push_partition(rows, store_factory, key_col, None, value_col))
+    """Push each row's ``value_col`` onto the list named by its ``key_col`` (see :func:`lists.deliver`)."""
+    deliver(df.select(F.col(key_col).alias("key"), F.col(value_col).alias("value")), store_factory)
 
 
 def write_console(df: DataFrame, n: int = 20) -> None:

@@ -29,6 +29,16 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return spark.read.text(paths)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """``seq, line`` of a log kept as text files or, if ``path`` ends with ``.parquet``, as a table.
+
+    For text files, ``seq`` only tells lines apart.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("seq", "line")
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+
+
 def day_list(start_day: str, end_day: str) -> list[str]:
     """Days ``yyyy-MM-dd`` from ``start_day`` to ``end_day`` inclusive; raises when reversed."""
     start = _dt.date.fromisoformat(start_day)
