@@ -95,6 +95,31 @@ def gradient_descent(g: np.ndarray, b: np.ndarray, n: int, iterations: int = 100
     return w, done
 
 
+def minibatch_descent(df: DataFrame, features: str, label: str, dim: int, fraction: float, iterations: int = 100,
+                      step: float = 1.0, tolerance: float = 0.001, seed: int = 42) -> tuple[np.ndarray, int]:
+    """:func:`gradient_descent` whose every step uses a fresh random ``fraction`` of the rows.
+
+    Which rows a step draws depends only on their values, the step and the seed, not
+    on the weights.  So one pass over the data sums up the matrices of all steps.  Equal
+    rows are drawn together, and a step that draws none leaves the weights as they are.
+    """
+    steps = F.sequence(F.lit(1), F.lit(iterations))
+    share = lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(label), F.col(features)), F.lit(1 << 30)) / float(1 << 30)
+    drawn = df.withColumn("_step", F.explode(F.filter(steps, lambda t: share(t) < fraction)))
+    sums = drawn.groupBy("_step").agg(*_sums(features, label, dim, F.lit(1))).collect()  # one row for each step
+    by_step = {r["_step"]: _matrices(r, dim) for r in sums}
+    w = np.zeros(dim)
+    for t in range(1, iterations + 1):
+        if t in by_step:
+            g, b, _, n = by_step[t]
+            new = w - (step / math.sqrt(t)) * (g @ w - b) / n
+            converged = t > 1 and np.linalg.norm(new - w) < tolerance * max(np.linalg.norm(new), 1.0)
+            w = new
+            if converged:
+                return w, t
+    return w, iterations
+
+
 def predict(df: DataFrame, features: str, weights, out: str = "prediction") -> DataFrame:
     """Add ``w . x`` as ``out``."""
     expr = None
@@ -145,16 +170,18 @@ def predict_linear(model, df: DataFrame, features: str = "features") -> DataFram
 
 def fit_linear(df: DataFrame, features: str = "features", label: str = "label", dim: int = 8,
                solver: str = "normal", iterations: int = 100, step: float = 1.0,
-               fraction: float = 1.0) -> tuple[np.ndarray, int]:
+               fraction: float = 1.0, seed: int = 42) -> tuple[np.ndarray, int]:
     """Least-squares weights without intercept: ``(weights, updates)``.
 
     ``solver="normal"`` solves the normal equations (``updates`` is 0);
     ``solver="sgd"`` runs the full-batch gradient descent of
-    :func:`gradient_descent`.  Every step uses all rows, so ``fraction``
-    must be 1.0.
+    :func:`gradient_descent`, or with a ``fraction`` below 1 that of
+    :func:`minibatch_descent`.
     """
-    if fraction != 1.0:
-        raise ValueError("only full-batch steps (fraction=1.0) are supported")
+    if not 0 < fraction <= 1 or (solver == "normal" and fraction < 1):
+        raise ValueError("fraction must be above 0 and at most 1, and 1 for the normal equations")
+    if solver == "sgd" and fraction < 1:
+        return minibatch_descent(df, features, label, dim, fraction, iterations, step, seed=seed)
     g, b, _, n = gram(df, features, label, dim)
     if solver == "normal":
         return solve_least_squares(g, b), 0

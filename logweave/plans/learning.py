@@ -86,6 +86,20 @@ def fit_linear_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sgd_fit(load_table(spark, tables_dir, "points"))
 
 
+def minibatch_fit(points: DataFrame, fraction: float = 0.1, iterations: int = 100, step: float = 1.0,
+                  seed: int = 42, dim: int = DIM) -> DataFrame:
+    """One row: weights, number of updates, and error on all points of the descent over random parts of the points."""
+    pts = labeled_points(points, dim)
+    w, done = REG.fit_linear(pts, dim=dim, solver="sgd", iterations=iterations, step=step, fraction=fraction, seed=seed)
+    rmse = REG.rmse_from_gram(w, *REG.gram(pts, "features", "label", dim))
+    return points.sparkSession.createDataFrame([([float(x) for x in w], int(done), rmse)],
+                                               "weights array<double>, iterations int, rmse double")
+
+
+def fit_linear_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return minibatch_fit(load_table(spark, tables_dir, "points"))
+
+
 def predictions(points: DataFrame, dim: int = DIM) -> DataFrame:
     """``label, prediction`` for every training row under the least-squares fit."""
     pts = labeled_points(points, dim)

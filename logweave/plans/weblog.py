@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.config import work_dir
 from logweave.functions import rules as R
 from logweave.functions import text as T
 from logweave.functions import times
@@ -223,6 +224,40 @@ def convert_action_log(action_log: DataFrame, table_path: str, quarantine_path:
     sinks.replace_partitions(bad, quarantine_path, "log_day", days)
 
 
+# -------------------------------------------------------- site export
+
+def site_lines(action_log: DataFrame) -> DataFrame:
+    """``site, pos, seq, line``: valid lines with a host, numbered in time order within their site.
+
+    The site is the host in lower case.  All lines are sorted at once, site by site, so a
+    busy site is shared by several tasks; a line's number is its place minus
+    that of its site's first line.
+    """
+    checked = L.action_table_checked(action_log, keep=("line",)).where("reason is null and host <> ''")
+    rows = checked.select(F.lower("host").alias("site"), "visit_ts", "seq", "line")
+    placed = ranking.sort_with_position(rows, ["site", "visit_ts", "seq"], "place", "long")
+    starts = placed.groupBy("site").agg(F.min("place").alias("start"))
+    return placed.join(starts, "site").select(
+        "site", (F.col("place") - F.col("start") + 1).alias("pos"), "seq", "line")
+
+
+def export_sites(action_log: DataFrame, path: str) -> None:
+    """Write each site's lines to a folder of its own; a large site gets several files.
+
+    A folder has the site's name or, if that is long or has unusual characters, its digest.
+    """
+    plain = F.col("site").rlike(r"^[a-z0-9][a-z0-9.-]{0,99}\z")
+    folder = F.when(plain, F.col("site")).otherwise(F.concat(F.lit("_"), F.sha2("site", 256)))
+    sinks.write_by_key(site_lines(action_log).withColumn("folder", folder), path, "folder", sort=["site", "pos"])
+
+
+def site_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every site's lines, and read all folders back."""
+    path = work_dir(spark, "sites")
+    export_sites(load_table(spark, tables_dir, "action_log"), path)
+    return spark.read.parquet(path).select("site", "pos", "seq", "line")
+
+
 # ------------------------------------------------------------ dedupe
 
 def dedupe_lines(action_log: DataFrame) -> DataFrame:
@@ -392,3 +427,8 @@ select host, cast(visit_ts as date) as visit_date,
        count(distinct case when client_ip <> '' then client_ip end) as clients, count(*) as visits
 from ({L.ACTION_VISITS_SQL}) where host <> '' group by 1, 2
 """
+
+SITE_LOG_EXPORT_SQL = f"""
+select lower(v.host) as site, row_number() over (partition by lower(v.host) order by v.visit_ts, v.seq) as pos, v.seq, a.line
+from ({ACTION_LOG_TO_TABLE_SQL}) v join action_log a on v.seq = a.seq where v.host <> ''
+"""

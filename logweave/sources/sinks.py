@@ -51,18 +51,21 @@ def write_json_lines(df: DataFrame, base: str, task_id: str, single_file: bool =
 
 
 def write_by_key(df: DataFrame, path: str, key: str, mode: str = "overwrite",
-                 files_per_key: int = 1) -> None:
+                 files_per_key: int = 1, sort: list[str] | None = None) -> None:
     """Write one output folder per value of ``key`` (``key=value/``).
 
     Rows are shuffled by key, so a folder gets few files.  Adaptive execution splits a key
     that it measures as large over several tasks.  Raise ``files_per_key`` to
     spread every key over that many tasks (the same row always lands in the same file).
+    Within a file, rows are in the order of the columns ``sort``.
     """
     if files_per_key > 1:
         salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % files_per_key
         out = df.repartition(key, salt)
     else:
         out = df.hint("rebalance", key)
+    if sort:
+        out = out.sortWithinPartitions(key, *sort)
     out.write.mode(mode).partitionBy(key).parquet(path)
 
 

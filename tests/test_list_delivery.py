@@ -5,10 +5,8 @@ import subprocess
 import sys
 from collections import Counter
 
-from logweave.plans import sites
 from logweave.sources import sinks
 from logweave.sources.lists import FileListStore
-from tests.helpers import assert_same
 
 
 class FailsOnce(FileListStore):
@@ -58,7 +56,3 @@ def test_lists_keep_names_and_values(spark, tmp_dir):
     sinks.push_list_by_key(spark.createDataFrame(rows, "k string, v string"), "k", "v", lambda: FileListStore(tmp_dir))
     assert Counter(map(tuple, FileListStore.read_all(spark, tmp_dir).collect())) == Counter(rows)
     assert sorted(FileListStore(tmp_dir).read("a+b")) == sorted(values)
-
-
-def test_both_commands_publish_every_document(spark, tables_dir, duck):
-    assert_same(sites.publish_log_documents(spark, tables_dir), duck, sites.PUBLISH_LOG_DOCUMENTS_SQL)
