@@ -22,12 +22,14 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "tbody": ({"thead", "tbody"}, {"table"}), "option": ({"option"}, {"select"})}
 
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote figcaption caption td th pre".split())
 NOISE_TAGS = frozenset("nav footer aside form menu button select dialog head fieldset".split())
 NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored nav
 navbar navigation menu footer sidebar aside cookie cookies consent gdpr notice notification alert popup modal overlay
 comment comments reply replies respond disqus share sharing social related recommended breadcrumb breadcrumbs widget
 subscribe newsletter signup login search toolbar pagination pager copyright complementary contentinfo dialog""".split())
 HEADS = frozenset("header masthead topbar".split())
+ARTICLE_NAMES = frozenset("article content entry post story title".split())
 
 
 def names_of(attributes: str) -> list[str]:
@@ -39,9 +41,14 @@ def names_of(attributes: str) -> list[str]:
 
 
 def is_noise(names: list[str], words: frozenset[str] = NOISE_NAMES) -> bool:
-    """Whether a name begins or ends with one of ``words``, such as ``comment-list`` or ``top_banner``."""
+    """Whether a name begins or ends with one of ``words``, such as ``comment-list`` or ``top_banner``.
+
+    The head of an article, such as ``entry-header``, is no page header.
+    """
     for name in names:
         parts = [p for p in re.split(r"[-_]+", name) if p]
+        if words is HEADS and not ARTICLE_NAMES.isdisjoint(parts):
+            continue
         if parts and parts[0] not in ("no", "has", "with") and (parts[0] in words or parts[-1] in words):
             return True
     return False
@@ -51,7 +58,8 @@ def read_page(page: str) -> tuple[tuple[tuple[str, int], ...], list[tuple[int, s
     """The tree as ``(label, parent)`` in page order and the blocks as ``(node, text)``.
 
     Equal neighbours under one parent, such as paragraphs or list items, are one
-    node.  Inline elements belong to the block around them.  Missing end tags are
+    node.  Inline elements belong to the block around them; only one with a name of
+    ``NOISE_NAMES`` outside of running text is a block of its own.  Missing end tags are
     supplied, references decoded and white space in a block becomes one space.
     """
     nodes: list[tuple[str, int]] = [("", -1)]
@@ -113,7 +121,8 @@ def read_page(page: str) -> tuple[tuple[tuple[str, int], ...], list[tuple[int, s
             text.append(" ")
             if tag == "hr":
                 flush()
-        elif m[4] and is_noise(names := names_of(m[4])) and not m[4].endswith("/"):
+        elif (m[4] and stack[-1][0] not in PROSE and not "".join(text).strip()
+              and is_noise(names := names_of(m[4])) and not m[4].endswith("/")):
             flush()
             push(tag, " ".join([tag, *names]))
     if at < len(page):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from logweave.llm.frames import ascii_lower, free_names, load, partitions
+from logweave.llm.frames import ascii_lower, carried, free_names, load, partitions
 
 SAMPLES_PER_RANGE = 20
 
@@ -100,7 +100,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    return exact_groups(docs, id_col, text_col).where("kept").select(*docs.columns)
+    rows, back = carried(docs, id_col, text_col)
+    return exact_groups(rows, id_col, text_col).where("kept").select(*back)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,17 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def carried(df: DataFrame, *own: str) -> tuple[DataFrame, list[Column]]:
+    """The columns ``own`` of ``df`` with all others in one struct, and expressions that give back every column.
+
+    Names that an operator adds on the way can then not clash with the input's.
+    """
+    (rest,) = free_names(df, "carried_columns")
+    others = [F.col(f"`{c}`") for c in df.columns if c not in own]
+    back = [F.col(c) if c in own else F.col(rest).getField(c).alias(c) for c in df.columns]
+    return df.select(*own, (F.struct(*others) if others else F.lit(None)).alias(rest)), back
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.frames import ascii_lower, free_names, load, written
+from logweave.llm.frames import ascii_lower, load, written
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-CHANGE = 1e-3
-MAX_ROUNDS = 30
+CHANGE = 0.01  # spreading ends when no host's score changes by a larger part of itself
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -66,7 +65,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``trust``, ``distrust`` after personalised PageRank from ``seeds`` (host, kind, seed).
 
     Kind 1 is trust and follows links; kind -1 is distrust and runs against them.
-    Each of the two sums to about 1.  Every round is written to the work folder.
+    A host without links hands its score back to the seeds, so each of the two sums to 1.
+    Every round is written to the work folder.
     """
     ways = links.select("src", "dst", "n", F.lit(1).alias("kind")).union(
         links.select("dst", "src", "n", F.lit(-1)))
@@ -77,16 +77,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     seeds = written(seeds.join(mass, "kind").select("host", "kind", (F.col("seed") / F.col("mass")).alias("seed")),
                     "seeds")
     now = seeds.withColumnRenamed("seed", "score")
-    for _ in range(MAX_ROUNDS):
+    while True:
         moved = now.join(ways, ["host", "kind"]).select(
             F.col("dst").alias("host"), "kind", (DAMPING * F.col("share") * F.col("score")).alias("score"),
             F.lit(0.0).alias("old"))
-        base = seeds.select("host", "kind", ((1 - DAMPING) * F.col("seed")).alias("score"), F.lit(0.0))
         old = now.select("host", "kind", F.lit(0.0), "score")
-        after = written(moved.union(base).union(old).groupBy("host", "kind").agg(
+        after = written(moved.union(old).groupBy("host", "kind").agg(
             F.sum("score").alias("score"), F.sum("old").alias("old")), "trust")
-        change = after.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        now = after.drop("old")
+        kept = {r[0]: r[1] for r in after.groupBy("kind").agg(F.sum("score")).collect()}
+        # What did not move on starts anew at the seeds.
+        anew = F.when(F.col("kind") == 1, 1 - kept.get(1, 0.0)).otherwise(1 - kept.get(-1, 0.0))
+        now = written(after.union(seeds.select("host", "kind", F.col("seed") * anew, F.lit(0.0)))
+                      .groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("old").alias("old")), "trust")
+        change = now.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        now = now.drop("old")
         if (change or 0) < CHANGE:
             break
     return now.groupBy("host").agg(F.sum(F.when(F.col("kind") == 1, F.col("score")).otherwise(0.0)).alias("trust"),
@@ -105,9 +109,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
     added = ["host", "path", "rule", "verdict", "trust", "distrust"]
     pages = pages.drop(*added)
     host, path = host_and_path(F.coalesce(F.col(url_col), F.lit("")))
-    (fit,) = free_names(pages, "fitting_rule")
-    placed = pages.withColumns({"host": host, "path": path})
-    found = written(page_links(placed.select("host", F.col(html_col).alias("html"))), "page-links")
+    placed = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
+    found = written(page_links(placed.select("host", F.col("page").getField(html_col).alias("html"))), "page-links")
     crawled = placed.select("host").distinct()
     # Blocked and trusted hosts count even if they are only linked.
     hosts = written(crawled.union(found.select("dst")).distinct(), "hosts")
@@ -123,11 +126,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
 
     chosen = F.get(F.filter("fits", lambda r: F.startswith(F.col("path"), r["start"])), F.lit(0))
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    return (placed.join(known, "host").withColumn(fit, chosen)
-            .withColumns({"trust": trust, "distrust": distrust, "rule": F.col(fit)["rule"]})
-            .withColumn("verdict", F.coalesce(F.col(fit)["verdict"], F.when(
+    return (placed.join(known, "host").withColumn("fit", chosen)
+            .withColumns({"trust": trust, "distrust": distrust, "rule": F.col("fit")["rule"]})
+            .withColumn("verdict", F.coalesce(F.col("fit")["verdict"], F.when(
                 F.col("distrust") - F.col("trust") > margin, "block").otherwise("allow")))
-            .select(*pages.columns, *added))
+            .select("page.*", *added))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

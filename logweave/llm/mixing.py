@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from logweave.llm.frames import free_names, load, unit_hash, written
+from logweave.llm.frames import carried, free_names, load, unit_hash, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_BINS = 4096
@@ -107,11 +107,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
             .select(*docs.columns, *added))
 
 
-def mixed(docs: DataFrame, **options: object) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+          **options: object) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken."""
-    return (mix_sources(docs, **options).where("copies > 0")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    rows, back = carried(docs, id_col, text_col, source_col)
+    taken = mix_sources(rows, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("copies > 0")
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*back)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = (labels.where(~held_out(F.col(id_col)) & F.col(label_col).isin(0, 1))
              .select(F.col(id_col).alias("known_id"), F.col(label_col).cast("int").alias("label")).distinct()
              .orderBy(F.xxhash64("known_id"), "label").limit(max_examples))
-    rows = (docs.join(known, F.col(id_col) == F.col("known_id")).select(F.col(text_col), "label")
+    rows = (docs.select(id_col, text_col).join(known, F.col(id_col) == F.col("known_id")).select(F.col(text_col), "label")
             .mapInArrow(_spread_chunks, "data binary, label int").toPandas())
     if rows.empty:
         return None

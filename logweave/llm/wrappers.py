@@ -19,19 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.dom import HEADS, NOISE_TAGS, is_noise, read_page
+from logweave.llm.dom import HEADS, NOISE_NAMES, NOISE_TAGS, is_noise, read_page
 from logweave.llm.frames import load, written
 from logweave.llm.host_trust import host_and_path
 
 MERGE_GROUPS = 16
 OPEN_HOSTS = 2000  # templates that a task holds before it hands them on
 CONTAINERS = frozenset("html body div section center table tbody tr td article main".split())
-SETTLED = 5  # pages after which a text that stays the same beside other articles counts as template
+
+
+@lru_cache(100_000)
+def alike(a: str, b: str) -> bool:
+    """Whether two labels have the same tag, share a name if both have any, and are both noise or both not."""
+    (tag, *names), (other, *others) = (x.split() or [""] for x in (a, b))
+    return a == b or (tag == other and not set(names).isdisjoint(others)
+                      and all(is_noise(names, w) == is_noise(others, w) for w in (NOISE_NAMES, HEADS)))
 
 
 def matching(a: Sequence[Sequence], b: Sequence[Sequence], labels_a: Sequence[str],
              labels_b: Sequence[str]) -> dict[int, int]:
-    """Simple tree matching: the largest order-preserving match of equal labels from the root down.
+    """Simple tree matching: the largest order-preserving match of labels that are alike, from the root down.
 
     ``a`` and ``b`` hold the children of each node.  Returns node of ``a`` -> node of ``b``.
     """
@@ -43,7 +50,7 @@ def matching(a: Sequence[Sequence], b: Sequence[Sequence], labels_a: Sequence[st
             best = [[0] * (len(n) + 1) for _ in range(len(m) + 1)]
             for i, c in enumerate(m):
                 for j, d in enumerate(n):
-                    pair = best[i][j] + match(c, d)[0] if labels_a[c] == labels_b[d] else 0
+                    pair = best[i][j] + match(c, d)[0] if alike(labels_a[c], labels_b[d]) else 0
                     best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], pair)
             pairs, i, j = [], len(m), len(n)
             while i and j:
@@ -165,7 +172,7 @@ class Template:
             p = self.parents[x]
             content[x] |= content[p] or prose[x] and tags[x] not in ("html", "body") or (
                 prose[p] and tags[x] not in CONTAINERS)
-        fixed = [f[0] >= SETTLED and not f[2] and f[5] and not c for f, c in zip(self.facts, content)]
+        fixed = [f[0] > 1 and not f[2] and f[5] and not c for f, c in zip(self.facts, content)]
         return [not a and not b for a, b in zip(noise, fixed)]
 
 

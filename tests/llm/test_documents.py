@@ -222,3 +222,15 @@ def test_chunks_cover_every_byte():
         c = quality.chunks(data[:n])
         seen = {bytes(w) for row in c for w in np.lib.stride_tricks.sliding_window_view(row, quality.WIDTH)}
         assert all(data[i:i + 4] in seen for i in range(n - 3))
+
+
+def test_input_columns_pass_unchanged(spark):
+    """Made-up documents with columns named like those that the operators add."""
+    schema = "doc_id long, text string, source string, kept string, size string, copies string, label string, score string, `a.b` int"
+    rows = [(i, f"text {i // 2} " + "good words " * 30, "s", "k", "z", "c", "l", "p", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, schema)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    for out in (exact_copies.drop_exact_copies(docs), mixing.mixed(docs), quality.keep_good(docs, labels)):
+        assert out.schema.names == docs.schema.names
+        assert {tuple(r) for r in out.collect()} <= set(rows)
+    assert exact_copies.drop_exact_copies(docs).count() == 20 and mixing.mixed(docs).count() >= 20

@@ -196,3 +196,51 @@ def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (100, 102), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {101: 100, 102: 100}
+
+
+def test_names_of_inline_elements_and_heads(spark):
+    """Names that sound like adverts inside sentences, and an article's own header."""
+    bodies = [f"<div class='entry-header'><h1>Title {i}</h1></div><div class='text'><p>It costs <span class='share-price'>12.{i}</span>"
+              f" now, see <a class='related-work'>this</a>.</p><p>{f'More {i}. ' * 20}</p></div>" for i in range(6)]
+    got = main_texts(spark, {"shop": bodies})
+    for i in range(6):
+        assert got["shop", i] == [f"Title {i}", f"It costs 12.{i} now, see this.", (f"More {i}. " * 20).strip()]
+
+
+@pytest.mark.parametrize("pages", [2, 4, 5, 9])
+def test_template_text_goes_at_any_number_of_pages(spark, pages):
+    """A banner and a legal line, beside articles whose class names differ on every page."""
+    bodies = [f"<div class=top>Welcome</div><div class='post tag-{'x' * i}'><p>{f'Story {i}. ' * 20}</p></div><div class=legal>Rights</div>"
+              for i in range(pages)]
+    got = main_texts(spark, {"site": bodies})
+    assert all(got["site", i] == [(f"Story {i}. " * 20).strip()] for i in range(pages))
+
+
+def test_trust_equals_plain_page_rank(spark):
+    """Made-up links with a host that links nowhere; trust and distrust each sum to 1."""
+    links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "d", 2), ("e", "d", 1), ("f", "a", 1)]
+    seeds = [("a", 1, 1.0), ("b", 1, 1.0), ("d", -1, 1.0)]
+    got = host_trust.spread_trust(spark.createDataFrame(links, "src string, dst string, n long"),
+                                  spark.createDataFrame(seeds, "host string, kind int, seed double")).collect()
+    for kind, column in ((1, "trust"), (-1, "distrust")):
+        ways = [(s, d, n) if kind == 1 else (d, s, n) for s, d, n in links]
+        start = {h: 1 / sum(k == kind for _, k, _ in seeds) for h, k, _ in seeds if k == kind}
+        score = dict(start)
+        for _ in range(200):
+            new = {}
+            for h, v in score.items():
+                total = sum(n for s, _, n in ways if s == h)
+                for s, d, n in ways:
+                    if s == h:
+                        new[d] = new.get(d, 0) + 0.85 * v * n / total
+            lost = 1 - sum(new.values())
+            score = {h: new.get(h, 0) + lost * start.get(h, 0) for h in {*new, *start}}
+        found = {r.host: r[column] for r in got}
+        assert sum(found.values()) == pytest.approx(1)
+        assert all(found.get(h, 0) == pytest.approx(v, rel=0.05) for h, v in score.items())
+
+
+def test_pages_may_have_any_other_columns(spark):
+    rows = [(1, "http://a.net/x", "", 5, "t")]
+    got = host_trust.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string, fits int, fit string")).first()
+    assert (got.fits, got.fit, got.verdict, got.rule) == (5, "t", "block", "net/")
