@@ -1,9 +1,9 @@
 """Byte-level BPE with Spark expressions.
 
-The same words come back all the time, so only distinct words are encoded: Spark looks
-up which parts of a word are tokens, and folds their merges over the word's bytes in the
-order of their ranks.  While that happens, every token is one character, so a merge is a
-plain text replacement.
+The same words come back all the time, so only distinct words are encoded.  The parts of
+a word that are tokens are looked up for many words at once; Spark then folds the merges
+of these tokens over the word's bytes in the order of their ranks.  While that happens,
+every token is one character, so a merge is a plain text replacement.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections import Counter
+import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.frames import joined, load, most_frequent, written
-from logweave.llm.text_pieces import BETWEEN, numbered
+from logweave.llm.text_pieces import numbered
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # Letters and numbers of Unicode 14 to 16, which older Java versions do not know, as ranges of code points.
@@ -49,10 +48,15 @@ LETTER, NUMBER = _class("L", NEW_LETTERS), _class("N", NEW_NUMBERS)
 # The split rule that belongs to this vocabulary: (?U) makes \s all white space of Unicode.
 PRETOKENS = (rf"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{LETTER}{NUMBER}]+"
              r"|\s+(?!\S)|\s+")
+# Common words that the split rule leaves whole, told apart without its long lists of characters.
+WHOLE = r"^ ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+\z"
+# The split rule always cuts between letters or numbers and these signs; an apostrophe may belong to what follows.
+SIGNS = r"!-&(-/:-@\[-`{-~\u2010-\u2027\u3001-\u3003\uFF01-\uFF0F"
+BESIDE_SIGNS = re.compile(rf"(?<=[^\W_])(?=['{SIGNS}])|(?<=[{SIGNS}])(?=[^\W_])")
 TOKEN_CHAR = 0x10000  # the character of token 0
-SLOTS = 1 << 16
 KNOWN_WORDS, KNOWN_BYTES = 1 << 19, 32
 SLICE_WORDS = 1 << 20
+SLICE_BYTES = 1 << 22
 
 
 def read_ranks(tokenizer_dir: str) -> dict[bytes, int]:
@@ -70,39 +74,74 @@ def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def encode_words(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens of a short text, each as the character ``TOKEN_CHAR`` plus its id."""
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Parts of a text or binary array with about ``SLICE_BYTES`` bytes each."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist(), len(values)]
+    return (values[i:j] for i, j in zip(cuts, cuts[1:]))
+
+
+class Parts:
+    """Finds the tokens of two or more bytes inside words, with a tree of the tokens' beginnings."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        nodes = {bytes([i]): i for i in range(256)}
+        edges: dict[int, int] = {}
+        for token in ranks:
+            for n in range(2, len(token) + 1):
+                node = nodes.setdefault(token[:n], len(nodes))
+                edges[nodes[token[:n - 1]] << 8 | token[n - 1]] = node
+        self.edges = np.array(sorted(edges), np.int64)
+        self.ends = np.array([edges[e] for e in self.edges.tolist()], np.int64)
+        self.ranks = np.array([ranks.get(beginning, -1) for beginning in nodes], np.int64)
+
+    def _slice(self, words: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(joined(words, np.arange(len(words))), np.uint8)
+        owner, stop = np.repeat(np.arange(len(words)), sizes), np.repeat(np.cumsum(sizes), sizes)
+        at, node, size = np.arange(len(data)), data.astype(np.int64), 1
+        edges, found = pa.array(self.edges), [np.empty(0, np.int64)]
+        while len(at):  # every place where a token may begin, one byte longer each time
+            longer = at + size < stop[at]
+            at, node = at[longer], node[longer]
+            place = pc.fill_null(pc.index_in(pa.array(node << 8 | data[at + size]), edges), -1).to_numpy()
+            known = place >= 0
+            at, node, size = at[known], self.ends[place[known]], size + 1
+            rank = self.ranks[node]
+            found.append((owner[at] << 32 | rank)[rank >= 0])
+        both = np.unique(np.concatenate(found))
+        ends = np.searchsorted(both, np.arange(len(words) + 1) << 32)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(both.astype(np.int32)))
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The ranks of each word's parts, in order and each once."""
+        return pa.concat_arrays([self._slice(x) for x in _slices(words.cast(pa.large_binary()))])
+
+
+def encode_words(text: Column, parts: Column, ranks: dict[bytes, int]) -> Column:
+    """The tokens of a short text, each as the character ``TOKEN_CHAR`` plus its id.
+
+    ``parts`` are the ranks of all tokens of two or more bytes in the text, in order.
+    """
     def char(token: bytes) -> str:
         return chr(TOKEN_CHAR + ranks[token])
 
-    # The rank map, spread over slots by checksum: Spark searches a literal map from its start.
-    slots: list[list[dict]] = [[] for _ in range(SLOTS)]
-    for token in ranks:
-        if len(token) > 1:
-            spelled = token.decode("latin-1")
-            slots[crc32(spelled.encode()) % SLOTS].append(
-                {"rank": ranks[token], "pair": "".join(map(char, _halves(token, ranks))), "merged": char(token),
-                 "text": spelled})
-    merges = F.from_json(F.lit(json.dumps(slots, ensure_ascii=False)),
-                         "array<array<struct<rank: int, pair: string, merged: string, text: string>>>")
-    longest = max(map(len, ranks))
+    def by_rank(values: list[str]) -> Column:
+        return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), "array<string>")
 
+    tokens = sorted(ranks, key=ranks.__getitem__)
+    pairs, merged = by_rank(["".join(map(char, _halves(t, ranks))) for t in tokens]), by_rank(list(map(char, tokens)))
     every = bytes(range(256))
     singles = "".join(char(every[i:i + 1]) for i in every)
 
-    def encode(word: Column) -> Column:
-        size = F.length(word)
-        parts = F.flatten(F.transform(F.sequence(F.lit(1), size - 1), lambda at: F.transform(
-            F.sequence(F.lit(2), F.least(size - at + 1, F.lit(longest))), lambda n: F.substring(word, at, n))))
-        found = F.flatten(F.transform(parts, lambda part: F.filter(
-            F.get(merges, (F.crc32(part.cast("binary")) % SLOTS).cast("int")), lambda merge: merge.text == part)))
-        single = F.translate(word, every.decode("latin-1"), singles)
-        return F.when(size < 2, single).otherwise(F.aggregate(
-            F.sort_array(found), single, lambda tokens, merge: F.replace(tokens, merge.pair, merge.merged)))
+    def spell(word: Column) -> Column:  # one character for each byte
+        return F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), every.decode("latin-1"), singles)
 
-    words = F.transform(F.regexp_extract_all(text, F.lit(PRETOKENS), F.lit(0)),
-                        lambda word: F.decode(word.cast("binary"), "ISO-8859-1"))  # one character for each byte
-    return F.array_join(F.transform(words, encode), "")
+    # A space, which is no token's character, keeps words apart.
+    words = F.when(text.rlike(WHOLE), spell(text)).otherwise(
+        F.array_join(F.transform(F.regexp_extract_all(text, F.lit(PRETOKENS), F.lit(0)), spell), " "))
+    return F.replace(F.aggregate(parts, words, lambda done, rank: F.replace(
+        done, F.get(pairs, rank), F.get(merged, rank))), F.lit(" "), F.lit(""))
 
 
 def _token_lists(tokens: pa.Array) -> pa.LargeListArray:
@@ -114,70 +153,90 @@ def _token_lists(tokens: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of some texts, the word numbers of all texts, and where each text's numbers end."""
+    pieces, numbers, ends = numbered(t.as_py() for t in texts)
+    words, parts, cuts = numbered(pieces, BESIDE_SIGNS)
+    lists = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(parts)).take(pa.array(numbers))
+    return pa.array(words, pa.string()), lists.values.to_numpy(), lists.offsets.to_numpy()[ends]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
+    for batch in batches:
+        words, numbers, _ = _words(batch.column(0))
+        yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(numbers, minlength=len(words)), pa.int64())],
+                                         ["word", "n"])
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
+def _with_parts(find: object):
+    def with_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), find.value(batch.column(0))], ["word", "parts"])
+
+    return with_parts
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts, some megabytes at a time."""
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(BETWEEN.split(text.as_py() or ""))
-            if len(counts) > SLICE_WORDS:
-                yield counted()
-                counts.clear()
-    yield counted()
+        at = 0
+        for texts in _slices(batch.column(1)):
+            yield batch.column(0)[at:at + len(texts)], texts
+            at += len(texts)
 
 
-def _split(known: object):
+def _split(known: object, find: object):
     """Words without known tokens, one a row, before the documents that refer to them by number."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "word", "places"]
+        names = ["id", "word", "parts", "places"]
         words_known = known.value[0]
-        for batch in batches:
-            ids = batch.column(0)
-            words, numbers, ends = numbered(t.as_py() for t in batch.column(1))
-            words = pa.array(words, pa.string())
+        for ids, texts in _few(batches):
+            words, numbers, ends = _words(texts)
             place = pc.index_in(words, words_known)
             unknown = place.is_null().to_numpy(zero_copy_only=False)
             places = place.fill_null(0).to_numpy().copy()
             places[unknown] = len(words_known) + np.arange(unknown.sum())
             fresh = words.filter(pa.array(unknown))
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(fresh), ids.type), fresh, pa.nulls(len(fresh), pa.list_(pa.int32()))], names)
-            yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.string()), pa.ListArray.from_arrays(
-                pa.array(ends.astype(np.int32)), pa.array(places[numbers]))], names)
+                [pa.nulls(len(fresh), ids.type), fresh, find.value(fresh), pa.nulls(len(fresh), pa.list_(pa.int32()))], names)
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.nulls(len(ids), pa.string()), pa.nulls(len(ids), pa.list_(pa.int32())),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(places[numbers].astype(np.int32)))], names)
 
     return split
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Runs of rows that are all words or all documents: one batch can hold documents and the words of the next ones."""
+    for batch in batches:
+        words = batch.column("places").is_null().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(words, prepend=~words[:1], append=~words[-1:])).tolist()
+        for i, j in zip(cuts, cuts[1:]):
+            yield bool(words[i]), batch.slice(i, j - i)
+
+
 def _assemble(known: object):
     """Token ids of the documents, from the words' tokens before them."""
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_known = _token_lists(known.value[1])
         fresh: list[pa.Array] = []
         tokens, complete = tokens_known, True
-        for batch in batches:
-            words = batch.column("places").is_null()
-            new = batch.filter(words)
-            if len(new):
-                fresh = [*([] if complete else fresh), _token_lists(new.column("tokens"))]
+        for words, rows in _runs(batches):
+            if words:
+                fresh = [*([] if complete else fresh), _token_lists(rows.column("tokens"))]
                 complete = False
-            docs = batch.filter(pc.invert(words))
-            if not len(docs):
                 continue
             if not complete:
-                tokens, complete = pa.concat_arrays([tokens_known, *fresh]), True
-            places = docs.column("places")
+                tokens, complete, fresh = pa.concat_arrays([tokens_known, *fresh]), True, []
+            places = rows.column("places")
             ends = places.offsets.to_numpy()
             at = 0
-            while at < len(docs):
+            while at < len(rows):
                 upto = max(int(np.searchsorted(ends, ends[at] + SLICE_WORDS, "right")) - 1, at + 1)
                 lists = tokens.take(places.values[ends[at]:ends[upto]])
                 offsets = lists.offsets.to_numpy()[ends[at:upto + 1] - ends[at]]
                 yield pa.RecordBatch.from_arrays(
-                    [docs.column("id")[at:upto], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lists.values)],
+                    [rows.column("id")[at:upto], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lists.values)],
                     ["id", "ids"])
                 at = upto
 
@@ -188,23 +247,25 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
     """The id and the token ids (``ids``) of every text.
 
     Texts are encoded as they are: nothing in them stands for a special token.  The most
-    frequent words are encoded once for all texts, in a table of bounded size, and
-    every other
-    word once for each batch of documents.  A NULL text counts as empty and has no
+    frequent words are encoded once for all texts, in a table of bounded size, and every
+    other word once for some megabytes of documents.  A NULL text counts as empty and has no
     tokens.  Repeated rows stay; other columns are not carried.
     """
     spark, ranks = docs.sparkSession, read_ranks(tokenizer_dir)
+    find = spark.sparkContext.broadcast(Parts(ranks))
     counts = written(docs.select(text_col).mapInArrow(_count_words, "word string, n long")
                      .groupBy("word").agg(F.sum("n").alias("n")), "words")
     frequent = most_frequent(counts.where(F.octet_length("word") <= KNOWN_BYTES), "n", KNOWN_WORDS)
-    frequent = frequent.select("word", encode_words(F.col("word"), ranks).alias("tokens")).toArrow().combine_chunks()
+    frequent = frequent.select("word").mapInArrow(_with_parts(find), "word string, parts array<int>")
+    tokens = encode_words(F.col("word"), F.col("parts"), ranks).alias("tokens")
+    frequent = frequent.select("word", tokens).toArrow().combine_chunks()
     known = spark.sparkContext.broadcast(tuple(
         pa.concat_arrays(frequent.column(c).chunks or [pa.array([], pa.string())]) for c in ("word", "tokens")))
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-        _split(known), f"id {kind}, word string, places array<int>")
-    rows = rows.select("id", encode_words(F.col("word"), ranks).alias("tokens"), "places")
+        _split(known, find), f"id {kind}, word string, parts array<int>, places array<int>")
+    rows = rows.select("id", tokens, "places")
     return rows.mapInArrow(_assemble(known), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
@@ -213,18 +274,11 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str, ids_col: str = "ids") ->
 
     No tokens, or NULL, give no bytes.
     """
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary"
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(tokenizer_dir)
-        pieces = pa.array(sorted(ranks, key=ranks.__getitem__), pa.large_binary())
-        for batch in batches:
-            texts = [bytes(joined(pieces, ids.values.to_numpy())) if ids.is_valid else b""
-                     for ids in batch.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, schema)
+    ranks = read_ranks(tokenizer_dir)
+    spelled = [token.decode("latin-1") for token in sorted(ranks, key=ranks.__getitem__)]  # one character for each byte
+    pieces = F.from_json(F.lit(json.dumps(spelled)), "array<string>")
+    text = F.array_join(F.transform(F.col(f"`{ids_col}`"), lambda token: F.get(pieces, token)), "")
+    return encoded.select("*", F.coalesce(F.encode(text, "ISO-8859-1"), F.lit(b"")).alias("decoded"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ class Numbers(dict[str, int]):
         return number
 
 
-def numbered(texts: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def numbered(texts: Iterable[str], between: re.Pattern[str] = BETWEEN) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different pieces of some texts, the piece numbers of all texts, and where each text's numbers end."""
     numbers = Numbers()
-    found = [np.fromiter(map(numbers.__getitem__, BETWEEN.split(t)), np.int32) if t else np.empty(0, np.int32)
+    found = [np.fromiter(map(numbers.__getitem__, between.split(t)), np.int32) if t else np.empty(0, np.int32)
              for t in texts]
     return list(numbers), np.concatenate([np.empty(0, np.int32), *found]), np.cumsum([0, *map(len, found)])

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from logweave.llm import byte_pairs, frames, importance, token_alignment
@@ -170,3 +171,33 @@ def test_most_frequent(spark):
     counts = spark.createDataFrame([(i, n) for i, n in enumerate([1] * 50 + [3] * 9 + [400, 500])], "k int, n long")
     sizes = [frames.most_frequent(counts, "n", limit).count() for limit in (0, 1, 2, 10, 11, 60, 61)]
     assert sizes == [0, 1, 2, 2, 11, 11, 61]
+
+
+def test_texts_are_encoded_some_megabytes_at_a_time(monkeypatch, folder):
+    """However many texts a batch holds, only a few of them are in work at once."""
+    monkeypatch.setattr(byte_pairs, "SLICE_BYTES", 100)
+    texts = ["word%d, " % i * 5 for i in range(50)] + [None, "x" * 500, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    few = list(byte_pairs._few([batch]))
+    assert [(i, t) for ids, part in few for i, t in zip(ids.to_pylist(), part.to_pylist())] == list(enumerate(texts))
+    assert max(len(part) for _, part in few) <= 4
+    ranks = byte_pairs.read_ranks(folder)
+    words = ["straightforward", "", "é", "x" * 300, "ab"]
+    expected = [sorted({ranks[w[i:j]] for i in range(len(w)) for j in range(i + 2, len(w) + 1) if w[i:j] in ranks})
+                for w in map(str.encode, words)]
+    assert byte_pairs.Parts(ranks)(pa.array(words)).to_pylist() == expected
+
+
+def test_words_stay_with_their_texts_in_batches_of_any_size(spark, folder, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 0)
+    texts = [f"made up {'abcdefghij'[i % 10] * (i % 7)}q{i} text" for i in range(40)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r.ids for r in byte_pairs.encode_texts(docs, folder).collect()}
+    finally:
+        spark.conf.set(size, before)
+    bpe = _tiktoken(folder)
+    assert got == {i: bpe.encode_ordinary(t) for i, t in enumerate(texts)}
