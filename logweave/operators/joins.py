@@ -141,7 +141,8 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
     * every login is offered to the next ``ceil(tolerance / bucket)``
       buckets and reduced to the latest one per ``(key, bucket)`` (partial
       aggregation keeps this small before the shuffle): one carrier row per
-      key and bucket;
+      key and bucket.  The logins are first dealt to the session's shuffle
+      partitions, so a task's share does not depend on the files they lie in;
     * visits, logins and carriers are merged, hash-partitioned by
       ``(key, bucket)`` and ordered by time; a running max gives every
       visit the latest login before it among its own bucket's logins and
@@ -162,7 +163,9 @@ def attribute_latest(visits: DataFrame, logins: DataFrame, visit_key: str, login
 
     lg = logins.select(F.col(login_key).alias("_k"), F.col(login_ts).alias("_o"),
                        bucket(login_ts).alias("_b"), payload.alias("_p"))
-    carriers = (lg.select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + k)).alias("_b"), "_p")
+    parts = int(logins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    carriers = (lg.repartition(parts, "_k", "_b")
+                  .select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + k)).alias("_b"), "_p")
                   .groupBy("_k", "_b").agg(F.max("_p").alias("_p")))
     rows = [
         visits.select(F.col(visit_key).alias("_k"), bucket(visit_ts).alias("_b"),

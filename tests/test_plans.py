@@ -41,3 +41,10 @@ def test_each_line_is_split_once(spark, tables_dir):
 def test_top_k_does_not_sort_everything(spark, tables_dir):
     plan = plan_text(weblog.top_hosts(spark, tables_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_logins_are_dealt_out_before_they_are_carried_forward(spark, tables_dir):
+    plan = plan_text(attribution.visit_attribution_latest(spark, tables_dir))
+    carried = plan[plan.index("Generate explode(sequence("):].splitlines()
+    below = next(line for line in carried[1:] if "Project" not in line and "Filter" not in line)
+    assert "Exchange hashpartitioning" in below and "REPARTITION_BY_NUM" in below
