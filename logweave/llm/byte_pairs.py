@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.frames import joined, load, most_frequent, written
-from logweave.llm.text_pieces import numbered
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # Letters and numbers of Unicode 14 to 16, which older Java versions do not know, as ranges of code points.
@@ -52,7 +52,9 @@ PRETOKENS = (rf"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{L
 WHOLE = r"^ ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+\z"
 # The split rule always cuts between letters or numbers and these signs; an apostrophe may belong to what follows.
 SIGNS = r"!-&(-/:-@\[-`{-~\u2010-\u2027\u3001-\u3003\uFF01-\uFF0F"
-BESIDE_SIGNS = re.compile(rf"(?<=[^\W_])(?=['{SIGNS}])|(?<=[{SIGNS}])(?=[^\W_])")
+SIGN = re.compile(f"[{SIGNS}]")
+SPACE, WHITE, WORD, BEFORE_WORD, AFTER_WORD = (1 << i for i in range(5))
+CLASSED = 0x32400  # no letters, numbers, signs or white space from here on
 TOKEN_CHAR = 0x10000  # the character of token 0
 KNOWN_WORDS, KNOWN_BYTES = 1 << 19, 32
 SLICE_WORDS = 1 << 20
@@ -109,7 +111,8 @@ class Parts:
             at, node, size = at[known], self.ends[place[known]], size + 1
             rank = self.ranks[node]
             found.append((owner[at] << 32 | rank)[rank >= 0])
-        both = np.unique(np.concatenate(found))
+        both = np.sort(np.concatenate(found))
+        both = both[np.diff(both, prepend=-1) > 0]
         ends = np.searchsorted(both, np.arange(len(words) + 1) << 32)
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(both.astype(np.int32)))
 
@@ -153,19 +156,52 @@ def _token_lists(tokens: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))
 
 
+@cache
+def _char_classes() -> np.ndarray:
+    """What each code point is when texts are cut into words."""
+    def classes(c: str) -> int:
+        sign = bool(SIGN.match(c))
+        return (SPACE * (c == " ") | WHITE * c.isspace() | WORD * c.isalnum()
+                | BEFORE_WORD * sign | AFTER_WORD * (sign or c == "'"))
+
+    return np.array([*map(classes, map(chr, range(CLASSED))), 0], np.uint8)
+
+
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, one after the other, and where each text's words end.
+
+    Texts are cut at a single space between other characters, which begins a word, and between words and signs.
+    """
+    data = joined(texts.cast(pa.large_binary()), np.arange(len(texts)))
+    chars = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+    kind = _char_classes()[np.minimum(chars, CLASSED)]
+    starts = np.zeros(len(chars) + 1, bool)
+    before, after = kind[:-1], kind[1:]
+    starts[1:-1] = ((before & WORD != 0) & (after & AFTER_WORD != 0)) | ((before & BEFORE_WORD != 0) & (after & WORD != 0))
+    ends = np.cumsum(np.concatenate([[0], pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)]))
+    starts[ends] = True
+    spaces = np.flatnonzero(kind[1:-1] & SPACE) + 1
+    single = ((kind[spaces - 1] | kind[spaces + 1]) & WHITE == 0) & ~starts[spaces + 1]  # after a space only texts start
+    starts[spaces[single]] = True
+    at = np.flatnonzero(starts)
+    ends = np.searchsorted(at, ends)
+    if len(chars) < len(data):  # from characters to bytes
+        first = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        at = np.append(first[at[:-1]], len(data))
+    return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)), ends
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words of some texts, the word numbers of all texts, and where each text's numbers end."""
-    pieces, numbers, ends = numbered(t.as_py() for t in texts)
-    words, parts, cuts = numbered(pieces, BESIDE_SIGNS)
-    lists = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(parts)).take(pa.array(numbers))
-    return pa.array(words, pa.string()), lists.values.to_numpy(), lists.offsets.to_numpy()[ends]
+    pieces, ends = _pieces(texts)
+    numbered = pieces.dictionary_encode()
+    return numbered.dictionary.cast(pa.string()), numbered.indices.to_numpy(), ends
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, numbers, _ = _words(batch.column(0))
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(numbers, minlength=len(words)), pa.int64())],
-                                         ["word", "n"])
+        counts = pa.chunked_array([_pieces(x)[0] for x in _slices(batch.column(0))], pa.large_string()).value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field("values").cast(pa.string()), counts.field("counts")], ["word", "n"])
 
 
 def _with_parts(find: object):

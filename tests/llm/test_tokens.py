@@ -65,6 +65,16 @@ def test_texts_encode_and_decode(docs, rows, none, folder, monkeypatch, known_wo
     assert byte_pairs.decode_ids(byte_pairs.encode_texts(none, folder), folder).count() == 0
 
 
+def test_words_of_many_texts_are_cut_at_once(rows):
+    texts = [r[1] for r in rows] + ["end ", "a_b, 'c' d.", " x", None, "“é” — ü…", "１,２ 。你"]
+    signs = byte_pairs.SIGNS
+    cut = re.compile(rf"(?<=\S)(?= \S)|(?<=[^\W_])(?=['{signs}])|(?<=[{signs}])(?=[^\W_])")
+    for some in (texts, texts[3:5], texts[:0], [None, ""]):
+        pieces, ends = byte_pairs._pieces(pa.array(some, pa.string()))
+        pieces = pieces.to_pylist()
+        assert [pieces[i:j] for i, j in zip(ends, ends[1:])] == [cut.split(t) if t else [] for t in some]
+
+
 def _plain_alignment(folder, text):
     """Groups and links by comparing the byte ranges of all tokens."""
     import sentencepiece
