@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from logweave.plans import attribution, audiences, learning
-from logweave.sources.tables import load_table
+from logweave.sources.tables import load_table, numbered_lines
 from logweave.streaming import jobs
 from logweave.streaming.sources import folder_stream
+from tests.helpers import plan_text
 
 EVENT = "seq long, file_name string, line string"
 
@@ -73,6 +74,23 @@ def test_day_lines_in_file_order(spark, tmp_dir):
         attribution.day_lines(spark, *bases, "2025-03-04", "2025-03-06").collect()
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_dir):
+    # Made-up days, each of two files that Spark reads in tasks of several files.
+    for day in ("2025-03-04", "2025-03-05"):
+        os.makedirs(f"{tmp_dir}/{day}")
+        for name, lines in (("a", 3), ("b", 400)):
+            with open(f"{tmp_dir}/{day}/{name}", "w") as out:
+                out.writelines(f"{name}{i}\n" for i in range(lines))
+    lines = numbered_lines(spark, tmp_dir + "/")
+    to_scan, found, _ = plan_text(lines).partition("FileScan text [value")
+    assert found and "Exchange" not in to_scan
+    day = [*(f"a{i}" for i in range(3)), *(f"b{i}" for i in range(400))]
+    for where in ("true", "log_day = '2025-03-05'", "pos > 2 and line like 'b%'"):
+        expected = spark.createDataFrame([(d, i + 1, x) for d in ("2025-03-04", "2025-03-05") for i, x in enumerate(day)],
+                                         lines.schema).where(where)
+        assert sorted(map(tuple, lines.where(where).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_late_event_does_not_move_a_subscriber(spark, tmp_dir):
     # Made-up events in three arrivals, with a restart before each; the second one is late for m1.
     arrivals = [[(1, "f", "m1,20250304100000,A,1"), (2, "f", "m2,20250304100000,A,1"), (3, "f", "m3,bad,A,1")],
