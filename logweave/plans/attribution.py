stream_user_tags: look for logins only around the visits of a batch

Symptom: the tag stream shuffled far more than the rows it keeps. To find stored visits that a new login could reach, each batch carried all its logins forward and matched them, computed twice, and then matched again with the logins of every address seen.
Evidence: with 0.06 GB of input, 238 MB were written to and 383 MB read from shuffles. The first batch has no stored visits, but merged 840,617 carried logins twice for them, 23 MB each.
Fix: stored visits and candidate logins are first cut to the same address and neighbouring two-hour spans, then one match covers new and stored visits. A stored visit is logged again only if its latest login came with the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 476 s, shuffle 2.69 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.73 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 2319 -> 1664 s, shuffle 17.83 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 319 -> 436 MB; with hot keys, at 1 GB of input CPU 610 -> 398 s, shuffle 2.69 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.73 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -41,8 +41,8 @@ def visit_rows(action_log: DataFrame, require_url: bool = False) -> DataFrame:
 
 def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
               extra_keys: tuple[str, ...] = (), checkpoint_input: bool = True,
-              keep_unmatched: bool = False) -> DataFrame:
-    """Visits with ``uid`` and ``login_seq`` of the attributed login; unmatched dropped.
+              keep_unmatched: bool = False, login_cols: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """Visits with ``login_seq`` and ``login_cols`` of the attributed login; unmatched dropped.
 
     ``visits`` needs ``client_ip`` and ``visit_s``; ``logins`` is the output
     of :func:`layouts.logins`.  ``extra_keys`` must match too (for example
@@ -50,7 +50,7 @@ def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
     ``keep_unmatched`` (latest rule only) unmatched visits stay with NULL
     ``uid``.
     """
-    lg = logins.select("ip", "login_s", F.col("seq").alias("login_seq"), "uid", *extra_keys)
+    lg = logins.select("ip", "login_s", F.col("seq").alias("login_seq"), *login_cols, *extra_keys)
     if rule == "latest":
         def fn(*args, **kw):
             return attribute_latest(*args, keep_unmatched=keep_unmatched, **kw)
@@ -62,10 +62,10 @@ def attribute(visits: DataFrame, logins: DataFrame, rule: str = "latest",
         key = F.concat_ws("\u0001", "client_ip", *extra_keys)
         vk = visits.withColumn("_akey", key)
         lk = lg.withColumn("_akey", F.concat_ws("\u0001", "ip", *extra_keys))
-        out = fn(vk, lk, "_akey", "_akey", "visit_s", "login_s", "login_seq", ["uid"],
+        out = fn(vk, lk, "_akey", "_akey", "visit_s", "login_s", "login_seq", [*login_cols],
                  TOLERANCE_SECONDS, checkpoint_input=checkpoint_input)
         return out.drop("_akey")
-    return fn(visits, lg, "client_ip", "ip", "visit_s", "login_s", "login_seq", ["uid"],
+    return fn(visits, lg, "client_ip", "ip", "visit_s", "login_s", "login_seq", [*login_cols],
               TOLERANCE_SECONDS, checkpoint_input=checkpoint_input)
 
 

@@ -52,6 +52,21 @@ def test_tag_stream_starts_with_one_log_only(spark, midnight, tmp_dir):
     assert jobs.read_stream_user_tags(spark, tmp_dir + "/out2").count() == 1
 
 
+def test_late_login_touches_only_the_visits_it_changes(spark, tmp_dir):
+    visits = spark.createDataFrame([visit(1, "2025-03-04", "20250304", "10:00:00"),
+                                    visit(2, "2025-03-04", "20250304", "11:30:00"),
+                                    visit(3, "2025-03-04", "20250304", "10:00:00", ip="10.0.0.2")], LOG)
+    late = [("09:30:00", "111"), ("09:00:00", "222"), ("09:45:00", "333")]
+    expected = [["111"], ["111"], ["333"]]
+    state = jobs.TagState(tmp_dir + "/state", tmp_dir + "/out", shopper_rules())
+    for i, ((time, uid), students) in enumerate(zip(late, expected)):
+        login = spark.createDataFrame([(i, "2025-03-04", f"10.0.0.1,2025-03-04 {time},{uid}")], LOG)
+        state(jobs.tag_source(visits if i == 0 else visits.limit(0), login), i)
+        assert [r["stuNum"] for r in jobs.read_stream_user_tags(spark, tmp_dir + "/out").collect()] == students
+    stored = spark.read.parquet(tmp_dir + "/state/attrib").select("_batch", "seq", "uid").collect()
+    assert sorted(map(tuple, stored)) == [(0, 1, "111"), (0, 2, "111"), (2, 1, "333"), (2, 2, "333")]
+
+
 def test_late_message_is_counted(spark, tmp_dir):
     schema = "topic string, ingest_ts timestamp_ntz, value string"
     at = datetime.datetime(2025, 3, 3, 12)
