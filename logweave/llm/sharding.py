op5_document_shards: number the documents of a shard without their texts

Symptom: placing documents in shards took most of its CPU time after the shards were known.
Evidence: of 130 CPU seconds a GB over 0.51 GB, the two last passes over the documents took the most, 24 and 22 s of JVM CPU. Numbering joins on the shard, so Spark tested that the shard is not null with its whole expression put into the filter, which computes the checksum of the text dozens of times a row, and it did so twice.
Fix: the placed rows, without texts, are written once to the work folder, and both steps of the numbering read them from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 370 -> 211 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.35 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1591 -> 407 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 13.47 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 336 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.47 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -154,6 +154,7 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     placed = kd_shards(docs, shards).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard")
+    placed = written(placed, "kd-shards")  # numbering reads its rows twice, so texts are left behind first
     return (number_rows(placed, "shard", [F.col("doc_id"), F.col("text_crc32")], "slot", shards)
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from logweave.llm import exact_copies, mixing, near_copies, packing, quality, sharding
+from tests.helpers import plan_text
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars int, size string, kept int, score string, node int"
 
@@ -156,6 +157,18 @@ def test_shards_are_even(spark, docs, none):
     assert sharding.kd_shards(none, 4).count() == 0
 
 
+def test_shards_are_numbered_without_their_texts(spark, docs, tmp_dir):
+    docs.write.parquet(tmp_dir + "/documents.parquet")
+    placed = sharding.document_shards(spark, tmp_dir, 4)
+    plan = plan_text(placed)
+    assert "text_crc32#" in plan and "text#" not in plan
+    slots = defaultdict(list)
+    for r in placed.collect():
+        slots[r.shard].append(r.slot)
+    assert len(slots) == 4 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sum(map(len, slots.values())) == docs.count()  # repeated rows and rows without id or text too
+
+
 def test_packing_round_trip(docs, rows, none):
     from tokenizers import Tokenizer
 
