op5_document_shards: find a document's place in the tree once for each count

Symptom: counting bytes to choose the cuts of the tree took more CPU time at each level of the tree.
Evidence: of 47 CPU seconds a GB over 0.51 GB, single counts at the lowest level took 3 to 4 s of JVM CPU over rows of a few numbers. Rows outside a node's bounds were filtered out; Spark moved that filter below the steps that find a row's node, and repeated all of them for each time it named the node, about three times as often with each level.
Fix: rows outside the bounds get no bin instead of being filtered out, so each row's node is found once for each count. Cuts and shards stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 370 -> 211 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.35 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1591 -> 407 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 13.47 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 336 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.47 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -55,19 +55,29 @@ def _descend(df: DataFrame, node: str, place: str, levels: Sequence[Level]) -> D
     return df
 
 
+def _binned(rows: DataFrame, dims: list[int], low: list[float], high: list[float]) -> DataFrame:
+    """``node, bin, bytes``: the bytes in each of the bins that ``[low, high)`` of a node is cut into.
+
+    All other rows of the node share the bin NULL.  They are not filtered out: Spark moves a
+    filter below the steps that find a row's node and repeats these for each time it names the node.
+    """
+    at, start, end = F.col("at"), _pick(low, F.col("node")), _pick(high, F.col("node"))
+    width = _pick([(h - lo) / BINS for lo, h in zip(low, high)], F.col("node"))
+    bin_ = F.when((at >= start) & (at < end), F.floor((at - start) / width))
+    return (rows.withColumn("at", F.get(F.col("place"), _pick(dims, F.col("node"))))
+            .groupBy("node", bin_.alias("bin")).agg(F.sum("size").alias("bytes")))
+
+
 def _cuts(rows: DataFrame, dims: list[int], low: list[float], high: list[float],
           wanted: list[float]) -> list[float]:
     """For each node the position below which about ``wanted`` bytes lie."""
     low, high, wanted, cuts = list(low), list(high), list(wanted), list(high)
-    at = F.get(F.col("place"), _pick(dims, F.col("node")))
+    upto = F.sum("bytes").over(W.partitionBy("node").orderBy(F.asc_nulls_last("bin")))
     for _ in range(ROUNDS):
         width = [(h - lo) / BINS for lo, h in zip(low, high)]
-        bin_ = F.floor((at - _pick(low, F.col("node"))) / _pick(width, F.col("node")))
-        upto = F.sum("bytes").over(W.partitionBy("node").orderBy("bin"))
-        found = (rows.withColumn("at", at)
-                 .where((F.col("at") >= _pick(low, F.col("node"))) & (F.col("at") < _pick(high, F.col("node"))))
-                 .groupBy("node", bin_.alias("bin")).agg(F.sum("size").alias("bytes"))
+        found = (_binned(rows, dims, low, high)
                  .withColumn("before", upto - F.col("bytes"))
+                 .where(F.col("bin").isNotNull())
                  .where(F.col("before") <= _pick(wanted, F.col("node")))
                  .groupBy("node").agg(F.max(F.struct("bin", "before", "bytes")).alias("m"))
                  .select("node", "m.*").collect())

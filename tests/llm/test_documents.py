@@ -169,6 +169,19 @@ def test_shards_are_numbered_without_their_texts(spark, docs, tmp_dir):
     assert sum(map(len, slots.values())) == docs.count()  # repeated rows and rows without id or text too
 
 
+def test_bytes_are_binned_without_a_filter(spark):
+    rows = spark.createDataFrame([(i, [i / 100, 0.5]) for i in range(100)], "size long, place array<double>")
+    halves = sharding._descend(rows, "node", "place", [sharding.Level([0], [0.5])])
+    binned = sharding._binned(halves, [0, 0], [0.0, 0.6], [0.25, 0.8])
+    assert "Filter" not in plan_text(binned)
+    found = defaultdict(int)
+    for r in binned.collect():
+        found[r.node, r.bin is not None] += r.bytes
+        assert r.bin is None or 0 <= r.bin < sharding.BINS
+    assert found == {(0, True): sum(range(25)), (0, False): sum(range(25, 50)),
+                     (1, True): sum(range(60, 80)), (1, False): sum([*range(50, 60), *range(80, 100)])}
+
+
 def test_packing_round_trip(docs, rows, none):
     from tokenizers import Tokenizer
 
